@@ -31,6 +31,7 @@ from tillroll.plans import (
 )
 from tillroll.session import work_path
 from tillroll.sources import landing
+from tillroll import streaming
 from tillroll.sources.star import read_landing, read_star, read_table
 
 
@@ -336,3 +337,52 @@ def approx_category_buyers(spark: SparkSession, folder: str) -> DataFrame:
     """Per category and year: exact sales, approximate distinct buyers."""
     t = read_star(spark, folder)
     return approximate.approx_category_buyers(t.fact_sales, t.dim_products)
+
+
+# Streams ----------------------------------------------------------------------
+#
+# Each stream watches the table in ``folder`` for new files, processes what is
+# there, records its progress and returns its current result. Calling the job
+# again resumes where the last call stopped.
+
+def _sales_source(folder: str) -> str:
+    return f"{folder.rstrip('/')}/fact_sales.parquet"
+
+
+def stream_sales_file_ingest(spark: SparkSession, folder: str) -> DataFrame:
+    """Append the valid lines of newly delivered sales files to the sales table."""
+    root = _state_root(spark, "stream_sales_file_ingest", folder)
+    return streaming.ingest_sales_files(spark, f"{folder.rstrip('/')}/landing_lines.parquet", root)
+
+
+def stream_sales_trend(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly sales trend kept current as order lines arrive."""
+    root = _state_root(spark, "stream_sales_trend", folder)
+    return streaming.SALES_TREND.run(spark, _sales_source(folder), root)
+
+
+def stream_running_sales(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly sales and running total kept current as order lines arrive."""
+    root = _state_root(spark, "stream_running_sales", folder)
+    return streaming.RUNNING_SALES.run(spark, _sales_source(folder), root)
+
+
+def stream_category_contribution(spark: SparkSession, folder: str) -> DataFrame:
+    """Category shares of all sales kept current as order lines arrive."""
+    root = _state_root(spark, "stream_category_contribution", folder)
+    report = streaming.category_contribution(read_table(spark, folder, "dim_products"))
+    return report.run(spark, _sales_source(folder), root)
+
+
+def stream_customer_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer report kept current as order lines arrive."""
+    root = _state_root(spark, "stream_customer_report", folder)
+    report = streaming.customer_report(read_table(spark, folder, "dim_customers"), DEFAULT_AS_OF)
+    return report.run(spark, _sales_source(folder), root)
+
+
+def stream_product_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Product report kept current as order lines arrive."""
+    root = _state_root(spark, "stream_product_report", folder)
+    report = streaming.product_report(read_table(spark, folder, "dim_products"), DEFAULT_AS_OF)
+    return report.run(spark, _sales_source(folder), root)

@@ -61,7 +61,7 @@ def per_month(total: str, months: str) -> F.Column:
 
 def customer_totals(lines: DataFrame) -> DataFrame:
     """Aggregate joined customer lines per report row (before the KPIs)."""
-    return (lines.groupBy("customer_key", "customer_number", "full_name", "age")
+    return (lines.groupBy(*CUSTOMER_GROUP)
             .agg(F.count_distinct("order_number").alias("total_orders"),
                  F.sum("sales_amount").alias("total_sales"),
                  F.sum("quantity").alias("total_quantity"),
@@ -70,16 +70,31 @@ def customer_totals(lines: DataFrame) -> DataFrame:
                  F.max("order_date").alias("last_order_date")))
 
 
-def customer_lines(sales: DataFrame, customers: DataFrame, as_of) -> DataFrame:
-    """Dated lines with the customer report's grouping columns."""
-    joined = join_dimension(_dated(sales), customers, "customer_key", "customer_key",
+#: Columns that identify a customer report row.
+CUSTOMER_GROUP = ("customer_key", "customer_number", "full_name", "age")
+
+
+def with_customer_group(rows: DataFrame, customers: DataFrame, as_of) -> DataFrame:
+    """Replace ``rows``' fact ``customer_key`` by the report's grouping columns.
+
+    Joins every customer row with the key; rows without one get NULLs and so
+    fall into the single NULL-key report row.
+    """
+    joined = join_dimension(rows, customers, "customer_key", "customer_key",
                             ["customer_number", "first_name", "last_name", "birthdate"],
                             dim_key_as="dim_customer_key")
+    rest = [c for c in rows.columns if c != "customer_key"]
     return joined.select(
         F.col("dim_customer_key").alias("customer_key"), "customer_number",
         join_names("first_name", "last_name").alias("full_name"),
-        year_boundaries("birthdate", as_of_date(as_of)).alias("age"),
-        "order_number", "product_key", "order_date", "sales_amount", "quantity")
+        year_boundaries("birthdate", as_of_date(as_of)).alias("age"), *rest)
+
+
+def customer_lines(sales: DataFrame, customers: DataFrame, as_of) -> DataFrame:
+    """Dated lines with the customer report's grouping columns."""
+    lines = _dated(sales).select("customer_key", "order_number", "product_key", "order_date",
+                                 "sales_amount", "quantity")
+    return with_customer_group(lines, customers, as_of)
 
 
 def finish_customer_report(totals: DataFrame, as_of) -> DataFrame:
@@ -144,7 +159,7 @@ FROM i
 
 def product_totals(lines: DataFrame) -> DataFrame:
     """Aggregate joined product lines per report row (before the KPIs)."""
-    return (lines.groupBy("product_key", "product_name", "category", "subcategory", "cost")
+    return (lines.groupBy(*PRODUCT_GROUP)
             .agg(F.min("order_date").alias("first_order_date"),
                  F.max("order_date").alias("last_order_date"),
                  F.count_distinct("order_number").alias("total_orders"),
@@ -154,15 +169,25 @@ def product_totals(lines: DataFrame) -> DataFrame:
                  round2(F.avg(per_unit_price("sales_amount", "quantity"))).alias("asp")))
 
 
-def product_lines(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Dated lines with the product report's grouping columns."""
-    joined = join_dimension(_dated(sales), products, "product_key", "product_key",
+#: Columns that identify a product report row.
+PRODUCT_GROUP = ("product_key", "product_name", "category", "subcategory", "cost")
+
+
+def with_product_group(rows: DataFrame, products: DataFrame) -> DataFrame:
+    """Replace ``rows``' fact ``product_key`` by the report's grouping columns."""
+    joined = join_dimension(rows, products, "product_key", "product_key",
                             ["product_name", "category", "subcategory", "cost"],
                             dim_key_as="dim_product_key")
-    return joined.select(
-        F.col("dim_product_key").alias("product_key"), "product_name", "category",
-        "subcategory", "cost", "order_number", "customer_key", "order_date",
-        "sales_amount", "quantity")
+    rest = [c for c in rows.columns if c != "product_key"]
+    return joined.select(F.col("dim_product_key").alias("product_key"), "product_name",
+                         "category", "subcategory", "cost", *rest)
+
+
+def product_lines(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Dated lines with the product report's grouping columns."""
+    lines = _dated(sales).select("product_key", "order_number", "customer_key", "order_date",
+                                 "sales_amount", "quantity")
+    return with_product_group(lines, products)
 
 
 def finish_product_report(totals: DataFrame, as_of) -> DataFrame:
