@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import DEFAULT_AS_OF, as_of_date, month_boundaries
 from tillroll.operators import dimension_keys, join_dimension
+from tillroll.schemas import STAR_SCHEMAS
 
 
 def _rows_of(values: list[tuple[str, F.Column]], names: list[str]) -> F.Column:
@@ -186,6 +187,9 @@ def column_profile_sql(columns: dict[str, list[str]]) -> str:
     return "\nUNION ALL\n".join(parts)
 
 
+COLUMN_PROFILE_SQL = column_profile_sql({t: s.fieldNames() for t, s in STAR_SCHEMAS.items()})
+
+
 def dimension_exploration(customers: DataFrame, products: DataFrame) -> DataFrame:
     """Values of the descriptive dimension columns with their row counts."""
     out = None

@@ -35,8 +35,9 @@ TABLES = tuple(STAR_SCHEMAS)
 #: Inclusive range of ``quantity``; other integers are bounded by their type.
 QUANTITY_RANGE = (0, 255)
 
-_INT_PATTERN = r"^-?[0-9]+$"
-_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
+# Anchored with \z: in Java regex, $ also matches before a final line break.
+_INT_PATTERN = r"^-?[0-9]+\z"
+_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
 
 def table_of(file_name: Column) -> Column:
@@ -147,3 +148,71 @@ def file_validation(lines: DataFrame) -> DataFrame:
         complete = complete & (c == 1)
     clean = F.sum("invalid_lines").over(batch) == 0
     return per_file.withColumn("delivery_loadable", complete & clean)
+
+
+def _field_check_sql(i: int, f: T.StructField) -> str:
+    """DuckDB condition that field ``i`` (1-based) breaks the load rule of column ``f``."""
+    v = f"f[{i}]"
+    if isinstance(f.dataType, (T.LongType, T.IntegerType, T.ShortType)):
+        sql_type = "BIGINT" if isinstance(f.dataType, T.LongType) else "INTEGER"
+        ok = f"regexp_full_match({v}, '-?[0-9]+') AND try_cast({v} AS {sql_type}) IS NOT NULL"
+        if f.name == "quantity":
+            ok += f" AND try_cast({v} AS INTEGER) BETWEEN {QUANTITY_RANGE[0]} AND {QUANTITY_RANGE[1]}"
+        return f"WHEN {v} <> '' AND NOT ({ok}) THEN 'bad_integer'"
+    if isinstance(f.dataType, T.DateType):
+        ok = (f"regexp_full_match({v}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') "
+              f"AND try_strptime({v}, '%Y-%m-%d') IS NOT NULL")
+        return f"WHEN {v} <> '' AND NOT ({ok}) THEN 'bad_date'"
+    return f"WHEN length({v}) > {MAX_TEXT_LENGTH} THEN 'too_long'"
+
+
+def _field_value_sql(i: int, f: T.StructField) -> str:
+    v = f"f[{i}]"
+    if isinstance(f.dataType, T.DateType):
+        return f"CAST(try_strptime(nullif({v}, ''), '%Y-%m-%d') AS DATE) AS {f.name}"
+    sql_type = {T.LongType: "BIGINT", T.IntegerType: "INTEGER", T.ShortType: "SMALLINT"}.get(
+        type(f.dataType), "VARCHAR")
+    return f"CAST(nullif({v}, '') AS {sql_type}) AS {f.name}"
+
+
+def parsed_lines_sql(table: str) -> str:
+    """DuckDB SQL of every data line of ``table``'s files with its reason (NULL if valid)."""
+    fields = STAR_SCHEMAS[table].fields
+    checks = "\n           ".join(_field_check_sql(i + 1, f) for i, f in enumerate(fields))
+    return f"""
+SELECT batch_id, file_name, line_no, received_at, line, f,
+       CASE WHEN len(f) <> {len(fields)} THEN 'field_count'
+            ELSE CASE {checks} END END AS reason
+FROM (SELECT *, string_split(regexp_replace(line, '\\r$', ''), ',') AS f
+      FROM landing_lines WHERE suffix(file_name, '/{table}.csv') AND line_no <> 1)
+"""
+
+
+def load_rows_sql(table: str) -> str:
+    """DuckDB SQL of :func:`load_file_rows` for ``table``."""
+    values = ", ".join(_field_value_sql(i + 1, f) for i, f in enumerate(STAR_SCHEMAS[table].fields))
+    return f"SELECT batch_id, line_no, {values} FROM ({parsed_lines_sql(table)}) WHERE reason IS NULL"
+
+
+LOAD_CUSTOMERS_FILE_SQL = load_rows_sql("dim_customers")
+LOAD_PRODUCTS_FILE_SQL = load_rows_sql("dim_products")
+LOAD_SALES_FILE_SQL = load_rows_sql("fact_sales")
+
+QUARANTINE_BAD_LINES_SQL = "\nUNION ALL\n".join(
+    f"SELECT file_name, batch_id, line_no, line, reason FROM ({parsed_lines_sql(t)}) "
+    f"WHERE reason IS NOT NULL" for t in TABLES)
+
+LANDING_FILE_VALIDATION_SQL = "WITH files AS (\n" + "\nUNION ALL\n".join(
+    f"""SELECT l.file_name, '{t}' AS table_name, min(l.batch_id) AS batch_id,
+       min(l.received_at) AS received_at, count(p.line_no) AS data_lines,
+       count(p.line_no) FILTER (WHERE p.reason IS NULL) AS valid_lines,
+       count(p.line_no) FILTER (WHERE p.reason IS NOT NULL) AS invalid_lines
+FROM landing_lines l LEFT JOIN ({parsed_lines_sql(t)}) p
+  ON p.file_name = l.file_name AND p.line_no = l.line_no
+WHERE suffix(l.file_name, '/{t}.csv') GROUP BY l.file_name""" for t in TABLES) + """),
+b AS (
+  SELECT batch_id, bool_and(n = 1) AND count(*) = 3 AND sum(bad) = 0 AS ok
+  FROM (SELECT batch_id, table_name, count(*) AS n, sum(invalid_lines) AS bad FROM files GROUP BY 1, 2)
+  GROUP BY 1)
+SELECT files.*, b.ok AS delivery_loadable FROM files JOIN b USING (batch_id)
+"""
