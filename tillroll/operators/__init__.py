@@ -1,5 +1,6 @@
 """Relational building blocks shared by the analyses."""
 
 from tillroll.operators.joins import dimension_keys, fits_broadcast, join_dimension
+from tillroll.operators.partitions import spread
 
-__all__ = ["dimension_keys", "fits_broadcast", "join_dimension"]
+__all__ = ["dimension_keys", "fits_broadcast", "join_dimension", "spread"]

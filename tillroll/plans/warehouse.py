@@ -24,7 +24,7 @@ from tillroll.functions import DEFAULT_AS_OF
 from tillroll.plans import contribution, reports, segmentation, trends
 from tillroll.plans.performance import product_performance
 from tillroll.schemas import STAR_SCHEMAS
-from tillroll.sources.landing import TABLES, file_validation, load_file_rows, parse_table_lines
+from tillroll.sources.landing import TABLES, file_validation, keep, load_file_rows, parse_table_lines
 from tillroll.sources.published import current_versions, publish, read_current
 from tillroll.sources.star import StarTables
 
@@ -71,8 +71,7 @@ def newest_versions(rows: DataFrame, key: str) -> DataFrame:
     A ``max_by`` aggregation, so a key delivered many times is reduced
     before the shuffle.
     """
-    cols = [c for c in rows.columns]
-    newest = F.max_by(F.struct(*cols), F.struct("received_at", "batch_id", "line_no"))
+    newest = F.max_by(F.struct(*rows.columns), F.struct("received_at", "batch_id", "line_no"))
     return (rows.where(F.col(key).isNotNull()).groupBy(key).agg(newest.alias("r"))
             .select("r.*"))
 
@@ -91,14 +90,14 @@ def build_silver(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
     ``batch_id`` and ``line_no``) and ``rejected_lines`` (lines that fail
     the typed load, with their reason).
     """
-    parsed = {t: parse_table_lines(lines, t).where(~F.col("is_header")) for t in TABLES}
-    valid = {t: p.where(F.col("reason").isNull()).drop("is_header", "reason", "line")
-             for t, p in parsed.items()}
-    rejected = None
-    for t, p in parsed.items():
-        bad = (p.where(F.col("reason").isNotNull())
-               .select(F.lit(t).alias("table_name"), "batch_id", "file_name", "line_no",
-                       "received_at", "line", "reason"))
+    meta = ["batch_id", "file_name", "line_no", "received_at"]
+    valid, rejected = {}, None
+    for t in TABLES:
+        parsed = parse_table_lines(lines, t)
+        data = ~F.col("is_header")
+        valid[t] = keep(parsed, data & F.col("reason").isNull(), meta + STAR_SCHEMAS[t].fieldNames())
+        bad = (keep(parsed, data & F.col("reason").isNotNull(), meta + ["line", "reason"])
+               .select(F.lit(t).alias("table_name"), "*"))
         rejected = bad if rejected is None else rejected.unionByName(bad)
     tables = {
         "customers": newest_versions(valid["dim_customers"], "customer_key"),

@@ -27,6 +27,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from tillroll.operators import spread
 from tillroll.schemas import MAX_TEXT_LENGTH, STAR_SCHEMAS
 
 #: Tables a delivery holds, each as ``<anything>/<table>.csv``.
@@ -69,7 +70,8 @@ def _field(field: Column, dtype: T.DataType, name: str) -> tuple[Column, Column]
         reason = F.when(~empty & ~F.coalesce(ok, F.lit(False)), F.lit("bad_integer"))
         return F.when(~empty & ok, value), reason
     if isinstance(dtype, T.DateType):
-        parsed = F.when(field.rlike(_DATE_PATTERN), F.try_to_date(field, "yyyy-MM-dd"))
+        # The pattern fixes the shape; the cast rejects impossible days and months.
+        parsed = F.when(field.rlike(_DATE_PATTERN), field.try_cast("date"))
         ok = parsed.isNotNull()
         reason = F.when(~empty & ~F.coalesce(ok, F.lit(False)), F.lit("bad_date"))
         return F.when(~empty, parsed), reason
@@ -85,7 +87,7 @@ def parse_table_lines(lines: DataFrame, table: str) -> DataFrame:
     data line; header lines have ``is_header`` true and no typed values.
     """
     schema = STAR_SCHEMAS[table]
-    mine = lines.where(F.col("file_name").endswith(f"/{table}.csv"))
+    mine = spread(lines.where(F.col("file_name").endswith(f"/{table}.csv")))
     fields = F.split(_strip_cr(F.col("line")), ",", -1)
     n = len(schema.fields)
     staged = mine.select("*", fields.alias("__f"))
@@ -104,20 +106,46 @@ def parse_table_lines(lines: DataFrame, table: str) -> DataFrame:
         *[F.when(~is_header & count_ok, t).alias(f.name) for t, f in zip(typed, schema.fields)])
 
 
+def keep(parsed: DataFrame, condition: Column, columns: list[str]) -> DataFrame:
+    """``columns`` of the ``parsed`` lines where ``condition`` holds.
+
+    Written as a generator, not a filter: Catalyst pushes a filter below
+    the parsing projection (and below :func:`spread`) and repeats the line
+    split for every field the condition names. Emitting a one-element array
+    for kept lines and NULL for the others keeps one parse per line.
+    """
+    row = F.struct(*[F.col(c) for c in columns])
+    return parsed.select(F.inline(F.when(condition, F.array(row))))
+
+
+def _valid(parsed: DataFrame) -> Column:
+    return ~F.col("is_header") & F.col("reason").isNull()
+
+
+def _rejected(parsed: DataFrame) -> Column:
+    return ~F.col("is_header") & F.col("reason").isNotNull()
+
+
 def load_file_rows(lines: DataFrame, table: str) -> DataFrame:
     """Typed rows of every valid data line of ``table``'s files, with ``batch_id, line_no``."""
     parsed = parse_table_lines(lines, table)
-    return (parsed.where(~F.col("is_header") & F.col("reason").isNull())
-            .select("batch_id", "line_no", *STAR_SCHEMAS[table].fieldNames()))
+    return keep(parsed, _valid(parsed), ["batch_id", "line_no", *STAR_SCHEMAS[table].fieldNames()])
+
+
+REJECTED_COLUMNS = ["file_name", "batch_id", "line_no", "line", "reason"]
+
+
+def rejected_lines(lines: DataFrame, table: str) -> DataFrame:
+    """Data lines of ``table``'s files that fail the typed load, with the reason."""
+    parsed = parse_table_lines(lines, table)
+    return keep(parsed, _rejected(parsed), REJECTED_COLUMNS)
 
 
 def quarantine(lines: DataFrame) -> DataFrame:
     """Every data line of the three file kinds that fails the typed load, with its reason."""
     out = None
     for table in TABLES:
-        bad = (parse_table_lines(lines, table)
-               .where(~F.col("is_header") & F.col("reason").isNotNull())
-               .select("file_name", "batch_id", "line_no", "line", "reason"))
+        bad = rejected_lines(lines, table)
         out = bad if out is None else out.unionByName(bad)
     return out
 

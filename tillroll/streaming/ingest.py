@@ -12,10 +12,9 @@ pieces and in any order, and old order dates are never dropped as late.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tillroll.schemas import LANDING_LINES, SALES
-from tillroll.sources.landing import parse_table_lines
+from tillroll.schemas import LANDING_LINES
+from tillroll.sources.landing import load_file_rows, rejected_lines
 from tillroll.streaming.sources import run_until_caught_up, table_stream
 
 
@@ -28,11 +27,8 @@ def ingest_sales_files(spark: SparkSession, source: str, root: str,
     of every invalid data line.
     """
     lines = table_stream(spark, source, LANDING_LINES, max_files_per_trigger)
-    parsed = parse_table_lines(lines, "fact_sales").where(~F.col("is_header"))
-    valid = (parsed.where(F.col("reason").isNull())
-             .select("batch_id", "line_no", *SALES.fieldNames()))
-    rejected = (parsed.where(F.col("reason").isNotNull())
-                .select("file_name", "batch_id", "line_no", "line", "reason"))
+    valid = load_file_rows(lines, "fact_sales")
+    rejected = rejected_lines(lines, "fact_sales")
     for name, df in (("sales", valid), ("rejected", rejected)):
         writer = df.writeStream.format("parquet").option("path", f"{root}/{name}")
         run_until_caught_up(writer, f"{root}/checkpoints/{name}")
