@@ -24,6 +24,7 @@ KPIs:
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -38,16 +39,60 @@ from tillroll.functions import (
     month_boundaries,
     per_unit_price,
     product_segment,
+    ratio,
     round2,
     year_boundaries,
 )
-from tillroll.operators import join_dimension
+from tillroll.operators import dimension_keys, fits_broadcast, join_dimension
+
+
+#: Columns that identify a customer report row.
+CUSTOMER_GROUP = ("customer_key", "customer_number", "full_name", "age")
+
+#: Columns that identify a product report row.
+PRODUCT_GROUP = ("product_key", "product_name", "category", "subcategory", "cost")
+
+_MERGE = {"sum": F.sum, "min": F.min, "max": F.max}
 
 
 def _dated(sales: DataFrame) -> DataFrame:
     return sales.where(F.col("order_date").isNotNull())
 
 
+def rolled_up_totals(dated: DataFrame, dim: DataFrame, key: str,
+                     attach: Callable[[DataFrame, DataFrame], DataFrame], group: Sequence[str],
+                     measures: Sequence[tuple[str, F.Column, str]]) -> DataFrame:
+    """Report totals per dimension group without joining lines to the dimension.
+
+    For a dimension too large to broadcast. Lines are folded to their fact
+    key first; each measure is an aggregate over lines plus the way two
+    copies of a key's row combine (``sum``, ``min`` or ``max``: a key listed
+    twice doubles its sums, keeps its distinct counts). Only the per-key rows,
+    one per key, meet the dimension, so no task receives all lines of a very
+    active account. A report row with a dimension key gathers one fact key;
+    the single row without one gathers every line whose key is NULL or
+    unknown, and its distinct counts are taken from those lines directly.
+    ``attach(rows, dim)`` turns the fact key of ``rows`` into ``group``.
+    """
+    aggs = [expr.alias(name) for name, expr, _ in measures]
+    per_key = dated.groupBy(key).agg(*aggs)
+    known = dimension_keys(dim, key, "__known")
+    keyed = per_key.join(known, per_key[key] == known["__known"], "left")
+    matched = keyed.where(F.col("__known").isNotNull()).drop("__known")
+    unknown = keyed.where(F.col(key).isNotNull() & F.col("__known").isNull()).select(key)
+    if fits_broadcast(unknown):
+        unknown = F.broadcast(unknown)
+    orphan_lines = (dated.where(F.col(key).isNull())
+                    .unionByName(dated.join(unknown, key, "left_semi")))
+    orphan = (orphan_lines.agg(F.count(F.lit(1)).alias("__lines"), *aggs)
+              .where(F.col("__lines") > 0).drop("__lines")
+              .withColumn(key, F.lit(None).cast(dated.schema[key].dataType)))
+    merged = (attach(matched, dim).groupBy(*group)
+              .agg(*[_MERGE[how](name).alias(name) for name, _, how in measures]))
+    orphan_row = attach(orphan, dim.limit(0)).select(*group, *[n for n, _, _ in measures])
+    return merged.unionByName(orphan_row)
+
+
 def per_order(total: str, orders: str) -> F.Column:
     """Sales per order: 0 with no orders, else truncated ``total / orders``."""
     return F.when(F.col(orders) == 0, F.lit(0).cast("long")).otherwise(int_div(total, orders))
@@ -59,19 +104,19 @@ def per_month(total: str, months: str) -> F.Column:
             .otherwise(int_div(total, months)))
 
 
-def customer_totals(lines: DataFrame) -> DataFrame:
-    """Aggregate joined customer lines per report row (before the KPIs)."""
-    return (lines.groupBy(*CUSTOMER_GROUP)
-            .agg(F.count_distinct("order_number").alias("total_orders"),
-                 F.sum("sales_amount").alias("total_sales"),
-                 F.sum("quantity").alias("total_quantity"),
-                 F.count_distinct("product_key").alias("total_products"),
-                 F.min("order_date").alias("first_order_date"),
-                 F.max("order_date").alias("last_order_date")))
+def _customer_measures() -> list[tuple[str, F.Column, str]]:
+    return [("total_orders", F.count_distinct("order_number"), "max"),
+            ("total_sales", F.sum("sales_amount"), "sum"),
+            ("total_quantity", F.sum("quantity"), "sum"),
+            ("total_products", F.count_distinct("product_key"), "max"),
+            ("first_order_date", F.min("order_date"), "min"),
+            ("last_order_date", F.max("order_date"), "max")]
 
 
-#: Columns that identify a customer report row.
-CUSTOMER_GROUP = ("customer_key", "customer_number", "full_name", "age")
+def customer_totals(lines: DataFrame) -> DataFrame:
+    """Aggregate joined customer lines per report row (before the KPIs)."""
+    return lines.groupBy(*CUSTOMER_GROUP).agg(
+        *[expr.alias(name) for name, expr, _ in _customer_measures()])
 
 
 def with_customer_group(rows: DataFrame, customers: DataFrame, as_of) -> DataFrame:
@@ -119,9 +164,21 @@ def customer_report(sales: DataFrame, customers: DataFrame,
 
     ``age`` is the number of year boundaries from the birth date to
     ``as_of``. Age groups and customer types follow
-    :mod:`tillroll.functions.segments`.
+    :mod:`tillroll.functions.segments`. A customer dimension small enough
+    to broadcast is joined to the lines; a larger one is reached through
+    :func:`rolled_up_totals`.
     """
-    return finish_customer_report(customer_totals(customer_lines(sales, customers, as_of)), as_of)
+    if fits_broadcast(customers.select("customer_key", "customer_number", "first_name",
+                                       "last_name", "birthdate")):
+        totals = customer_totals(customer_lines(sales, customers, as_of))
+    else:
+        lines = _dated(sales).select("customer_key", "order_number", "product_key",
+                                     "order_date", "sales_amount", "quantity")
+        totals = rolled_up_totals(
+            lines, customers, "customer_key",
+            lambda rows, dim: with_customer_group(rows, dim, as_of),
+            CUSTOMER_GROUP, _customer_measures())
+    return finish_customer_report(totals, as_of)
 
 
 CUSTOMER_REPORT_SQL = """
@@ -157,20 +214,26 @@ FROM i
 """
 
 
-def product_totals(lines: DataFrame) -> DataFrame:
-    """Aggregate joined product lines per report row (before the KPIs)."""
-    return (lines.groupBy(*PRODUCT_GROUP)
-            .agg(F.min("order_date").alias("first_order_date"),
-                 F.max("order_date").alias("last_order_date"),
-                 F.count_distinct("order_number").alias("total_orders"),
-                 F.count_distinct("customer_key").alias("total_customers"),
-                 F.sum("sales_amount").alias("total_sales"),
-                 F.sum("quantity").alias("total_quantity"),
-                 round2(F.avg(per_unit_price("sales_amount", "quantity"))).alias("asp")))
+def _product_measures() -> list[tuple[str, F.Column, str]]:
+    unit = per_unit_price("sales_amount", "quantity")
+    return [("first_order_date", F.min("order_date"), "min"),
+            ("last_order_date", F.max("order_date"), "max"),
+            ("total_orders", F.count_distinct("order_number"), "max"),
+            ("total_customers", F.count_distinct("customer_key"), "max"),
+            ("total_sales", F.sum("sales_amount"), "sum"),
+            ("total_quantity", F.sum("quantity"), "sum"),
+            ("unit_sum", F.sum(unit), "sum"),
+            ("unit_count", F.count(unit), "sum")]
 
 
-#: Columns that identify a product report row.
-PRODUCT_GROUP = ("product_key", "product_name", "category", "subcategory", "cost")
+def product_totals(lines: DataFrame) -> DataFrame:
+    """Aggregate joined product lines per report row (before the KPIs).
+
+    ``asp`` is kept as the sum and count of per-unit prices until
+    :func:`finish_product_report`, so that rows can still be merged.
+    """
+    return lines.groupBy(*PRODUCT_GROUP).agg(
+        *[expr.alias(name) for name, expr, _ in _product_measures()])
 
 
 def with_product_group(rows: DataFrame, products: DataFrame) -> DataFrame:
@@ -192,7 +255,8 @@ def product_lines(sales: DataFrame, products: DataFrame) -> DataFrame:
 
 def finish_product_report(totals: DataFrame, as_of) -> DataFrame:
     """Add the segment and KPIs to :func:`product_totals` rows."""
-    t = totals.withColumn("life_span", month_boundaries("first_order_date", "last_order_date"))
+    t = (totals.withColumn("life_span", month_boundaries("first_order_date", "last_order_date"))
+         .withColumn("asp", round2(ratio("unit_sum", "unit_count"))))
     return t.select(
         "product_key", "product_name", "category", "subcategory", "cost", "last_order_date",
         month_boundaries("last_order_date", as_of_date(as_of)).alias("recency"),
@@ -204,8 +268,19 @@ def finish_product_report(totals: DataFrame, as_of) -> DataFrame:
 
 def product_report(sales: DataFrame, products: DataFrame,
                    as_of: dt.date | str | None = DEFAULT_AS_OF) -> DataFrame:
-    """One profile per product row: attributes, segment, orders, sales and KPIs."""
-    return finish_product_report(product_totals(product_lines(sales, products)), as_of)
+    """One profile per product row: attributes, segment, orders, sales and KPIs.
+
+    Joined like :func:`customer_report`: lines to a broadcast product
+    dimension, or per-key rows to a larger one.
+    """
+    if fits_broadcast(products.select(*PRODUCT_GROUP)):
+        totals = product_totals(product_lines(sales, products))
+    else:
+        lines = _dated(sales).select("product_key", "order_number", "customer_key",
+                                     "order_date", "sales_amount", "quantity")
+        totals = rolled_up_totals(lines, products, "product_key", with_product_group,
+                                  PRODUCT_GROUP, _product_measures())
+    return finish_product_report(totals, as_of)
 
 
 PRODUCT_REPORT_SQL = """

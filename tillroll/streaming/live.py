@@ -29,7 +29,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions import DEFAULT_AS_OF, month_start, per_unit_price, round2
+from tillroll.functions import DEFAULT_AS_OF, month_start, per_unit_price
 from tillroll.plans import contribution, reports, trends
 from tillroll.schemas import SALES
 from tillroll.streaming.fold import IncrementalFold, Part
@@ -190,8 +190,8 @@ def product_report(products: DataFrame,
                        F.count_distinct("customer_key").alias("total_customers"),
                        F.sum("sales_amount").alias("total_sales"),
                        F.sum("quantity").alias("total_quantity"),
-                       round2(F.try_divide(F.sum("unit_sum"), F.sum("unit_count").cast("double")))
-                       .alias("asp")))
+                       F.sum("unit_sum").alias("unit_sum"),
+                       F.sum("unit_count").alias("unit_count")))
         return reports.finish_product_report(totals, as_of)
 
     return LiveReport(
