@@ -24,10 +24,12 @@ from tillroll.plans import (
     retention,
     segmentation,
     trends,
+    warehouse,
 )
 from tillroll.sources import landing
 
-MODULES = (trends, retention, performance, contribution, segmentation, reports, quality, landing)
+MODULES = (trends, retention, performance, contribution, segmentation, reports, quality, landing,
+           warehouse)
 STREAMS = {"stream_sales_trend": "sales_trend", "stream_running_sales": "running_sales",
            "stream_category_contribution": "category_contribution",
            "stream_customer_report": "customer_report", "stream_product_report": "product_report",

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import month_label, month_start, per_unit_price, percent_change, round2
+from tillroll.functions.sketches import DEFAULT_LG_K, approx_distinct
 from tillroll.operators import join_dimension
 
 
@@ -52,17 +53,17 @@ GROUP BY 1 ORDER BY 1
 """
 
 
-def approx_sales_trend(sales: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Like :func:`sales_trend`, with a HyperLogLog++ estimate of distinct buyers.
+def approx_sales_trend(sales: DataFrame, lg_k: int = DEFAULT_LG_K) -> DataFrame:
+    """Like :func:`sales_trend`, with a sketch estimate of distinct buyers.
 
-    ``rsd`` is the relative standard deviation of the estimate. The sketch
-    has a fixed size per month, so the distinct count needs no shuffle of
-    customer keys, only of the per-task sketches.
+    The sketch has a bounded size per month, so the distinct count shuffles
+    per-task sketches rather than customer keys (see
+    :mod:`tillroll.functions.sketches`).
     """
     monthly = (dated_lines(sales)
                .groupBy(month_start("order_date").alias("m"))
                .agg(F.sum("sales_amount").alias("sales"),
-                    F.approx_count_distinct("customer_key", rsd).alias("approx_customers"),
+                    approx_distinct("customer_key", lg_k).alias("approx_customers"),
                     F.sum("quantity").alias("total_quantity")))
     return monthly.orderBy("m").select(
         month_label("m").alias("year_month"), "sales", "approx_customers", "total_quantity")

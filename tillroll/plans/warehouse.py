@@ -22,9 +22,16 @@ from pyspark.sql import types as T
 
 from tillroll.functions import DEFAULT_AS_OF
 from tillroll.plans import contribution, reports, segmentation, trends
-from tillroll.plans.performance import product_performance
+from tillroll.plans.performance import PRODUCT_PERFORMANCE_SQL, product_performance
 from tillroll.schemas import STAR_SCHEMAS
-from tillroll.sources.landing import TABLES, file_validation, keep, load_file_rows, parse_table_lines
+from tillroll.sources.landing import (
+    LANDING_FILE_VALIDATION_SQL,
+    TABLES,
+    file_validation,
+    keep,
+    load_file_rows,
+    parse_table_lines,
+)
 from tillroll.sources.published import current_versions, publish, read_current
 from tillroll.sources.star import StarTables
 
@@ -150,6 +157,23 @@ def published_result(spark: SparkSession, root: str, analysis: str) -> DataFrame
     return read_current(spark, root, analysis)
 
 
-__all__ = ["ANALYSES", "analysis_results", "build_silver", "choose_delivery", "current_versions",
-           "full_refresh", "newest_versions", "published_result", "read_warehouse",
-           "run_analyses"]
+WAREHOUSE_FULL_REFRESH_SQL = "WITH v AS (" + LANDING_FILE_VALIDATION_SQL + """),
+chosen AS (
+  SELECT batch_id FROM v WHERE delivery_loadable
+  ORDER BY received_at DESC, batch_id DESC LIMIT 1)
+SELECT table_name, batch_id, valid_lines AS rows_loaded
+FROM v WHERE batch_id = (SELECT batch_id FROM chosen)
+"""
+
+ANALYTICS_BATCH_RUN_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{name}' AS analysis, count(*) AS result_rows FROM ({sql}) AS {name}"
+    for name, sql in (
+        ("sales_trend", trends.SALES_TREND_SQL),
+        ("two_month_sales", trends.TWO_MONTH_SALES_SQL),
+        ("running_sales", trends.RUNNING_SALES_SQL),
+        ("product_performance", PRODUCT_PERFORMANCE_SQL),
+        ("category_contribution", contribution.CATEGORY_CONTRIBUTION_SQL),
+        ("cost_segments", segmentation.COST_SEGMENTS_SQL),
+        ("customer_segments", segmentation.CUSTOMER_SEGMENTS_SQL),
+        ("customer_report", reports.CUSTOMER_REPORT_SQL),
+        ("product_report", reports.PRODUCT_REPORT_SQL)))
