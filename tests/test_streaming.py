@@ -76,7 +76,7 @@ def test_replayed_micro_batch_changes_nothing(spark, scratch, golden):
     fold = streaming.IncrementalFold(root, streaming.RUNNING_SALES.parts)
     fold(golden.fact_sales, 0)
     fold(golden.fact_sales, 0)
-    part = fold.part(spark, "monthly", None)
+    part = fold.current_parts(spark, golden.fact_sales.limit(0))["monthly"]
     assert sorted(r.sales_amount for r in part.collect()) == [10, 35, 2510, 2540, 60016]
 
 

@@ -17,6 +17,8 @@ rewritten. Old version folders stay until the owner removes them.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -71,21 +73,25 @@ def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame],
             version: str) -> dict[str, int]:
     """Write ``tables`` as ``version`` and make them current together.
 
-    Returns ``table -> rows`` as written. Tables whose current version is
-    already ``version`` are left as they are, so publishing the same
-    version again changes nothing.
+    Returns ``table -> rows`` as written. The tables are written by
+    concurrent Spark jobs, so small tables share the cluster instead of
+    queueing. Tables whose current version is already ``version`` are left
+    as they are, so publishing the same version again changes nothing.
     """
     current = current_versions(spark, root)
-    rows: dict[str, int] = {}
-    for name, df in tables.items():
+    pending = {n: df for n, df in tables.items() if current.get(n, (None, 0))[0] != version}
+    rows = {n: current[n][1] for n in tables if n not in pending}
+    if not pending:
+        return rows
+
+    def write(item: tuple[str, DataFrame]) -> tuple[str, int]:
+        name, df = item
         path = version_path(root, name, version)
-        if current.get(name, (None, 0))[0] == version:
-            rows[name] = current[name][1]
-            continue
         df.write.mode("overwrite").parquet(path)
-        rows[name] = spark.read.parquet(path).count()
-    if all(current.get(n, (None, 0))[0] == version for n in tables):
-        return rows
+        return name, spark.read.parquet(path).count()
+
+    with ThreadPoolExecutor(max_workers=min(len(pending), 8)) as pool:
+        rows.update(pool.map(write, pending.items()))
     log = commit_log(spark, root)
     last = log.agg(F.max("commit_id")).collect()[0][0]
     commit_id = (last or 0) + 1

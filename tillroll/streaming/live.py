@@ -58,9 +58,7 @@ class LiveReport:
     def current(self, spark: SparkSession, root: str) -> DataFrame:
         """The report as of the last processed micro-batch."""
         fold = IncrementalFold(f"{root}/state", self.parts)
-        empty = spark.createDataFrame([], SALES)
-        parts = {n: fold.part(spark, n, p.fragment(empty)) for n, p in self.parts.items()}
-        return self.finish(spark, parts)
+        return self.finish(spark, fold.current_parts(spark, spark.createDataFrame([], SALES)))
 
 
 # Sales trend and running sales ---------------------------------------------

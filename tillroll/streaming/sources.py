@@ -19,15 +19,15 @@ def table_stream(spark: SparkSession, path: str, schema: T.StructType,
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    if _is_single_file(spark, path):
+    if _is_single_file(spark, path, schema):
         parent, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(parent)
     return reader.parquet(path)
 
 
-def _is_single_file(spark: SparkSession, path: str) -> bool:
+def _is_single_file(spark: SparkSession, path: str, schema: T.StructType) -> bool:
     """True when ``path`` names one Parquet file rather than a folder of them."""
-    files = spark.read.parquet(path).inputFiles()
+    files = spark.read.schema(schema).parquet(path).inputFiles()
     return len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/"))
 
 
