@@ -167,10 +167,12 @@ def vip_qualification_month(sales: DataFrame, min_spend: int = 5000,
     monthly = (sales.where(F.col("order_date").isNotNull() & F.col("customer_key").isNotNull())
                .groupBy("customer_key", month_start("order_date").alias("m"))
                .agg(F.sum("sales_amount").alias("spend"), F.min("order_date").alias("first_day")))
-    per_customer = Window.partitionBy("customer_key")
-    running = per_customer.orderBy("m").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # One running window gives both values: the customer's first month is
+    # always the first row, so the running minimum is the first order date.
+    running = (Window.partitionBy("customer_key").orderBy("m")
+               .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     steps = (monthly
-             .withColumn("first_order_date", F.min("first_day").over(per_customer))
+             .withColumn("first_order_date", F.min("first_day").over(running))
              .withColumn("cum_spend", F.sum("spend").over(running)))
     qualifies = ((F.col("cum_spend") >= min_spend)
                  & (month_boundaries("first_order_date", "m") >= min_months))
