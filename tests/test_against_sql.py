@@ -18,6 +18,8 @@ import pytest
 from tillroll import jobs
 from tillroll.plans import (
     contribution,
+    deliveries,
+    lifecycle,
     performance,
     quality,
     reports,
@@ -29,7 +31,7 @@ from tillroll.plans import (
 from tillroll.sources import landing
 
 MODULES = (trends, retention, performance, contribution, segmentation, reports, quality, landing,
-           warehouse)
+           warehouse, deliveries, lifecycle)
 STREAMS = {"stream_sales_trend": "sales_trend", "stream_running_sales": "running_sales",
            "stream_category_contribution": "category_contribution",
            "stream_customer_report": "customer_report", "stream_product_report": "product_report",

@@ -21,6 +21,8 @@ from tillroll.functions import DEFAULT_AS_OF
 from tillroll.plans import (
     approximate,
     contribution,
+    deliveries,
+    lifecycle,
     performance,
     quality,
     reports,
@@ -124,6 +126,18 @@ def customer_yearly_performance(spark: SparkSession, folder: str) -> DataFrame:
     return performance.customer_yearly_performance(read_table(spark, folder, "fact_sales"))
 
 
+def subcategory_performance(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly sales per subcategory against its average and previous year."""
+    t = read_star(spark, folder)
+    return performance.subcategory_performance(t.fact_sales, t.dim_products)
+
+
+def product_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
+    """Per product listing: first and last sale, and sales after it was relisted."""
+    t = read_star(spark, folder)
+    return lifecycle.product_lifecycle(t.fact_sales, t.dim_products)
+
+
 # Part to whole -------------------------------------------------------------
 
 def category_contribution(spark: SparkSession, folder: str) -> DataFrame:
@@ -308,6 +322,11 @@ def landing_file_validation(spark: SparkSession, folder: str) -> DataFrame:
     return landing.file_validation(read_landing(spark, folder))
 
 
+def delivery_lateness(spark: SparkSession, folder: str) -> DataFrame:
+    """Per sales delivery: its lines dated before the previous delivery arrived."""
+    return deliveries.delivery_lateness(read_landing(spark, folder))
+
+
 def warehouse_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Replace the star tables with the newest clean delivery; see :func:`warehouse.full_refresh`."""
     root = _state_root(spark, "warehouse", folder)

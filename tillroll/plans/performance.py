@@ -32,16 +32,17 @@ from tillroll.functions import (
 from tillroll.operators import join_dimension
 
 
-def yearly_performance(lines: DataFrame, entity: str) -> DataFrame:
+def yearly_performance(lines: DataFrame, entity: str | list[str]) -> DataFrame:
     """Yearly totals of dated ``lines`` per ``entity`` with both comparisons.
 
-    Returns ``years, <entity>, total_sales, avg_sale, past_sale, pct_vs_avg,
-    pct_vs_past``.
+    ``entity`` is one column or several. Returns ``years, <entity>,
+    total_sales, avg_sale, past_sale, pct_vs_avg, pct_vs_past``.
     """
+    keys = [entity] if isinstance(entity, str) else list(entity)
     yearly = (lines.where(F.col("order_date").isNotNull())
-              .groupBy(F.year("order_date").alias("years"), entity)
+              .groupBy(F.year("order_date").alias("years"), *keys)
               .agg(F.sum("sales_amount").alias("total_sales")))
-    whole = Window.partitionBy(entity)
+    whole = Window.partitionBy(*keys)
     ordered = whole.orderBy("years")
     return (yearly
             .withColumn("avg_sale", truncated_mean(F.sum("total_sales").over(whole),
@@ -154,3 +155,45 @@ def customer_yearly_performance(sales: DataFrame) -> DataFrame:
 CUSTOMER_YEARLY_PERFORMANCE_SQL = _YEARLY_SQL.format(
     entity="customer_key", entity_expr="s.customer_key", join="") + _LABELS_SQL.format(
     entity="customer_key", order="")
+
+
+def subcategory_performance(sales: DataFrame, products: DataFrame) -> DataFrame:
+    """Yearly sales per (category, subcategory) against its average and previous year."""
+    lines = join_dimension(sales.where(F.col("order_date").isNotNull()), products,
+                           "product_key", "product_key", ["category", "subcategory"])
+    perf = yearly_performance(lines, ["category", "subcategory"])
+    return (perf
+            .select("years", "category", "subcategory", "total_sales", "avg_sale", "past_sale",
+                    "pct_vs_avg", "pct_vs_past",
+                    versus_average(F.col("pct_vs_avg")).alias("vs_avg"),
+                    versus_previous(F.col("pct_vs_past")).alias("vs_past"))
+            .orderBy(F.col("category").asc_nulls_first(), F.col("subcategory").asc_nulls_first(),
+                     "years"))
+
+
+SUBCATEGORY_PERFORMANCE_SQL = """
+WITH y AS (
+  SELECT CAST(year(s.order_date) AS INTEGER) AS years, p.category, p.subcategory,
+         CAST(sum(s.sales_amount) AS BIGINT) AS total_sales
+  FROM fact_sales s LEFT JOIN dim_products p ON s.product_key = p.product_key
+  WHERE s.order_date IS NOT NULL GROUP BY 1, 2, 3),
+m AS (
+  SELECT *,
+         CAST(CASE WHEN count(total_sales) OVER w > 0
+              THEN CAST(sum(total_sales) OVER w AS BIGINT) // count(total_sales) OVER w END AS BIGINT)
+           AS avg_sale,
+         lag(total_sales) OVER (PARTITION BY category, subcategory ORDER BY years) AS past_sale
+  FROM y WINDOW w AS (PARTITION BY category, subcategory)),
+p AS (
+  SELECT *,
+    CAST(round(CAST((CAST(total_sales AS DOUBLE) - avg_sale) / nullif(CAST(avg_sale AS DOUBLE), 0) * 100
+                    AS DECIMAL(28, 8)), 2) AS DOUBLE) AS pct_vs_avg,
+    CAST(round(CAST((CAST(total_sales AS DOUBLE) - past_sale) / nullif(CAST(past_sale AS DOUBLE), 0) * 100
+                    AS DECIMAL(28, 8)), 2) AS DOUBLE) AS pct_vs_past
+  FROM m)
+SELECT years, category, subcategory, total_sales, avg_sale, past_sale, pct_vs_avg, pct_vs_past,
+       CASE WHEN pct_vs_avg > 0 THEN 'above_average' ELSE 'below_average' END AS vs_avg,
+       CASE WHEN pct_vs_past > 0 THEN 'above_past_sale' WHEN pct_vs_past < 0 THEN 'below_past_sale'
+            ELSE 'initial_year' END AS vs_past
+FROM p ORDER BY category NULLS FIRST, subcategory NULLS FIRST, years
+"""
