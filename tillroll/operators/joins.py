@@ -10,14 +10,19 @@ customer dimension grows with the business, so neither is assumed small:
 
 * The dimension is broadcast only after a bounded probe proves that it has
   at most ``max_rows`` rows (``tillroll.join.broadcastMaxRows``, default
-  500,000). The probe reads at most ``max_rows + 1`` rows of the projected
-  dimension, so it costs little even when the dimension is huge. With a
+  500,000). The probe counts at most ``max_rows + 1`` rows of the key column
+  alone, so it costs little even when the dimension is huge. With a
   broadcast, the fact scan, filter, join and partial aggregation run in one
   pipelined stage with no shuffle of the fact table.
-* A larger dimension is joined with a shuffle. One guest account can hold a
-  large share of all lines, so such keys would pile up in one task: adaptive
-  execution's skew-join handling (enabled by :func:`tillroll.session.build_session`)
-  splits oversized partitions of the fact side at run time.
+* A larger dimension is joined with a shuffle. One guest account can hold
+  a large share of all lines, and its key would pile up in one task, so every
+  analysis that joins the customer dimension (which grows with the business)
+  first folds lines to one row per key, or per key and month. The reports
+  switch to per-key rollups when the probe fails. Only the product
+  dimension, which has a fixed size of a few thousand listings, meets
+  raw lines. If it ever outgrew the bound, adaptive execution's skew-join
+  handling (enabled by :func:`tillroll.session.build_session`) would split
+  oversized partitions at run time.
 """
 
 from __future__ import annotations
@@ -62,7 +67,7 @@ def join_dimension(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str
         keep.append(F.col(dim_key).alias(dim_key_as))
     keep += [F.col(c) for c in columns if c != dim_key_as]
     side = dim.select(keep)
-    if fits_broadcast(side, max_rows):
+    if fits_broadcast(side.select("__dim_key"), max_rows):
         side = F.broadcast(side)
     joined = facts.join(side, facts[fact_key] == side["__dim_key"], how)
     return joined.drop("__dim_key")

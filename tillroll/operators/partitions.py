@@ -10,14 +10,15 @@ def spread(df: DataFrame) -> DataFrame:
 
     A scan yields one task per file split, so a few large files (or one file
     with a single row group) leave most cores idle while every row is
-    parsed. When ``df`` has fewer partitions than the session's default
-    parallelism it is repartitioned round-robin to that parallelism; a
-    large input, already read in many splits, is left as it is and gains no
-    shuffle. Streaming inputs are left as they are.
+    parsed. When ``df`` has fewer than half as many partitions as the
+    session's default parallelism, it is repartitioned round-robin to that
+    parallelism: the shuffle costs less than the idle cores. An input read in
+    more splits is left as it is and gains no shuffle, and so are streaming
+    inputs.
     """
     if df.isStreaming:
         return df
     slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
+    if 2 * df.rdd.getNumPartitions() > slots:
         return df
     return df.repartition(slots)

@@ -168,8 +168,7 @@ def customer_report(sales: DataFrame, customers: DataFrame,
     to broadcast is joined to the lines; a larger one is reached through
     :func:`rolled_up_totals`.
     """
-    if fits_broadcast(customers.select("customer_key", "customer_number", "first_name",
-                                       "last_name", "birthdate")):
+    if fits_broadcast(customers.select("customer_key")):
         totals = customer_totals(customer_lines(sales, customers, as_of))
     else:
         lines = _dated(sales).select("customer_key", "order_number", "product_key",
@@ -273,7 +272,7 @@ def product_report(sales: DataFrame, products: DataFrame,
     Joined like :func:`customer_report`: lines to a broadcast product
     dimension, or per-key rows to a larger one.
     """
-    if fits_broadcast(products.select(*PRODUCT_GROUP)):
+    if fits_broadcast(products.select("product_key")):
         totals = product_totals(product_lines(sales, products))
     else:
         lines = _dated(sales).select("product_key", "order_number", "customer_key",

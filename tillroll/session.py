@@ -8,7 +8,6 @@ conversion to pandas in tests.
 
 from __future__ import annotations
 
-import os
 import tempfile
 import uuid
 
@@ -41,10 +40,11 @@ def build_session(master: str | None = None, app_name: str = "tillroll",
 def shared_dir(spark: SparkSession) -> str:
     """Folder on shared storage for checkpoints, staged tables and results.
 
-    This is the session's checkpoint directory (``spark.checkpoint.dir``), which
-    on a cluster names storage that every executor can reach. Only when the
-    session has none, as in a local test, a fresh temporary folder is created
-    and registered as the checkpoint directory.
+    This is the session's checkpoint directory (``spark.checkpoint.dir``),
+    which on a cluster names storage that every executor can reach. Only a
+    local session without one, as in a test, gets a fresh temporary folder;
+    a cluster session without one is an error, because a folder on one
+    machine would not survive the loss of that machine.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
@@ -52,6 +52,8 @@ def shared_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
+        if not sc.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
         configured = tempfile.mkdtemp(prefix="tillroll-")
         spark.conf.set("spark.checkpoint.dir", configured)
     sc.setCheckpointDir(configured)
@@ -66,14 +68,3 @@ def work_path(spark: SparkSession, *parts: str) -> str:
 def fresh_path(spark: SparkSession, prefix: str) -> str:
     """A new, unused path below :func:`shared_dir` for one run's output."""
     return work_path(spark, f"{prefix}-{uuid.uuid4().hex[:12]}")
-
-
-def local_path(path: str) -> str | None:
-    """The local file system path of ``path`` if it is local, else ``None``."""
-    if path.startswith("file:"):
-        path = path[len("file:"):]
-        while path.startswith("//"):
-            path = path[1:]
-    if "://" in path:
-        return None
-    return path if os.path.isabs(path) else os.path.abspath(path)

@@ -13,12 +13,16 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import DataStreamWriter
 
 
+#: Files per micro-batch unless the caller says otherwise, so a large backlog
+#: is worked off in bounded steps rather than in one huge batch.
+DEFAULT_FILES_PER_TRIGGER = 256
+
+
 def table_stream(spark: SparkSession, path: str, schema: T.StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream the rows of the Parquet table at ``path`` with the declared ``schema``."""
-    reader = spark.readStream.schema(schema)
-    if max_files_per_trigger:
-        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    files = max_files_per_trigger or DEFAULT_FILES_PER_TRIGGER
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", str(files))
     if _is_single_file(spark, path, schema):
         parent, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(parent)
