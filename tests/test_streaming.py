@@ -99,3 +99,24 @@ def test_ingest_resumes_without_loss_or_repeats(spark, scratch):
     assert got.count() == 3
     rejected = spark.read.parquet(os.path.join(root, "rejected")).collect()
     assert [(r.line_no, r.reason) for r in rejected] == [(3, "field_count")]
+
+
+def test_live_reports_without_broadcast_equal_batch(spark, scratch, golden):
+    from tillroll.operators.joins import BROADCAST_ROWS_CONF
+
+    source = os.path.join(scratch, "sales")
+    write_piece(source, "part-1.parquet", SALES, SALES_ROWS[:7])
+    write_piece(source, "part-2.parquet", SALES, SALES_ROWS[7:])
+    expected = {n: batch for n, (_, batch) in live_reports(golden).items()
+                if n in ("customer_report", "product_report")}
+    expected = {n: sorted(map(str, df.collect())) for n, df in expected.items()}
+    spark.conf.set(BROADCAST_ROWS_CONF, "0")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        for name, (live, _) in live_reports(golden).items():
+            if name in expected:
+                got = live.run(spark, source, os.path.join(scratch, name), max_files_per_trigger=1)
+                assert sorted(map(str, got.collect())) == expected[name], name
+    finally:
+        spark.conf.unset(BROADCAST_ROWS_CONF)
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
