@@ -48,6 +48,7 @@ def test_empty_fields_are_null_and_quantity_255_loads(spark):
     assert first.order_date is None and first.price is None
 
 
+# Deliberately broken lines, made up for the test.
 @pytest.mark.parametrize("line,reason", [
     ("SO1,7,1,2020-01-05,2020-01-08,2020-01-17,300,256,1", "bad_integer"),
     ("SO1,7,1,2020-01-05,2020-01-08,2020-01-17,300,-1,1", "bad_integer"),

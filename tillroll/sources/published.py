@@ -4,19 +4,22 @@ Plain Parquet has no transactions: overwriting a folder deletes the old files
 before the new ones exist, so a failed job leaves a table empty or partial,
 and three tables can never change together. Publishing avoids both:
 
-1. each table version is written to its own folder,
-   ``<root>/<table>/version=<version>``, which no reader looks at yet;
+1. each table version is written to a new folder of its own,
+   ``<root>/<table>/<version>-<unique id>``, which no reader looks at yet
+   and no later write reuses;
 2. once every folder of the set is complete, one small commit record naming
    the version of every table in the set is appended to ``<root>/_commits``.
    Spark writes it as a single file and makes it visible with one rename at
    job commit, so the set switches at once or not at all.
 
-Readers take the newest commit. A version folder that is current is never
-rewritten. Old version folders stay until the owner removes them.
+Readers take the newest commit and read the folder it names. Nothing is ever
+overwritten or deleted: publishing a version that is already current changes
+nothing, and superseded folders stay until their owner removes them.
 """
 
 from __future__ import annotations
 
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +32,7 @@ _COMMIT_SCHEMA = T.StructType([
     T.StructField("commit_id", T.LongType()),
     T.StructField("table_name", T.StringType()),
     T.StructField("version", T.StringType()),
+    T.StructField("path", T.StringType()),
     T.StructField("row_count", T.LongType()),
 ])
 
@@ -37,9 +41,9 @@ def _path(root: str, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *parts])
 
 
-def version_path(root: str, table: str, version: str) -> str:
-    """Folder of one version of ``table``."""
-    return _path(root, table, f"version={version}")
+def new_version_path(root: str, table: str, version: str) -> str:
+    """A folder for one write of ``table`` as ``version`` that no write has used."""
+    return _path(root, table, f"{version}-{uuid.uuid4().hex}")
 
 
 def commit_log(spark: SparkSession, root: str) -> DataFrame:
@@ -52,21 +56,22 @@ def commit_log(spark: SparkSession, root: str) -> DataFrame:
         raise
 
 
-def current_versions(spark: SparkSession, root: str) -> dict[str, tuple[str, int]]:
-    """``table -> (version, rows)`` of the newest commit of each table."""
+def current_versions(spark: SparkSession, root: str) -> dict[str, tuple[str, int, str]]:
+    """``table -> (version, rows, folder)`` of the newest commit of each table."""
     log = commit_log(spark, root)
     latest = (log.groupBy("table_name")
-              .agg(F.max_by(F.struct("version", "row_count"), "commit_id").alias("c")))
-    return {r["table_name"]: (r["c"]["version"], r["c"]["row_count"])
+              .agg(F.max_by(F.struct("version", "row_count", "path"), "commit_id").alias("c")))
+    return {r["table_name"]: (r["c"]["version"], r["c"]["row_count"], r["c"]["path"])
             for r in latest.collect()}
 
 
-def read_current(spark: SparkSession, root: str, table: str) -> DataFrame:
-    """The published rows of ``table``."""
-    versions = current_versions(spark, root)
+def read_current(spark: SparkSession, root: str, table: str,
+                 versions: dict[str, tuple[str, int, str]] | None = None) -> DataFrame:
+    """The published rows of ``table`` (``versions`` from :func:`current_versions`)."""
+    versions = current_versions(spark, root) if versions is None else versions
     if table not in versions:
         raise LookupError(f"no published version of {table} under {root}")
-    return spark.read.parquet(version_path(root, table, versions[table][0]))
+    return spark.read.parquet(versions[table][2])
 
 
 def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame],
@@ -79,23 +84,25 @@ def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame],
     as they are, so publishing the same version again changes nothing.
     """
     current = current_versions(spark, root)
-    pending = {n: df for n, df in tables.items() if current.get(n, (None, 0))[0] != version}
+    pending = {n: df for n, df in tables.items() if current.get(n, (None,))[0] != version}
     rows = {n: current[n][1] for n in tables if n not in pending}
+    paths = {n: current[n][2] for n in tables if n not in pending}
     if not pending:
         return rows
 
-    def write(item: tuple[str, DataFrame]) -> tuple[str, int]:
+    def write(item: tuple[str, DataFrame]) -> tuple[str, str, int]:
         name, df = item
-        path = version_path(root, name, version)
-        df.write.mode("overwrite").parquet(path)
-        return name, spark.read.parquet(path).count()
+        path = new_version_path(root, name, version)
+        df.write.mode("errorifexists").parquet(path)
+        return name, path, spark.read.parquet(path).count()
 
     with ThreadPoolExecutor(max_workers=min(len(pending), 8)) as pool:
-        rows.update(pool.map(write, pending.items()))
+        for name, path, count in pool.map(write, pending.items()):
+            rows[name], paths[name] = count, path
     log = commit_log(spark, root)
     last = log.agg(F.max("commit_id")).collect()[0][0]
     commit_id = (last or 0) + 1
     record = spark.createDataFrame(
-        [(commit_id, name, version, rows[name]) for name in tables], _COMMIT_SCHEMA)
+        [(commit_id, name, version, paths[name], rows[name]) for name in tables], _COMMIT_SCHEMA)
     record.coalesce(1).write.mode("append").parquet(_path(root, COMMITS))
     return rows

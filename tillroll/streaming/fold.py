@@ -28,7 +28,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.sources.published import current_versions, publish, version_path
+from tillroll.sources.published import current_versions, publish, read_current
 
 _MERGES = {"sum": F.sum, "min": F.min, "max": F.max}
 
@@ -66,22 +66,19 @@ class IncrementalFold:
         spark = batch.sparkSession
         version = f"epoch-{batch_id:012d}"
         current = current_versions(spark, self.root)
-        if all(current.get(n, (None, 0))[0] == version for n in self.parts):
+        if all(current.get(n, (None,))[0] == version for n in self.parts):
             return
         merged = {}
         for name, part in self.parts.items():
             rows = part.fragment(batch)
             if name in current:
-                rows = self._read(spark, name, current).unionByName(rows)
+                rows = read_current(spark, self.root, name, current).unionByName(rows)
             merged[name] = part.combine(rows)
         publish(spark, self.root, merged, version)
 
-    def _read(self, spark: SparkSession, name: str, versions: dict) -> DataFrame:
-        return spark.read.parquet(version_path(self.root, name, versions[name][0]))
-
     def current_parts(self, spark: SparkSession, empty_lines: DataFrame) -> dict[str, DataFrame]:
         """Current rows of every part; before the first batch, the parts of ``empty_lines``."""
         versions = current_versions(spark, self.root)
-        return {name: self._read(spark, name, versions) if name in versions
+        return {name: read_current(spark, self.root, name, versions) if name in versions
                 else part.fragment(empty_lines)
                 for name, part in self.parts.items()}
