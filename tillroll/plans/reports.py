@@ -6,10 +6,12 @@ with NULL attributes, and a key listed twice contributes its lines once per
 dimension row. Distinct counts (orders, products, buyers) use the fact
 table's columns.
 
-Spark plans the several distinct counts of a report with one ``Expand`` and
-two aggregation levels that shuffle on (group, distinct value) first, so a
-very large group (a guest account, the merged orphan row) is spread over many
-tasks before it is reduced to one row.
+The customer and product reports never join order lines to the dimension
+(:func:`rolled_up_totals`): lines are folded to the compact fact key first,
+with the distinct counts shuffled on (key, value) so that even an account
+holding a large share of all lines is spread over many tasks. Only one row
+per key then meets the dimension. This is also the faster plan, because no
+wide text columns travel through the distinct-count shuffles.
 
 KPIs:
 
@@ -64,8 +66,7 @@ def rolled_up_totals(dated: DataFrame, dim: DataFrame, key: str,
                      measures: Sequence[tuple[str, F.Column, str]]) -> DataFrame:
     """Report totals per dimension group without joining lines to the dimension.
 
-    For a dimension too large to broadcast. Lines are folded to their fact
-    key first; each measure is an aggregate over lines plus the way two
+    Lines are folded to their fact key first; each measure is an aggregate over lines plus the way two
     copies of a key's row combine (``sum``, ``min`` or ``max``: a key listed
     twice doubles its sums, keeps its distinct counts). Only the per-key rows,
     one per key, meet the dimension, so no task receives all lines of a very
@@ -113,12 +114,6 @@ def _customer_measures() -> list[tuple[str, F.Column, str]]:
             ("last_order_date", F.max("order_date"), "max")]
 
 
-def customer_totals(lines: DataFrame) -> DataFrame:
-    """Aggregate joined customer lines per report row (before the KPIs)."""
-    return lines.groupBy(*CUSTOMER_GROUP).agg(
-        *[expr.alias(name) for name, expr, _ in _customer_measures()])
-
-
 def with_customer_group(rows: DataFrame, customers: DataFrame, as_of) -> DataFrame:
     """Replace ``rows``' fact ``customer_key`` by the report's grouping columns.
 
@@ -135,15 +130,8 @@ def with_customer_group(rows: DataFrame, customers: DataFrame, as_of) -> DataFra
         year_boundaries("birthdate", as_of_date(as_of)).alias("age"), *rest)
 
 
-def customer_lines(sales: DataFrame, customers: DataFrame, as_of) -> DataFrame:
-    """Dated lines with the customer report's grouping columns."""
-    lines = _dated(sales).select("customer_key", "order_number", "product_key", "order_date",
-                                 "sales_amount", "quantity")
-    return with_customer_group(lines, customers, as_of)
-
-
 def finish_customer_report(totals: DataFrame, as_of) -> DataFrame:
-    """Add segments and KPIs to :func:`customer_totals` rows."""
+    """Add segments and KPIs to report totals (:func:`rolled_up_totals`)."""
     life = month_boundaries("first_order_date", "last_order_date")
     t = totals.withColumn("life_span", life)
     return t.select(
@@ -164,19 +152,13 @@ def customer_report(sales: DataFrame, customers: DataFrame,
 
     ``age`` is the number of year boundaries from the birth date to
     ``as_of``. Age groups and customer types follow
-    :mod:`tillroll.functions.segments`. A customer dimension small enough
-    to broadcast is joined to the lines; a larger one is reached through
-    :func:`rolled_up_totals`.
+    :mod:`tillroll.functions.segments`.
     """
-    if fits_broadcast(customers.select("customer_key")):
-        totals = customer_totals(customer_lines(sales, customers, as_of))
-    else:
-        lines = _dated(sales).select("customer_key", "order_number", "product_key",
-                                     "order_date", "sales_amount", "quantity")
-        totals = rolled_up_totals(
-            lines, customers, "customer_key",
-            lambda rows, dim: with_customer_group(rows, dim, as_of),
-            CUSTOMER_GROUP, _customer_measures())
+    lines = _dated(sales).select("customer_key", "order_number", "product_key", "order_date",
+                                 "sales_amount", "quantity")
+    totals = rolled_up_totals(lines, customers, "customer_key",
+                              lambda rows, dim: with_customer_group(rows, dim, as_of),
+                              CUSTOMER_GROUP, _customer_measures())
     return finish_customer_report(totals, as_of)
 
 
@@ -225,16 +207,6 @@ def _product_measures() -> list[tuple[str, F.Column, str]]:
             ("unit_count", F.count(unit), "sum")]
 
 
-def product_totals(lines: DataFrame) -> DataFrame:
-    """Aggregate joined product lines per report row (before the KPIs).
-
-    ``asp`` is kept as the sum and count of per-unit prices until
-    :func:`finish_product_report`, so that rows can still be merged.
-    """
-    return lines.groupBy(*PRODUCT_GROUP).agg(
-        *[expr.alias(name) for name, expr, _ in _product_measures()])
-
-
 def with_product_group(rows: DataFrame, products: DataFrame) -> DataFrame:
     """Replace ``rows``' fact ``product_key`` by the report's grouping columns."""
     joined = join_dimension(rows, products, "product_key", "product_key",
@@ -245,15 +217,12 @@ def with_product_group(rows: DataFrame, products: DataFrame) -> DataFrame:
                          "category", "subcategory", "cost", *rest)
 
 
-def product_lines(sales: DataFrame, products: DataFrame) -> DataFrame:
-    """Dated lines with the product report's grouping columns."""
-    lines = _dated(sales).select("product_key", "order_number", "customer_key", "order_date",
-                                 "sales_amount", "quantity")
-    return with_product_group(lines, products)
-
-
 def finish_product_report(totals: DataFrame, as_of) -> DataFrame:
-    """Add the segment and KPIs to :func:`product_totals` rows."""
+    """Add the segment and KPIs to report totals (:func:`rolled_up_totals`).
+
+    ``asp`` arrives as the sum and count of per-unit prices, which merge
+    across rows; the mean is taken here.
+    """
     t = (totals.withColumn("life_span", month_boundaries("first_order_date", "last_order_date"))
          .withColumn("asp", round2(ratio("unit_sum", "unit_count"))))
     return t.select(
@@ -267,18 +236,11 @@ def finish_product_report(totals: DataFrame, as_of) -> DataFrame:
 
 def product_report(sales: DataFrame, products: DataFrame,
                    as_of: dt.date | str | None = DEFAULT_AS_OF) -> DataFrame:
-    """One profile per product row: attributes, segment, orders, sales and KPIs.
-
-    Joined like :func:`customer_report`: lines to a broadcast product
-    dimension, or per-key rows to a larger one.
-    """
-    if fits_broadcast(products.select("product_key")):
-        totals = product_totals(product_lines(sales, products))
-    else:
-        lines = _dated(sales).select("product_key", "order_number", "customer_key",
-                                     "order_date", "sales_amount", "quantity")
-        totals = rolled_up_totals(lines, products, "product_key", with_product_group,
-                                  PRODUCT_GROUP, _product_measures())
+    """One profile per product row: attributes, segment, orders, sales and KPIs."""
+    lines = _dated(sales).select("product_key", "order_number", "customer_key", "order_date",
+                                 "sales_amount", "quantity")
+    totals = rolled_up_totals(lines, products, "product_key", with_product_group,
+                              PRODUCT_GROUP, _product_measures())
     return finish_product_report(totals, as_of)
 
 

@@ -30,7 +30,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions import DEFAULT_AS_OF, month_start, per_unit_price
-from tillroll.operators import fits_broadcast
 from tillroll.plans import contribution, reports, trends
 from tillroll.schemas import SALES
 from tillroll.streaming.fold import IncrementalFold, Part
@@ -103,21 +102,6 @@ def category_contribution(products: DataFrame) -> LiveReport:
 
 # Customer report --------------------------------------------------------------
 
-def _report_totals(rows: DataFrame, dim: DataFrame, key: str,
-                   attach: Callable[[DataFrame, DataFrame], DataFrame], group: tuple[str, ...],
-                   measures: list[tuple[str, F.Column, str]]) -> DataFrame:
-    """Report totals from the union of a report's parts, as the batch report groups lines.
-
-    The parts hold many rows for a very active key (its distinct orders), so
-    a dimension too large to broadcast is reached through per-key rollups,
-    exactly as in :func:`tillroll.plans.reports.rolled_up_totals`.
-    """
-    if fits_broadcast(dim.select(key)):
-        return (attach(rows, dim).groupBy(*group)
-                .agg(*[expr.alias(name) for name, expr, _ in measures]))
-    return reports.rolled_up_totals(rows, dim, key, attach, group, measures)
-
-
 def _customer_totals(lines: DataFrame) -> DataFrame:
     return (_dated(lines).groupBy("customer_key")
             .agg(F.sum("sales_amount").alias("sales_amount"), F.sum("quantity").alias("quantity"),
@@ -151,9 +135,9 @@ def customer_report(customers: DataFrame,
                     ("total_products", F.count_distinct("product_key"), "max"),
                     ("first_order_date", F.min("first_date"), "min"),
                     ("last_order_date", F.max("last_date"), "max")]
-        totals = _report_totals(union, customers, "customer_key",
-                                lambda r, d: reports.with_customer_group(r, d, as_of),
-                                reports.CUSTOMER_GROUP, measures)
+        totals = reports.rolled_up_totals(
+            union, customers, "customer_key",
+            lambda r, d: reports.with_customer_group(r, d, as_of), reports.CUSTOMER_GROUP, measures)
         return reports.finish_customer_report(totals, as_of)
 
     return LiveReport(
@@ -205,8 +189,9 @@ def product_report(products: DataFrame,
                     ("total_quantity", F.sum("quantity"), "sum"),
                     ("unit_sum", F.sum("unit_sum"), "sum"),
                     ("unit_count", F.sum("unit_count"), "sum")]
-        totals = _report_totals(union, products, "product_key", reports.with_product_group,
-                                reports.PRODUCT_GROUP, measures)
+        totals = reports.rolled_up_totals(
+            union, products, "product_key", reports.with_product_group, reports.PRODUCT_GROUP,
+            measures)
         return reports.finish_product_report(totals, as_of)
 
     return LiveReport(
