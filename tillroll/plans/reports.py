@@ -78,9 +78,11 @@ def rolled_up_totals(dated: DataFrame, dim: DataFrame, key: str,
     aggs = [expr.alias(name) for name, expr, _ in measures]
     per_key = dated.groupBy(key).agg(*aggs)
     known = dimension_keys(dim, key, "__known")
-    keyed = per_key.join(known, per_key[key] == known["__known"], "left")
-    matched = keyed.where(F.col("__known").isNotNull()).drop("__known")
-    unknown = keyed.where(F.col(key).isNotNull() & F.col("__known").isNull()).select(key)
+    matched = per_key.join(known, per_key[key] == known["__known"], "left_semi")
+    # Keys without a dimension row, from the key column alone, so that the
+    # size probe is a narrow job and not the whole per-key aggregation.
+    fact_keys = dated.select(key).where(F.col(key).isNotNull()).distinct()
+    unknown = fact_keys.join(known, fact_keys[key] == known["__known"], "left_anti")
     if fits_broadcast(unknown):
         unknown = F.broadcast(unknown)
     orphan_lines = (dated.where(F.col(key).isNull())
