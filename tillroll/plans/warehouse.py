@@ -32,7 +32,7 @@ from tillroll.sources.landing import (
     load_file_rows,
     parse_table_lines,
 )
-from tillroll.sources.published import current_versions, publish, read_current
+from tillroll.sources.published import publish, read_current
 from tillroll.sources.star import StarTables
 
 REFRESH_SCHEMA = T.StructType([
