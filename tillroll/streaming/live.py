@@ -14,17 +14,18 @@ The parts of each report, and why they are enough:
 * running sales: sales per month;
 * category contribution: sales per product key, dated or not;
 * customer report: sales, units, first and last date per customer key, plus
-  the distinct (customer key, order) and (customer key, product) pairs;
+  the distinct (customer key, order) and (customer key, product) pairs, kept
+  as pair sets;
 * product report: sales, units, first and last date, and the sum and count
   of per-unit prices per product key, plus the distinct (product key, order)
-  and (product key, buyer) pairs.
+  and (product key, buyer) pairs, kept as pair sets.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -42,10 +43,20 @@ def _dated(lines: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class LiveReport:
-    """A report over streamed sales lines: its parts and how to finish them."""
+    """A report over streamed sales lines: its parts and how to finish them.
+
+    ``parts`` are folded per micro-batch (:class:`IncrementalFold`); they
+    hold one row per key or month, so rewriting them each batch stays cheap.
+    ``pair_sets`` name distinct (key, value) pairs of dated lines, such as a
+    customer's orders, which grow with all history. They are kept by
+    Structured Streaming's own deduplication state and appended, new pairs
+    only, to Parquet through the exactly-once file sink, so a micro-batch
+    costs what it brings, not what came before.
+    """
 
     parts: dict[str, Part]
     finish: Callable[[SparkSession, dict[str, DataFrame]], DataFrame]
+    pair_sets: dict[str, tuple[str, str]] = field(default_factory=dict)
 
     def run(self, spark: SparkSession, source: str, root: str,
             max_files_per_trigger: int | None = None) -> DataFrame:
@@ -53,12 +64,32 @@ class LiveReport:
         fold = IncrementalFold(f"{root}/state", self.parts)
         stream = table_stream(spark, source, SALES, max_files_per_trigger)
         run_until_caught_up(stream.writeStream.foreachBatch(fold), f"{root}/checkpoint")
+        for name, (key, other) in self.pair_sets.items():
+            pairs = (_dated(table_stream(spark, source, SALES, max_files_per_trigger))
+                     .where(F.col(other).isNotNull()).select(key, other)
+                     .dropDuplicates([key, other]))
+            writer = pairs.writeStream.format("parquet").option("path", f"{root}/pairs/{name}")
+            run_until_caught_up(writer, f"{root}/checkpoint-{name}")
         return self.current(spark, root)
 
     def current(self, spark: SparkSession, root: str) -> DataFrame:
         """The report as of the last processed micro-batch."""
         fold = IncrementalFold(f"{root}/state", self.parts)
-        return self.finish(spark, fold.current_parts(spark, spark.createDataFrame([], SALES)))
+        empty = spark.createDataFrame([], SALES)
+        parts = fold.current_parts(spark, empty)
+        for name, (key, other) in self.pair_sets.items():
+            parts[name] = _read_or_empty(spark, f"{root}/pairs/{name}", empty.select(key, other))
+        return self.finish(spark, parts)
+
+
+def _read_or_empty(spark: SparkSession, path: str, empty: DataFrame) -> DataFrame:
+    """Rows written to ``path`` by a file sink; ``empty`` before its first batch."""
+    try:
+        return spark.read.schema(empty.schema).parquet(path)
+    except Exception as err:  # no batch has been committed yet
+        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+            return empty
+        raise
 
 
 # Sales trend and running sales ---------------------------------------------
@@ -108,12 +139,6 @@ def _customer_totals(lines: DataFrame) -> DataFrame:
                  F.min("order_date").alias("first_date"), F.max("order_date").alias("last_date")))
 
 
-def _pairs(key: str, other: str) -> Callable[[DataFrame], DataFrame]:
-    def fragment(lines: DataFrame) -> DataFrame:
-        return _dated(lines).where(F.col(other).isNotNull()).select(key, other).distinct()
-    return fragment
-
-
 def customer_report(customers: DataFrame,
                     as_of: dt.date | str | None = DEFAULT_AS_OF) -> LiveReport:
     """Live customer report against the ``customers`` dimension."""
@@ -143,11 +168,9 @@ def customer_report(customers: DataFrame,
     return LiveReport(
         parts={"totals": Part(_customer_totals, ("customer_key",),
                               {"sales_amount": "sum", "quantity": "sum",
-                               "first_date": "min", "last_date": "max"}),
-               "orders": Part(_pairs("customer_key", "order_number"),
-                              ("customer_key", "order_number")),
-               "products": Part(_pairs("customer_key", "product_key"),
-                                ("customer_key", "product_key"))},
+                               "first_date": "min", "last_date": "max"})},
+        pair_sets={"orders": ("customer_key", "order_number"),
+                   "products": ("customer_key", "product_key")},
         finish=finish)
 
 
@@ -197,9 +220,7 @@ def product_report(products: DataFrame,
     return LiveReport(
         parts={"totals": Part(_product_totals, ("product_key",),
                               {"sales_amount": "sum", "quantity": "sum", "first_date": "min",
-                               "last_date": "max", "unit_sum": "sum", "unit_count": "sum"}),
-               "orders": Part(_pairs("product_key", "order_number"),
-                              ("product_key", "order_number")),
-               "buyers": Part(_pairs("product_key", "customer_key"),
-                              ("product_key", "customer_key"))},
+                               "last_date": "max", "unit_sum": "sum", "unit_count": "sum"})},
+        pair_sets={"orders": ("product_key", "order_number"),
+                   "buyers": ("product_key", "customer_key")},
         finish=finish)
