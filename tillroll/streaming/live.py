@@ -9,8 +9,8 @@ tables, and a stop and restart resumes from the recorded progress.
 
 The parts of each report, and why they are enough:
 
-* sales trend: sales and units per (month, customer key); counting the
-  non-NULL keys of a month gives its distinct buyers;
+* sales trend: sales and units per month, plus the distinct (month, customer
+  key) pairs as a pair set, which give each month's distinct buyers;
 * running sales: sales per month;
 * category contribution: sales per product key, dated or not;
 * customer report: sales, units, first and last date per customer key, plus
@@ -30,7 +30,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions import DEFAULT_AS_OF, month_start, per_unit_price
+from tillroll.functions import DEFAULT_AS_OF, month_label, month_start, per_unit_price
 from tillroll.plans import contribution, reports, trends
 from tillroll.schemas import SALES
 from tillroll.streaming.fold import IncrementalFold, Part
@@ -47,8 +47,8 @@ class LiveReport:
 
     ``parts`` are folded per micro-batch (:class:`IncrementalFold`); they
     hold one row per key or month, so rewriting them each batch stays cheap.
-    ``pair_sets`` name distinct (key, value) pairs of dated lines, such as a
-    customer's orders, which grow with all history. They are kept by
+    ``pair_sets`` project lines onto distinct rows, such as the (customer,
+    order) pairs of dated lines, which grow with all history. They are kept by
     Structured Streaming's own deduplication state and appended, new pairs
     only, to Parquet through the exactly-once file sink, so a micro-batch
     costs what it brings, not what came before.
@@ -56,7 +56,7 @@ class LiveReport:
 
     parts: dict[str, Part]
     finish: Callable[[SparkSession, dict[str, DataFrame]], DataFrame]
-    pair_sets: dict[str, tuple[str, str]] = field(default_factory=dict)
+    pair_sets: dict[str, Callable[[DataFrame], DataFrame]] = field(default_factory=dict)
 
     def run(self, spark: SparkSession, source: str, root: str,
             max_files_per_trigger: int | None = None) -> DataFrame:
@@ -64,10 +64,9 @@ class LiveReport:
         fold = IncrementalFold(f"{root}/state", self.parts)
         stream = table_stream(spark, source, SALES, max_files_per_trigger)
         run_until_caught_up(stream.writeStream.foreachBatch(fold), f"{root}/checkpoint")
-        for name, (key, other) in self.pair_sets.items():
-            pairs = (_dated(table_stream(spark, source, SALES, max_files_per_trigger))
-                     .where(F.col(other).isNotNull()).select(key, other)
-                     .dropDuplicates([key, other]))
+        for name, project in self.pair_sets.items():
+            projected = project(table_stream(spark, source, SALES, max_files_per_trigger))
+            pairs = projected.dropDuplicates(projected.columns)
             writer = pairs.writeStream.format("parquet").option("path", f"{root}/pairs/{name}")
             run_until_caught_up(writer, f"{root}/checkpoint-{name}")
         return self.current(spark, root)
@@ -77,8 +76,8 @@ class LiveReport:
         fold = IncrementalFold(f"{root}/state", self.parts)
         empty = spark.createDataFrame([], SALES)
         parts = fold.current_parts(spark, empty)
-        for name, (key, other) in self.pair_sets.items():
-            parts[name] = _read_or_empty(spark, f"{root}/pairs/{name}", empty.select(key, other))
+        for name, project in self.pair_sets.items():
+            parts[name] = _read_or_empty(spark, f"{root}/pairs/{name}", project(empty))
         return self.finish(spark, parts)
 
 
@@ -94,16 +93,30 @@ def _read_or_empty(spark: SparkSession, path: str, empty: DataFrame) -> DataFram
 
 # Sales trend and running sales ---------------------------------------------
 
+def _monthly_totals(lines: DataFrame) -> DataFrame:
+    return (_dated(lines).groupBy(month_start("order_date").alias("m"))
+            .agg(F.sum("sales_amount").alias("sales"), F.sum("quantity").alias("total_quantity")))
+
+
 def _monthly_buyers(lines: DataFrame) -> DataFrame:
-    return (_dated(lines)
-            .groupBy(month_start("order_date").alias("order_date"), "customer_key")
-            .agg(F.sum("sales_amount").alias("sales_amount"), F.sum("quantity").alias("quantity")))
+    return (_dated(lines).where(F.col("customer_key").isNotNull())
+            .select(month_start("order_date").alias("m"), "customer_key"))
+
+
+def _sales_trend(spark: SparkSession, p: dict[str, DataFrame]) -> DataFrame:
+    buyers = p["buyers"].groupBy("m").agg(F.count(F.lit(1)).alias("total_customers"))
+    return (p["monthly"].join(buyers, "m", "left")
+            .orderBy("m")
+            .select(month_label("m").alias("year_month"), "sales",
+                    F.coalesce("total_customers", F.lit(0)).alias("total_customers"),
+                    "total_quantity"))
 
 
 SALES_TREND = LiveReport(
-    parts={"monthly_buyers": Part(_monthly_buyers, ("order_date", "customer_key"),
-                                  {"sales_amount": "sum", "quantity": "sum"})},
-    finish=lambda spark, p: trends.sales_trend(p["monthly_buyers"]))
+    parts={"monthly": Part(_monthly_totals, ("m",),
+                           {"sales": "sum", "total_quantity": "sum"})},
+    pair_sets={"buyers": _monthly_buyers},
+    finish=_sales_trend)
 
 
 def _monthly(lines: DataFrame) -> DataFrame:
@@ -133,6 +146,13 @@ def category_contribution(products: DataFrame) -> LiveReport:
 
 # Customer report --------------------------------------------------------------
 
+def _pairs(key: str, other: str) -> Callable[[DataFrame], DataFrame]:
+    """Projection of dated lines onto (``key``, ``other``) where ``other`` is known."""
+    def project(lines: DataFrame) -> DataFrame:
+        return _dated(lines).where(F.col(other).isNotNull()).select(key, other)
+    return project
+
+
 def _customer_totals(lines: DataFrame) -> DataFrame:
     return (_dated(lines).groupBy("customer_key")
             .agg(F.sum("sales_amount").alias("sales_amount"), F.sum("quantity").alias("quantity"),
@@ -169,8 +189,8 @@ def customer_report(customers: DataFrame,
         parts={"totals": Part(_customer_totals, ("customer_key",),
                               {"sales_amount": "sum", "quantity": "sum",
                                "first_date": "min", "last_date": "max"})},
-        pair_sets={"orders": ("customer_key", "order_number"),
-                   "products": ("customer_key", "product_key")},
+        pair_sets={"orders": _pairs("customer_key", "order_number"),
+                   "products": _pairs("customer_key", "product_key")},
         finish=finish)
 
 
@@ -221,6 +241,6 @@ def product_report(products: DataFrame,
         parts={"totals": Part(_product_totals, ("product_key",),
                               {"sales_amount": "sum", "quantity": "sum", "first_date": "min",
                                "last_date": "max", "unit_sum": "sum", "unit_count": "sum"})},
-        pair_sets={"orders": ("product_key", "order_number"),
-                   "buyers": ("product_key", "customer_key")},
+        pair_sets={"orders": _pairs("product_key", "order_number"),
+                   "buyers": _pairs("product_key", "customer_key")},
         finish=finish)
