@@ -70,9 +70,10 @@ def rolled_up_totals(dated: DataFrame, dim: DataFrame, key: str,
     over lines plus the way two copies of a key's row combine (``sum``,
     ``min`` or ``max``: a key listed twice doubles its sums and keeps its
     distinct counts). Only the per-key rows, one per key, meet the dimension,
-    so no task receives all lines of a very active account. A report row with a dimension key gathers one fact key;
-    the single row without one gathers every line whose key is NULL or
-    unknown, and its distinct counts are taken from those lines directly.
+    so no task receives all lines of a very active account. A report row with
+    a dimension key gathers one fact key; the single row without one gathers
+    every line whose key is NULL or unknown, and its distinct counts are taken
+    from those lines directly.
     ``attach(rows, dim)`` turns the fact key of ``rows`` into ``group``.
     """
     aggs = [expr.alias(name) for name, expr, _ in measures]
