@@ -63,9 +63,13 @@ def as_rows(rows):
     return sorted(out, key=lambda r: tuple((v is None, str(type(v)), str(v)) for v in r))
 
 
-@pytest.fixture(scope="module", params=["sf0.01"])
+@pytest.fixture(scope="module", params=["sf0.01", "odd"])
 def folder(request, data_dir):
-    return os.path.join(data_dir, request.param)
+    """sf0.01, and the small tables with extra NULLs and repeats when present."""
+    path = os.path.join(data_dir, request.param)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {request.param} tables")
+    return path
 
 
 @pytest.fixture(scope="module")
