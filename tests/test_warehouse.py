@@ -61,3 +61,22 @@ def test_batch_run_publishes_each_analysis(spark, scratch):
     assert published.count() == 7
     warehouse.run_analyses(spark, t, scratch, AS_OF)
     assert warehouse.published_result(spark, scratch, "sales_trend").count() == 5
+
+
+def test_failed_publish_leaves_earlier_tables(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from tillroll.sources.published import publish, read_current
+
+    good = spark.range(3).withColumnRenamed("id", "x")
+    publish(spark, scratch, {"a": good, "b": good}, "v1")
+    before = current_versions(spark, scratch)
+    failing = spark.range(3).select(F.raise_error(F.lit("made-up failure for the test")).alias("x"))
+    try:
+        publish(spark, scratch, {"a": good.withColumn("x", F.col("x") + 10), "b": failing}, "v2")
+        raised = False
+    except Exception:
+        raised = True
+    assert raised
+    assert current_versions(spark, scratch) == before
+    assert sorted(r.x for r in read_current(spark, scratch, "a").collect()) == [0, 1, 2]
