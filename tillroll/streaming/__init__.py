@@ -10,8 +10,9 @@ from tillroll.streaming.live import (
     customer_report,
     product_report,
 )
-from tillroll.streaming.sources import run_until_caught_up, table_stream
+from tillroll.streaming.sources import run_until_caught_up, start_catching_up, table_stream, wait_for
 
 __all__ = ["IncrementalFold", "LiveReport", "Part", "RUNNING_SALES", "SALES_TREND",
            "category_contribution", "customer_report", "ingest_sales_files", "ingested",
-           "product_report", "run_until_caught_up", "table_stream"]
+           "product_report", "run_until_caught_up", "start_catching_up", "table_stream",
+           "wait_for"]

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.schemas import LANDING_LINES
 from tillroll.sources.landing import load_file_rows, rejected_lines
-from tillroll.streaming.sources import run_until_caught_up, table_stream
+from tillroll.streaming.sources import start_catching_up, table_stream, wait_for
 
 
 def ingest_sales_files(spark: SparkSession, source: str, root: str,
@@ -29,9 +29,11 @@ def ingest_sales_files(spark: SparkSession, source: str, root: str,
     lines = table_stream(spark, source, LANDING_LINES, max_files_per_trigger)
     valid = load_file_rows(lines, "fact_sales")
     rejected = rejected_lines(lines, "fact_sales")
+    running = []
     for name, df in (("sales", valid), ("rejected", rejected)):
         writer = df.writeStream.format("parquet").option("path", f"{root}/{name}")
-        run_until_caught_up(writer, f"{root}/checkpoints/{name}")
+        running.append(start_catching_up(writer, f"{root}/checkpoints/{name}"))
+    wait_for(*running)
     return ingested(spark, root)
 
 

@@ -34,7 +34,7 @@ from tillroll.functions import DEFAULT_AS_OF, month_label, month_start, per_unit
 from tillroll.plans import contribution, reports, trends
 from tillroll.schemas import SALES
 from tillroll.streaming.fold import IncrementalFold, Part
-from tillroll.streaming.sources import run_until_caught_up, table_stream
+from tillroll.streaming.sources import start_catching_up, table_stream, wait_for
 
 
 def _dated(lines: DataFrame) -> DataFrame:
@@ -63,12 +63,13 @@ class LiveReport:
         """Process all input available at ``source``; return the current report."""
         fold = IncrementalFold(f"{root}/state", self.parts)
         stream = table_stream(spark, source, SALES, max_files_per_trigger)
-        run_until_caught_up(stream.writeStream.foreachBatch(fold), f"{root}/checkpoint")
+        running = [start_catching_up(stream.writeStream.foreachBatch(fold), f"{root}/checkpoint")]
         for name, project in self.pair_sets.items():
             projected = project(table_stream(spark, source, SALES, max_files_per_trigger))
             pairs = projected.dropDuplicates(projected.columns)
             writer = pairs.writeStream.format("parquet").option("path", f"{root}/pairs/{name}")
-            run_until_caught_up(writer, f"{root}/checkpoint-{name}")
+            running.append(start_catching_up(writer, f"{root}/checkpoint-{name}"))
+        wait_for(*running)
         return self.current(spark, root)
 
     def current(self, spark: SparkSession, root: str) -> DataFrame:

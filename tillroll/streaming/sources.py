@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 
 #: Files per micro-batch unless the caller says otherwise, so a large backlog
@@ -35,14 +35,25 @@ def _is_single_file(spark: SparkSession, path: str, schema: T.StructType) -> boo
     return len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/"))
 
 
-def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> None:
-    """Run the streaming query until all input present now is processed.
+def start_catching_up(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
+    """Start the streaming query to process all input present now, then stop.
 
     Progress is recorded in ``checkpoint``, so the next run resumes after
     the last completed micro-batch and processes only new input.
     """
-    query = (writer.option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).start())
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise RuntimeError(f"streaming query failed: {query.exception()}")
+    return (writer.option("checkpointLocation", checkpoint)
+            .trigger(availableNow=True).start())
+
+
+def wait_for(*queries: StreamingQuery) -> None:
+    """Wait until every query has caught up; raise if any failed."""
+    for query in queries:
+        query.awaitTermination()
+    for query in queries:
+        if query.exception() is not None:
+            raise RuntimeError(f"streaming query failed: {query.exception()}")
+
+
+def run_until_caught_up(writer: DataStreamWriter, checkpoint: str) -> None:
+    """Run one streaming query until all input present now is processed."""
+    wait_for(start_catching_up(writer, checkpoint))
