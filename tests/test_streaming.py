@@ -120,3 +120,22 @@ def test_live_reports_without_broadcast_equal_batch(spark, scratch, golden):
     finally:
         spark.conf.unset(BROADCAST_ROWS_CONF)
         spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
+def test_change_log_keeps_latest_totals_and_ignores_replays(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from tillroll.streaming.fold import ChangeLog, KeyedTotals
+
+    totals = KeyedTotals("customer_key", lambda: [F.sum("sales_amount").alias("sales")],
+                         lambda lines: lines)
+    path = os.path.join(scratch, "changes")
+    empty = spark.createDataFrame([], SALES)
+    assert totals.current(spark, path, empty).count() == 0
+    log = ChangeLog(path)
+    first = spark.createDataFrame([(1, 10), (2, 5)], "customer_key long, sales long")
+    log(first, 0)
+    log(first, 0)
+    log(spark.createDataFrame([(1, 25)], "customer_key long, sales long"), 1)
+    got = sorted(tuple(r) for r in totals.current(spark, path, empty).collect())
+    assert got == [(1, 25), (2, 5)]

@@ -22,6 +22,7 @@ epoch: the state moves once per batch, whatever fails and restarts.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass, field
 
@@ -82,3 +83,54 @@ class IncrementalFold:
         return {name: read_current(spark, self.root, name, versions) if name in versions
                 else part.fragment(empty_lines)
                 for name, part in self.parts.items()}
+
+
+@dataclass(frozen=True)
+class KeyedTotals:
+    """Running aggregates per key, kept by Spark's streaming state.
+
+    ``aggregates`` build the per-key aggregates of ``prepare(lines)``; the
+    streaming aggregation runs in update mode, so each micro-batch emits only
+    the keys it changed, with their new totals. :class:`ChangeLog` appends
+    those rows, and :meth:`current` reads the latest row of every key. Unlike
+    a folded part, a micro-batch costs what it touches, not the number of
+    keys ever seen.
+    """
+
+    key: str
+    aggregates: Callable[[], list[F.Column]]
+    prepare: Callable[[DataFrame], DataFrame]
+
+    def aggregate(self, lines: DataFrame) -> DataFrame:
+        return self.prepare(lines).groupBy(self.key).agg(*self.aggregates())
+
+    def current(self, spark: SparkSession, path: str, empty_lines: DataFrame) -> DataFrame:
+        """Latest totals of every key written to ``path``."""
+        empty = self.aggregate(empty_lines)
+        try:
+            log = spark.read.parquet(path)
+        except Exception as err:  # no micro-batch has written yet
+            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
+                return empty
+            raise
+        values = [c for c in empty.columns if c != self.key]
+        latest = F.max_by(F.struct(*values), F.col("epoch"))
+        return log.groupBy(self.key).agg(latest.alias("__v")).select(self.key, "__v.*")
+
+
+class ChangeLog:
+    """``foreachBatch`` sink appending each micro-batch's changed rows.
+
+    Every write goes to a new folder, ``epoch=<batch id>/attempt=<id>``,
+    so nothing is overwritten. A replayed batch writes the same rows again
+    under the same epoch, which readers taking the latest row per key see as
+    one. A write that fails leaves only Spark's temporary files, which
+    readers skip.
+    """
+
+    def __init__(self, path: str):
+        self.path = path
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        target = f"{self.path}/epoch={batch_id}/attempt={uuid.uuid4().hex}"
+        batch.write.mode("errorifexists").parquet(target)

@@ -13,9 +13,9 @@ The parts of each report, and why they are enough:
   key) pairs as a pair set, which give each month's distinct buyers;
 * running sales: sales per month;
 * category contribution: sales per product key, dated or not;
-* customer report: sales, units, first and last date per customer key, plus
-  the distinct (customer key, order) and (customer key, product) pairs, kept
-  as pair sets;
+* customer report: sales, units, first and last date per customer key, kept
+  as keyed totals by streaming aggregation, plus the distinct (customer key,
+  order) and (customer key, product) pairs, kept as pair sets;
 * product report: sales, units, first and last date, and the sum and count
   of per-unit prices per product key, plus the distinct (product key, order)
   and (product key, buyer) pairs, kept as pair sets.
@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import DEFAULT_AS_OF, month_label, month_start, per_unit_price
 from tillroll.plans import contribution, reports, trends
 from tillroll.schemas import SALES
-from tillroll.streaming.fold import IncrementalFold, Part
+from tillroll.streaming.fold import ChangeLog, IncrementalFold, KeyedTotals, Part
 from tillroll.streaming.sources import start_catching_up, table_stream, wait_for
 
 
@@ -46,7 +46,9 @@ class LiveReport:
     """A report over streamed sales lines: its parts and how to finish them.
 
     ``parts`` are folded per micro-batch (:class:`IncrementalFold`); they
-    hold one row per key or month, so rewriting them each batch stays cheap.
+    hold one row per month or product, so rewriting them each batch stays
+    cheap. ``keyed`` totals, one row per customer or product, are kept by
+    Spark's streaming aggregation and logged as changes (:class:`KeyedTotals`).
     ``pair_sets`` project lines onto distinct rows, such as the (customer,
     order) pairs of dated lines, which grow with all history. They are kept by
     Structured Streaming's own deduplication state and appended, new pairs
@@ -57,13 +59,22 @@ class LiveReport:
     parts: dict[str, Part]
     finish: Callable[[SparkSession, dict[str, DataFrame]], DataFrame]
     pair_sets: dict[str, Callable[[DataFrame], DataFrame]] = field(default_factory=dict)
+    keyed: dict[str, KeyedTotals] = field(default_factory=dict)
 
     def run(self, spark: SparkSession, source: str, root: str,
             max_files_per_trigger: int | None = None) -> DataFrame:
         """Process all input available at ``source``; return the current report."""
-        fold = IncrementalFold(f"{root}/state", self.parts)
-        stream = table_stream(spark, source, SALES, max_files_per_trigger)
-        running = [start_catching_up(stream.writeStream.foreachBatch(fold), f"{root}/checkpoint")]
+        running = []
+        if self.parts:
+            fold = IncrementalFold(f"{root}/state", self.parts)
+            stream = table_stream(spark, source, SALES, max_files_per_trigger)
+            running.append(start_catching_up(stream.writeStream.foreachBatch(fold),
+                                             f"{root}/checkpoint"))
+        for name, totals in self.keyed.items():
+            changes = totals.aggregate(table_stream(spark, source, SALES, max_files_per_trigger))
+            writer = (changes.writeStream.outputMode("update")
+                      .foreachBatch(ChangeLog(f"{root}/keyed/{name}")))
+            running.append(start_catching_up(writer, f"{root}/checkpoint-{name}"))
         for name, project in self.pair_sets.items():
             projected = project(table_stream(spark, source, SALES, max_files_per_trigger))
             pairs = projected.dropDuplicates(projected.columns)
@@ -79,6 +90,8 @@ class LiveReport:
         parts = fold.current_parts(spark, empty)
         for name, project in self.pair_sets.items():
             parts[name] = _read_or_empty(spark, f"{root}/pairs/{name}", project(empty))
+        for name, totals in self.keyed.items():
+            parts[name] = totals.current(spark, f"{root}/keyed/{name}", empty)
         return self.finish(spark, parts)
 
 
@@ -154,10 +167,9 @@ def _pairs(key: str, other: str) -> Callable[[DataFrame], DataFrame]:
     return project
 
 
-def _customer_totals(lines: DataFrame) -> DataFrame:
-    return (_dated(lines).groupBy("customer_key")
-            .agg(F.sum("sales_amount").alias("sales_amount"), F.sum("quantity").alias("quantity"),
-                 F.min("order_date").alias("first_date"), F.max("order_date").alias("last_date")))
+def _customer_aggregates() -> list[F.Column]:
+    return [F.sum("sales_amount").alias("sales_amount"), F.sum("quantity").alias("quantity"),
+            F.min("order_date").alias("first_date"), F.max("order_date").alias("last_date")]
 
 
 def customer_report(customers: DataFrame,
@@ -187,9 +199,8 @@ def customer_report(customers: DataFrame,
         return reports.finish_customer_report(totals, as_of)
 
     return LiveReport(
-        parts={"totals": Part(_customer_totals, ("customer_key",),
-                              {"sales_amount": "sum", "quantity": "sum",
-                               "first_date": "min", "last_date": "max"})},
+        parts={},
+        keyed={"totals": KeyedTotals("customer_key", _customer_aggregates, _dated)},
         pair_sets={"orders": _pairs("customer_key", "order_number"),
                    "products": _pairs("customer_key", "product_key")},
         finish=finish)
