@@ -132,10 +132,15 @@ def test_change_log_keeps_latest_totals_and_ignores_replays(spark, scratch):
     path = os.path.join(scratch, "changes")
     empty = spark.createDataFrame([], SALES)
     assert totals.current(spark, path, empty).count() == 0
-    log = ChangeLog(path)
+    log = ChangeLog(path, "customer_key", snapshot_every=2)
     first = spark.createDataFrame([(1, 10), (2, 5)], "customer_key long, sales long")
     log(first, 0)
     log(first, 0)
     log(spark.createDataFrame([(1, 25)], "customer_key long, sales long"), 1)
     got = sorted(tuple(r) for r in totals.current(spark, path, empty).collect())
     assert got == [(1, 25), (2, 5)]
+    # Epoch 2 also publishes a snapshot; epoch 3 comes after it.
+    log(spark.createDataFrame([(3, 7)], "customer_key long, sales long"), 2)
+    log(spark.createDataFrame([(2, 6)], "customer_key long, sales long"), 3)
+    got = sorted(tuple(r) for r in totals.current(spark, path, empty).collect())
+    assert got == [(1, 25), (2, 6), (3, 7)]

@@ -105,17 +105,36 @@ class KeyedTotals:
         return self.prepare(lines).groupBy(self.key).agg(*self.aggregates())
 
     def current(self, spark: SparkSession, path: str, empty_lines: DataFrame) -> DataFrame:
-        """Latest totals of every key written to ``path``."""
-        empty = self.aggregate(empty_lines)
-        try:
-            log = spark.read.parquet(path)
-        except Exception as err:  # no micro-batch has written yet
-            if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-                return empty
+        """Latest totals of every key written to ``path`` by a :class:`ChangeLog`."""
+        return latest_rows(spark, path, self.key, self.aggregate(empty_lines))
+
+
+def _snapshots(path: str) -> str:
+    return f"{path}-snapshots"
+
+
+def latest_rows(spark: SparkSession, path: str, key: str, empty: DataFrame) -> DataFrame:
+    """The latest row of every ``key`` in the change log at ``path``.
+
+    Starts from the newest snapshot, if any, and reads only the changes of
+    later epochs; the ``epoch`` filter prunes older folders unread.
+    """
+    values = [c for c in empty.columns if c != key]
+    snapshot = current_versions(spark, _snapshots(path)).get("rows")
+    since = int(snapshot[0].removeprefix("upto-")) if snapshot else -1
+    try:
+        changes = spark.read.parquet(path).where(F.col("epoch") > since)
+        changes = changes.select(key, *values, F.col("epoch").cast("long").alias("epoch"))
+    except Exception as err:  # no micro-batch has written yet
+        if not ("PATH_NOT_FOUND" in str(err) or "does not exist" in str(err)):
             raise
-        values = [c for c in empty.columns if c != self.key]
-        latest = F.max_by(F.struct(*values), F.col("epoch"))
-        return log.groupBy(self.key).agg(latest.alias("__v")).select(self.key, "__v.*")
+        changes = empty.withColumn("epoch", F.lit(None).cast("long"))
+    if snapshot:
+        base = spark.read.parquet(snapshot[2]).select(key, *values,
+                                                      F.lit(since).cast("long").alias("epoch"))
+        changes = base.unionByName(changes)
+    latest = F.max_by(F.struct(*values), F.col("epoch"))
+    return changes.groupBy(key).agg(latest.alias("__v")).select(key, "__v.*")
 
 
 class ChangeLog:
@@ -125,12 +144,19 @@ class ChangeLog:
     so nothing is overwritten. A replayed batch writes the same rows again
     under the same epoch, which readers taking the latest row per key see as
     one. A write that fails leaves only Spark's temporary files, which
-    readers skip.
+    readers skip. Every ``snapshot_every`` batches the latest row of each key
+    is published as a snapshot, so readers never go back further than that.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, key: str, snapshot_every: int = 50):
         self.path = path
+        self.key = key
+        self.snapshot_every = snapshot_every
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         target = f"{self.path}/epoch={batch_id}/attempt={uuid.uuid4().hex}"
         batch.write.mode("errorifexists").parquet(target)
+        if batch_id > 0 and batch_id % self.snapshot_every == 0:
+            spark = batch.sparkSession
+            rows = latest_rows(spark, self.path, self.key, batch.limit(0))
+            publish(spark, _snapshots(self.path), {"rows": rows}, f"upto-{batch_id:012d}")

@@ -73,7 +73,7 @@ class LiveReport:
         for name, totals in self.keyed.items():
             changes = totals.aggregate(table_stream(spark, source, SALES, max_files_per_trigger))
             writer = (changes.writeStream.outputMode("update")
-                      .foreachBatch(ChangeLog(f"{root}/keyed/{name}")))
+                      .foreachBatch(ChangeLog(f"{root}/keyed/{name}", totals.key)))
             running.append(start_catching_up(writer, f"{root}/checkpoint-{name}"))
         for name, project in self.pair_sets.items():
             projected = project(table_stream(spark, source, SALES, max_files_per_trigger))
