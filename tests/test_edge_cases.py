@@ -1,4 +1,7 @@
-"""Edge cases: large sums, negative amounts, exact thresholds, repeated keys, orphans."""
+"""Edge cases: large sums, negative amounts, exact thresholds, repeated keys, orphans.
+
+All rows here are made up for the tests.
+"""
 
 from __future__ import annotations
 
