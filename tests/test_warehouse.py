@@ -80,3 +80,13 @@ def test_failed_publish_leaves_earlier_tables(spark, scratch):
     assert raised
     assert current_versions(spark, scratch) == before
     assert sorted(r.x for r in read_current(spark, scratch, "a").collect()) == [0, 1, 2]
+
+
+def test_empty_warehouse_then_refresh(spark, scratch):
+    warehouse.full_refresh(spark, frame(spark, delivery(1, T0)), scratch)
+    warehouse.empty_warehouse(spark, scratch)
+    tables = warehouse.read_warehouse(spark, scratch)
+    assert tables.fact_sales.count() == 0 and tables.dim_products.count() == 0
+    assert tables.dim_customers.schema.fieldNames()[:2] == ["customer_key", "customer_id"]
+    warehouse.full_refresh(spark, frame(spark, delivery(2, T0 + dt.timedelta(days=1))), scratch)
+    assert warehouse.read_warehouse(spark, scratch).fact_sales.count() == 1

@@ -65,6 +65,17 @@ def full_refresh(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
     return spark.createDataFrame([(t, batch, rows[t]) for t in TABLES], REFRESH_SCHEMA)
 
 
+def empty_warehouse(spark: SparkSession, root: str) -> None:
+    """Make the three star tables under ``root`` empty, with their declared schemas.
+
+    This declares a new warehouse or truncates an existing one. Either way it
+    publishes empty versions together, so readers see all three tables
+    emptied at once, and the earlier versions stay on storage.
+    """
+    tables = {t: spark.createDataFrame([], schema) for t, schema in STAR_SCHEMAS.items()}
+    publish(spark, root, tables, version=f"empty-{uuid.uuid4().hex}")
+
+
 def read_warehouse(spark: SparkSession, root: str) -> StarTables:
     """The star tables as last published under ``root``."""
     return StarTables(fact_sales=read_current(spark, root, "fact_sales"),
