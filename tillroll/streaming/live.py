@@ -47,8 +47,9 @@ class LiveReport:
 
     ``parts`` are folded per micro-batch (:class:`IncrementalFold`); they
     hold one row per month or product, so rewriting them each batch stays
-    cheap. ``keyed`` totals, one row per customer or product, are kept by
-    Spark's streaming aggregation and logged as changes (:class:`KeyedTotals`).
+    cheap. ``keyed`` totals, one row per customer, a number that grows with
+    the business, are kept by Spark's streaming aggregation and logged as
+    changes (:class:`KeyedTotals`).
     ``pair_sets`` project lines onto distinct rows, such as the (customer,
     order) pairs of dated lines, which grow with all history. They are kept by
     Structured Streaming's own deduplication state and appended, new pairs
