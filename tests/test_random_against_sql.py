@@ -15,7 +15,15 @@ import pyarrow as pa
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 
-from tillroll.plans import contribution, quality, reports, segmentation
+from tillroll.plans import (
+    contribution,
+    performance,
+    quality,
+    reports,
+    retention,
+    segmentation,
+    trends,
+)
 from tillroll.schemas import CUSTOMERS, PRODUCTS, SALES
 
 KEYS = st.one_of(st.none(), st.integers(1, 6))
@@ -74,6 +82,15 @@ def test_random_tables_agree_with_sql(spark, lines, customers, products):
         (contribution.country_contribution(s, c), contribution.COUNTRY_CONTRIBUTION_SQL),
         (quality.orphan_sales_summary(s, c, p), quality.ORPHAN_SALES_SUMMARY_SQL),
         (segmentation.age_group_category_sales(s, c, p), segmentation.AGE_GROUP_CATEGORY_SALES_SQL),
+        (segmentation.vip_qualification_month(s), segmentation.VIP_QUALIFICATION_MONTH_SQL),
+        (performance.category_performance(s, p), performance.CATEGORY_PERFORMANCE_SQL),
+        (performance.customer_yearly_performance(s), performance.CUSTOMER_YEARLY_PERFORMANCE_SQL),
+        (trends.sales_trend(s), trends.SALES_TREND_SQL),
+        (trends.yoy_monthly_sales(s), trends.YOY_MONTHLY_SALES_SQL),
+        (trends.monthly_sales_by_country(s, c), trends.MONTHLY_SALES_BY_COUNTRY_SQL),
+        (retention.cohort_retention(s), retention.COHORT_RETENTION_SQL),
+        (reports.order_summary(s), reports.ORDER_SUMMARY_SQL),
+        (quality.duplicate_dimension_keys(c, p), quality.DUPLICATE_DIMENSION_KEYS_SQL),
     ]
     for df, sql in checks:
         assert norm(df.collect()) == norm(con.execute(sql).fetchall()), sql[:60]
