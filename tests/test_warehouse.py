@@ -50,6 +50,11 @@ def test_silver_keeps_newest_dimension_versions(spark, scratch):
     assert sizes == {"customers": 1, "products": 1, "sales": 2, "rejected_lines": 0}
     customers = warehouse.read_current(spark, scratch, "customers").collect()
     assert customers[0].marital_status == "Single" and customers[0].batch_id == 2
+    before = current_versions(spark, scratch)
+    warehouse.build_silver(spark, frame(spark, rows), scratch)
+    assert current_versions(spark, scratch) == before
+    warehouse.build_silver(spark, frame(spark, rows + delivery(3, T0 + dt.timedelta(days=2))), scratch)
+    assert current_versions(spark, scratch) != before
 
 
 def test_batch_run_publishes_each_analysis(spark, scratch):

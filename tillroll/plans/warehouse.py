@@ -103,6 +103,9 @@ SILVER_SCHEMA = T.StructType([
 def build_silver(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
     """Publish the cleaned middle layer under ``root`` and return its table sizes.
 
+    Rebuilding from unchanged deliveries leaves the published tables as
+    they are.
+
     Tables: ``customers`` and ``products`` (newest version of each key over
     all deliveries), ``sales`` (every valid line, repeats kept, with
     ``batch_id`` and ``line_no``) and ``rejected_lines`` (lines that fail
@@ -123,10 +126,22 @@ def build_silver(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
         "sales": valid["fact_sales"],
         "rejected_lines": rejected,
     }
-    rows = publish(spark, root, tables, version=uuid.uuid4().hex)
+    rows = publish(spark, root, tables, version=fingerprint(lines))
     return spark.createDataFrame(sorted(rows.items()), SILVER_SCHEMA)
 
 
+def fingerprint(lines: DataFrame) -> str:
+    """A version name that changes whenever the delivered lines change.
+
+    One aggregation pass: the number of lines and the sum of a 64-bit hash
+    of each whole line, so rebuilding from the same deliveries publishes
+    nothing new.
+    """
+    row_hash = F.xxhash64("batch_id", "file_name", "line_no", "received_at", "line")
+    count, total = lines.agg(F.count(F.lit(1)), F.sum(row_hash.cast("decimal(38,0)"))).first()
+    return f"lines-{count}-{int(total or 0) & 0xFFFFFFFFFFFFFFFF:016x}"
+
+
 #: The nine core analyses, in the order they are run.
 ANALYSES = ("sales_trend", "two_month_sales", "running_sales", "product_performance",
             "category_contribution", "cost_segments", "customer_segments", "customer_report",
