@@ -24,6 +24,7 @@ from tillroll.functions import DEFAULT_AS_OF
 from tillroll.plans import contribution, reports, segmentation, trends
 from tillroll.plans.performance import PRODUCT_PERFORMANCE_SQL, product_performance
 from tillroll.schemas import STAR_SCHEMAS
+from tillroll.session import shared_dir
 from tillroll.sources.landing import (
     LANDING_FILE_VALIDATION_SQL,
     TABLES,
@@ -32,7 +33,7 @@ from tillroll.sources.landing import (
     load_file_rows,
     parse_table_lines,
 )
-from tillroll.sources.published import publish, read_current
+from tillroll.sources.published import current_versions, publish, read_current
 from tillroll.sources.star import StarTables
 
 REFRESH_SCHEMA = T.StructType([
@@ -94,6 +95,9 @@ def newest_versions(rows: DataFrame, key: str) -> DataFrame:
             .select("r.*"))
 
 
+#: Tables of the middle layer.
+SILVER_TABLES = ("customers", "products", "sales", "rejected_lines")
+
 SILVER_SCHEMA = T.StructType([
     T.StructField("table_name", T.StringType()),
     T.StructField("rows_written", T.LongType()),
@@ -111,10 +115,18 @@ def build_silver(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
     ``batch_id`` and ``line_no``) and ``rejected_lines`` (lines that fail
     the typed load, with their reason).
     """
+    version = fingerprint(lines)
+    current = current_versions(spark, root)
+    if all(current.get(t, (None,))[0] == version for t in SILVER_TABLES):
+        return spark.createDataFrame(sorted((t, current[t][1]) for t in SILVER_TABLES),
+                                     SILVER_SCHEMA)
     meta = ["batch_id", "file_name", "line_no", "received_at"]
+    shared_dir(spark)
     valid, rejected = {}, None
     for t in TABLES:
-        parsed = parse_table_lines(lines, t)
+        # Each line is parsed once: the parsed lines are written to the shared
+        # checkpoint folder, and both their valid and rejected rows read them.
+        parsed = parse_table_lines(lines, t).checkpoint()
         data = ~F.col("is_header")
         valid[t] = keep(parsed, data & F.col("reason").isNull(), meta + STAR_SCHEMAS[t].fieldNames())
         bad = (keep(parsed, data & F.col("reason").isNotNull(), meta + ["line", "reason"])
@@ -126,7 +138,7 @@ def build_silver(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
         "sales": valid["fact_sales"],
         "rejected_lines": rejected,
     }
-    rows = publish(spark, root, tables, version=fingerprint(lines))
+    rows = publish(spark, root, tables, version=version)
     return spark.createDataFrame(sorted(rows.items()), SILVER_SCHEMA)
 
 
