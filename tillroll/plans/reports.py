@@ -71,30 +71,31 @@ def rolled_up_totals(dated: DataFrame, dim: DataFrame, key: str,
     ``min`` or ``max``: a key listed twice doubles its sums and keeps its
     distinct counts). Only the per-key rows, one per key, meet the dimension,
     so no task receives all lines of a very active account. A report row with
-    a dimension key gathers one fact key; the single row without one gathers
-    every line whose key is NULL or unknown, and its distinct counts are taken
-    from those lines directly.
+    a dimension key gathers one fact key. The single row without one gathers
+    every line whose key is NULL or unknown; those lines form one group in
+    the same pass, so its distinct counts are taken over all of them. The
+    unknown keys are found from the key column alone and tag the lines
+    through a broadcast join when they are few, as they are in practice.
     ``attach(rows, dim)`` turns the fact key of ``rows`` into ``group``.
     """
     aggs = [expr.alias(name) for name, expr, _ in measures]
-    per_key = dated.groupBy(key).agg(*aggs)
     known = dimension_keys(dim, key, "__known")
-    matched = per_key.join(known, per_key[key] == known["__known"], "left_semi")
     # Keys without a dimension row, from the key column alone, so that the
-    # size probe is a narrow job and not the whole per-key aggregation.
+    # size probe is a narrow job.
     fact_keys = dated.select(key).where(F.col(key).isNotNull()).distinct()
-    unknown = fact_keys.join(known, fact_keys[key] == known["__known"], "left_anti")
+    unknown = (fact_keys.join(known, fact_keys[key] == known["__known"], "left_anti")
+               .select(F.col(key).alias("__unknown")))
     if fits_broadcast(unknown):
         unknown = F.broadcast(unknown)
-    orphan_lines = (dated.where(F.col(key).isNull())
-                    .unionByName(dated.join(unknown, key, "left_semi")))
-    orphan = (orphan_lines.agg(F.count(F.lit(1)).alias("__lines"), *aggs)
-              .where(F.col("__lines") > 0).drop("__lines")
-              .withColumn(key, F.lit(None).cast(dated.schema[key].dataType)))
-    merged = (attach(matched, dim).groupBy(*group)
-              .agg(*[_MERGE[how](name).alias(name) for name, _, how in measures]))
-    orphan_row = attach(orphan, dim.limit(0)).select(*group, *[n for n, _, _ in measures])
-    return merged.unionByName(orphan_row)
+    # One pass over the lines: a known key groups as itself, and every line
+    # whose key is NULL or unknown falls into the single NULL group.
+    tagged = dated.join(unknown, dated[key] == unknown["__unknown"], "left")
+    group_key = F.when(F.col("__unknown").isNull(), F.col(key)).alias(key)
+    per_key = tagged.groupBy(group_key).agg(*aggs)
+    # The NULL group matches no dimension row, so it becomes the report row
+    # with NULL attributes; every other key meets its own dimension rows.
+    return (attach(per_key, dim).groupBy(*group)
+            .agg(*[_MERGE[how](name).alias(name) for name, _, how in measures]))
 
 
 def per_order(total: str, orders: str) -> F.Column:
