@@ -71,3 +71,24 @@ def test_windows_run_on_aggregates_not_lines(spark, small_folder):
     p = plan(jobs.two_month_sales(spark, small_folder))
     window_at = p.index("Window")
     assert "HashAggregate" in p[window_at:]
+
+
+def test_broadcast_probe_is_bounded(spark):
+    from tillroll.operators import fits_broadcast
+
+    ten = spark.range(10)
+    assert fits_broadcast(ten, max_rows=10)
+    assert not fits_broadcast(ten, max_rows=9)
+    assert not fits_broadcast(ten, max_rows=0)
+    assert fits_broadcast(ten.limit(0), max_rows=1)
+
+
+def test_spread_only_widens_narrow_inputs(spark):
+    from tillroll.operators import spread
+
+    slots = spark.sparkContext.defaultParallelism
+    narrow = spark.range(100).coalesce(1)
+    assert spread(narrow).rdd.getNumPartitions() == slots
+    wide = spark.range(100).repartition(slots)
+    assert spread(wide).rdd.getNumPartitions() == slots
+    assert spread(wide) is wide
