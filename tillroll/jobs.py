@@ -138,6 +138,12 @@ def product_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
     return lifecycle.product_lifecycle(t.fact_sales, t.dim_products)
 
 
+def customer_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
+    """Per customer version: months from creation to first order, and recency."""
+    t = read_star(spark, folder)
+    return lifecycle.customer_lifecycle(t.fact_sales, t.dim_customers, DEFAULT_AS_OF)
+
+
 # Part to whole -------------------------------------------------------------
 
 def category_contribution(spark: SparkSession, folder: str) -> DataFrame:

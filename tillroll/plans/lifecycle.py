@@ -1,5 +1,8 @@
-"""Product listings over time: when each listing started selling and whether
-buyers kept ordering an old listing after the product was relisted.
+"""Listings and customers over time.
+
+For products: when each listing started selling and whether buyers kept
+ordering an old listing after the product was relisted. For customers: how
+long after creation they first ordered and how long ago they last did.
 
 A product is relisted under a new key with the same product number (a new
 cost, a later start date). For each listing the next listing of the same
@@ -9,10 +12,12 @@ one row per listing and is small; sales are then folded per listing.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions import month_boundaries
+from tillroll.functions import DEFAULT_AS_OF, as_of_date, month_boundaries
 
 
 def listings(products: DataFrame) -> DataFrame:
@@ -71,3 +76,42 @@ SELECT l.product_key, l.product_number, l.product_name, l.start_date, l.next_sta
 FROM l LEFT JOIN fact_sales s ON s.product_key = l.product_key AND s.order_date IS NOT NULL
 GROUP BY l.product_key, l.product_number, l.product_name, l.start_date, l.next_start_date
 """
+
+
+def customer_lifecycle(sales: DataFrame, customers: DataFrame,
+                       as_of: dt.date | str | None = DEFAULT_AS_OF) -> DataFrame:
+    """Per customer version: its first and last order against its creation date.
+
+    ``months_to_first_order`` counts month boundaries from ``create_date`` to
+    the first dated order, and ``recency`` from the last order to ``as_of``.
+    Every customer row appears, bought or not. Lines are folded per
+    customer key before the join, so the join pairs two tables with one row
+    per key, whatever the number of lines.
+    """
+    per_key = (sales.where(F.col("order_date").isNotNull() & F.col("customer_key").isNotNull())
+               .groupBy("customer_key")
+               .agg(F.min("order_date").alias("first_order_date"),
+                    F.max("order_date").alias("last_order_date"),
+                    F.count_distinct("order_number").alias("total_orders"),
+                    F.sum("sales_amount").alias("total_sales")))
+    joined = customers.select("customer_key", "customer_number", "create_date").join(
+        per_key, "customer_key", "left")
+    return joined.select(
+        "customer_key", "customer_number", "create_date", "first_order_date", "last_order_date",
+        month_boundaries("create_date", "first_order_date").alias("months_to_first_order"),
+        month_boundaries("last_order_date", as_of_date(as_of)).alias("recency"),
+        F.coalesce("total_orders", F.lit(0)).alias("total_orders"), "total_sales")
+
+
+CUSTOMER_LIFECYCLE_SQL = """
+WITH k AS (
+  SELECT customer_key, min(order_date) AS f, max(order_date) AS l,
+         count(DISTINCT order_number) AS o, CAST(sum(sales_amount) AS BIGINT) AS s
+  FROM fact_sales WHERE order_date IS NOT NULL AND customer_key IS NOT NULL GROUP BY 1)
+SELECT c.customer_key, c.customer_number, c.create_date, k.f AS first_order_date,
+       k.l AS last_order_date,
+       CAST(date_diff('month', c.create_date, k.f) AS INTEGER) AS months_to_first_order,
+       CAST(date_diff('month', k.l, DATE '2025-01-15') AS INTEGER) AS recency,
+       coalesce(k.o, 0) AS total_orders, k.s AS total_sales
+FROM dim_customers c LEFT JOIN k ON c.customer_key = k.customer_key
+"""
