@@ -97,8 +97,8 @@ def test_ingest_resumes_without_loss_or_repeats(spark, scratch):
                                       "fact_sales")
     assert same(got, expected) and same(again, expected)
     assert got.count() == 3
-    rejected = spark.read.parquet(os.path.join(root, "rejected")).collect()
-    assert [(r.line_no, r.reason) for r in rejected] == [(3, "field_count")]
+    bad = streaming.rejected(spark, root).collect()
+    assert [(r.line_no, r.line, r.reason) for r in bad] == [(3, "broken", "field_count")]
 
 
 def test_live_reports_without_broadcast_equal_batch(spark, scratch, golden):

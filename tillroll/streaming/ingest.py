@@ -1,42 +1,59 @@
 """Continuous ingest of delivered sales files.
 
-Delivered CSV lines are read as a stream; each new piece is parsed with the
-declared schema and split into typed sales rows and rejected lines, which
-are appended to two Parquet tables by Spark's file sink. The sink records
-every committed micro-batch in the table's metadata log and readers see only
-committed files, so after a stop and restart each valid line is present
-exactly once. Parsing is per line, so a delivery may arrive in any number of
-pieces and in any order, and old order dates are never dropped as late.
+Delivered CSV lines are read as a stream; each new piece is parsed once with
+the declared schema, and every data line is appended to one Parquet table by
+Spark's file sink, partitioned by ``status``: ``valid`` lines carry their
+typed sales columns, ``rejected`` lines their file name, raw text and
+reason. The sink records every committed micro-batch in the table's metadata
+log and readers see only committed files, so after a stop and restart each
+line is present exactly once, and the valid and rejected lines of a batch
+appear together. Parsing is per line, so a delivery may arrive in any number
+of pieces and in any order, and old order dates are never dropped as late.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillroll.schemas import LANDING_LINES
-from tillroll.sources.landing import load_file_rows, rejected_lines
-from tillroll.streaming.sources import start_catching_up, table_stream, wait_for
+from tillroll.schemas import LANDING_LINES, SALES
+from tillroll.sources.landing import keep, parse_table_lines
+from tillroll.streaming.sources import run_until_caught_up, table_stream
+
+_TYPED = ["batch_id", "line_no", *SALES.fieldNames()]
+_REJECTED = ["file_name", "batch_id", "line_no", "line", "reason"]
 
 
 def ingest_sales_files(spark: SparkSession, source: str, root: str,
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """Append valid delivered sales lines under ``root``; return the sales table.
+    """Append delivered sales lines under ``root``; return the valid typed rows.
 
-    ``root/sales`` holds ``batch_id, line_no`` and the typed sales columns;
-    ``root/rejected`` holds the file name, line number, raw line and reason
-    of every invalid data line.
+    ``root/lines`` holds every data line once; :func:`ingested` and
+    :func:`rejected` read its two parts.
     """
     lines = table_stream(spark, source, LANDING_LINES, max_files_per_trigger)
-    valid = load_file_rows(lines, "fact_sales")
-    rejected = rejected_lines(lines, "fact_sales")
-    running = []
-    for name, df in (("sales", valid), ("rejected", rejected)):
-        writer = df.writeStream.format("parquet").option("path", f"{root}/{name}")
-        running.append(start_catching_up(writer, f"{root}/checkpoints/{name}"))
-    wait_for(*running)
+    parsed = parse_table_lines(lines, "fact_sales")
+    status = F.when(F.col("reason").isNull(), F.lit("valid")).otherwise(F.lit("rejected"))
+    # Rejected lines keep their raw text; valid ones keep their typed columns.
+    out = keep(parsed.withColumn("status", status)
+               .withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))),
+               ~F.col("is_header"),
+               ["status", "file_name", *_TYPED, "line", "reason"])
+    writer = (out.writeStream.format("parquet").partitionBy("status")
+              .option("path", f"{root}/lines"))
+    run_until_caught_up(writer, f"{root}/checkpoint")
     return ingested(spark, root)
 
 
+def _lines(spark: SparkSession, root: str, status: str) -> DataFrame:
+    return spark.read.parquet(f"{root}/lines").where(F.col("status") == status)
+
+
 def ingested(spark: SparkSession, root: str) -> DataFrame:
-    """The sales rows ingested so far under ``root``."""
-    return spark.read.parquet(f"{root}/sales")
+    """The valid sales rows ingested so far under ``root``."""
+    return _lines(spark, root, "valid").select(*_TYPED)
+
+
+def rejected(spark: SparkSession, root: str) -> DataFrame:
+    """The rejected data lines so far under ``root``, with the first reason found."""
+    return _lines(spark, root, "rejected").select(*_REJECTED)
