@@ -1,13 +1,14 @@
-"""Exactly-once incremental aggregation of a stream into published state.
+"""Exactly-once state of live reports, kept outside one streaming aggregation.
 
 Reports such as the customer report need exact distinct counts, minimums
 and sums over every line ever received. Spark's streaming aggregation does
 not allow distinct counts, and its output modes cannot feed a report that
-joins a dimension and regroups. The reports are therefore kept as *parts*:
-tables of partial aggregates at a grain fine enough to merge, for example
-sales per customer key, or the distinct (customer, order) pairs.
+joins a dimension and regroups. The reports therefore keep mergeable
+*parts*, and this module holds two ways of keeping them.
 
-Each micro-batch, inside ``foreachBatch``:
+Folded parts (:class:`Part`, :class:`IncrementalFold`) are small tables of
+partial aggregates, such as sales per month or per product. Each micro-batch,
+inside ``foreachBatch``:
 
 1. every part's fragment is computed from the batch's lines;
 2. it is merged with the part's current rows by regrouping on the part's
@@ -16,8 +17,13 @@ Each micro-batch, inside ``foreachBatch``:
 
 Written parts cut the lineage, so a long-running stream never builds a deep
 plan. Replaying a batch after a failure finds its epoch already published and
-does nothing, and a batch that failed half-way is recomputed from the previous
-epoch: the state moves once per batch, whatever fails and restarts.
+does nothing. A batch that failed half-way is recomputed from the previous
+epoch, so the state moves once per batch, whatever fails and restarts.
+
+Keyed totals (:class:`KeyedTotals`, :class:`ChangeLog`) cover parts with one
+row per customer, which grow with the business. Spark's streaming
+aggregation keeps them in its state store. Each batch appends only the keys
+it changed, and periodic snapshots bound what readers scan.
 """
 
 from __future__ import annotations
