@@ -8,12 +8,14 @@ import os
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 
-from tests.golden import AS_OF, SALES_ROWS, star
+from tests.golden import AS_OF, CUSTOMER_ROWS, SALES_ROWS, star
 from tests.landing_rows import GOOD_SALES, delivery
 from tillroll import streaming
 from tillroll.plans import contribution, reports, trends
-from tillroll.schemas import LANDING_LINES, SALES
+from tillroll.schemas import CUSTOMERS, LANDING_LINES, SALES
 from tillroll.sources import landing
 
 ARROW = {"string": pa.string(), "bigint": pa.int64(), "int": pa.int32(), "smallint": pa.int16(),
@@ -42,6 +44,11 @@ def golden(spark):
     return star(spark)
 
 
+@pytest.fixture(scope="module")
+def golden_rows():
+    return CUSTOMER_ROWS
+
+
 def live_reports(t):
     return {
         "sales_trend": (streaming.SALES_TREND, trends.sales_trend(t.fact_sales)),
@@ -144,3 +151,27 @@ def test_change_log_keeps_latest_totals_and_ignores_replays(spark, scratch):
     log(spark.createDataFrame([(2, 6)], "customer_key long, sales long"), 3)
     got = sorted(tuple(r) for r in totals.current(spark, path, empty).collect())
     assert got == [(1, 25), (2, 6), (3, 7)]
+
+
+@settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(
+    st.sampled_from(["SO1", "SO2", "SO3", None]), st.one_of(st.none(), st.integers(1, 4)),
+    st.one_of(st.none(), st.integers(1, 6)),
+    st.one_of(st.none(), st.dates(dt.date(2020, 1, 1), dt.date(2022, 12, 31))),
+    st.one_of(st.none(), st.integers(-20, 6000)), st.one_of(st.none(), st.integers(0, 5))),
+    min_size=1, max_size=20), st.integers(1, 3))
+def test_random_arrivals_equal_batch(spark, tmp_path_factory, golden_rows, lines, pieces):
+    # The order lines are generated, made up for the test.
+    scratch = str(tmp_path_factory.mktemp("arrivals"))
+    full = [(o, p, c, d, None, None, a, q, None) for o, p, c, d, a, q in lines]
+    source = os.path.join(scratch, "sales")
+    for i in range(pieces):
+        write_piece(source, f"part-{i}.parquet", SALES, full[i::pieces])
+    sales = spark.createDataFrame(full, SALES)
+    customers = spark.createDataFrame(golden_rows, CUSTOMERS)
+    for name, live, batch in (
+            ("trend", streaming.SALES_TREND, trends.sales_trend(sales)),
+            ("customers", streaming.customer_report(customers, AS_OF),
+             reports.customer_report(sales, customers, AS_OF))):
+        got = live.run(spark, source, os.path.join(scratch, name), max_files_per_trigger=1)
+        assert same(got, batch), name
