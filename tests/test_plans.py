@@ -38,8 +38,11 @@ def test_date_filter_reaches_the_scan_and_unused_columns_are_pruned(spark, small
 
 
 def test_no_python_evaluation_in_any_batch_job(spark, small_folder):
-    for name in ("customer_report", "product_report", "product_performance", "load_sales_file",
-                 "cohort_retention", "column_profile"):
+    stateful = ("stream_", "warehouse_", "silver_", "analytics_")
+    names = [n for n in dir(jobs) if not n.startswith(("_", *stateful))
+             and getattr(getattr(jobs, n), "__module__", None) == jobs.__name__]
+    assert len(names) >= 50
+    for name in names:
         p = plan(getattr(jobs, name)(spark, small_folder))
         assert "Python" not in p and "ArrowEval" not in p, name
 
