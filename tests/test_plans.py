@@ -37,7 +37,7 @@ def test_date_filter_reaches_the_scan_and_unused_columns_are_pruned(spark, small
     assert "ReadSchema: struct<customer_key:bigint,order_date:date,sales_amount:int,quantity:smallint>" in p
 
 
-def test_no_python_evaluation_in_any_batch_job(spark, small_folder):
+def test_no_python_and_no_cross_join_in_any_batch_job(spark, small_folder):
     stateful = ("stream_", "warehouse_", "silver_", "analytics_")
     names = [n for n in dir(jobs) if not n.startswith(("_", *stateful))
              and getattr(getattr(jobs, n), "__module__", None) == jobs.__name__]
@@ -45,6 +45,7 @@ def test_no_python_evaluation_in_any_batch_job(spark, small_folder):
     for name in names:
         p = plan(getattr(jobs, name)(spark, small_folder))
         assert "Python" not in p and "ArrowEval" not in p, name
+        assert "CartesianProduct" not in p and "NestedLoopJoin" not in p, name
 
 
 def test_small_dimension_is_broadcast(spark, small_folder):
