@@ -19,6 +19,8 @@ Sub-packages:
 * ``operators`` - joins of facts to dimensions with a checked broadcast.
 * ``plans`` - the analyses, data-quality reports and warehouse jobs.
 * ``streaming`` - Structured Streaming versions of ingest and key reports.
+* ``jobs`` - one ``(spark, folder)`` entry point per analysis or job.
+* ``session`` - session settings and the shared folder for state.
 """
 
 from tillroll.sources.star import StarTables, read_star
