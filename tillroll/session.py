@@ -43,29 +43,29 @@ def build_session(master: str | None = None, app_name: str = "tillroll",
 def shared_dir(spark: SparkSession) -> str:
     """Folder on shared storage for checkpoints, staged tables and results.
 
-    This is the session's checkpoint directory (``spark.checkpoint.dir``),
-    which on a cluster names storage that every executor can reach. Only a
-    local session without one, as in a test, gets a fresh temporary folder;
-    a cluster session without one is an error, because a folder on one
-    machine would not survive the loss of that machine.
+    This is the folder that ``spark.checkpoint.dir`` names, which on a cluster
+    is storage that every executor can reach. Spark's own checkpoints go to a
+    new subfolder of it in every application, so durable state is kept in the
+    folder itself, where the next application finds it again. Only a local
+    session without the setting, as in a test, gets a fresh temporary folder.
+    A cluster session without it is an error, because a folder on one machine
+    would not survive the loss of that machine.
     """
     sc = spark.sparkContext
-    current = sc.getCheckpointDir()
-    if current:
-        return current
     configured = spark.conf.get("spark.checkpoint.dir", None)
     if not configured:
-        if not sc.master.startswith("local"):
+        if not sc.master.startswith("local") or sc.master.startswith("local-cluster"):
             raise RuntimeError("set spark.checkpoint.dir to a folder on shared storage")
         configured = tempfile.mkdtemp(prefix="tillroll-")
         spark.conf.set("spark.checkpoint.dir", configured)
-    sc.setCheckpointDir(configured)
-    return sc.getCheckpointDir() or configured
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(configured)
+    return configured.rstrip("/")
 
 
 def work_path(spark: SparkSession, *parts: str) -> str:
     """Path below :func:`shared_dir`; a stable name so reruns find it again."""
-    return "/".join([shared_dir(spark).rstrip("/"), *parts])
+    return "/".join([shared_dir(spark), *parts])
 
 
 def fresh_path(spark: SparkSession, prefix: str) -> str:
