@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import exact, mixing, quality
+from tillroll.llm import bpe, exact, mixing, quality
 from tillroll.llm.labelled import fold
 
 
@@ -40,3 +40,12 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
     """All documents repeated and shuffled so that small sources weigh more."""
     docs = table(spark, folder, "documents")
     return mixing.mix_sources(docs, mixing.smoothed_weights(docs))
+
+
+def bpe_round_trip(spark: SparkSession, folder: str, vocabulary_path: str | None = None) -> DataFrame:
+    """Digests of every document's token ids and of the text decoded from them."""
+    vocabulary = bpe.read_vocabulary(vocabulary_path)
+    encoded = bpe.encode(table(spark, folder, "documents"), vocabulary)
+    return encoded.select(
+        "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
+        F.sha2(bpe.decode(spark, "token_ids", vocabulary), 256).alias("decoded_sha256"))
