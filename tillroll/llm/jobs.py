@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, exact, mixing, quality
+from tillroll.llm import bpe, exact, mixing, near, quality
 from tillroll.llm.labelled import fold
 
 
@@ -49,3 +49,8 @@ def bpe_round_trip(spark: SparkSession, folder: str, vocabulary_path: str | None
     return encoded.select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2(bpe.decode(spark, "token_ids", vocabulary), 256).alias("decoded_sha256"))
+
+
+def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The near-duplicate group of every document: 3-word n-grams, 90 percent in common."""
+    return near.near_duplicates(table(spark, folder, "documents"), words=3, percent=90)
