@@ -50,3 +50,10 @@ def test_incomplete_characters_decode_as_in_the_library(spark, vocabulary):
 
 def test_empty_table(spark, vocabulary):
     assert bpe.encode(spark.createDataFrame([], SCHEMA), vocabulary).count() == 0
+
+
+def test_long_texts_split_alike_in_parts(vocabulary, monkeypatch):
+    texts = odd_texts() + ["some plain words,  in   a row\n" * 9]
+    whole = [[w for words in bpe.split_words(t, vocabulary) for w in words] for t in texts]
+    monkeypatch.setattr(bpe, "PART_CHARS", 8)
+    assert whole == [[w for words in bpe.split_words(t, vocabulary) for w in words] for t in texts]

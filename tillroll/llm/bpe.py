@@ -71,20 +71,20 @@ def _tokenizer(vocabulary: str):
 
 
 @lru_cache(maxsize=1)
-def _unassigned() -> regex.Pattern:
-    """Code points that are letters or digits only in newer versions of Unicode."""
+def _unassigned() -> frozenset[str]:
+    """Characters that are letters or digits only in newer versions of Unicode."""
     newer = regex.compile(r"[\p{L}\p{N}]")
-    found = [c for c in range(0x110000) if unicodedata.category(chr(c)) == "Cn" and newer.match(chr(c))]
-    return regex.compile("[" + "".join(f"\\U{c:08x}" for c in found) + "]") if found else regex.compile("(?!)")
+    return frozenset(c for c in map(chr, range(0x110000)) if unicodedata.category(c) == "Cn" and newer.match(c))
 
 
 def split_words(text: str, vocabulary: str) -> Iterator[list[str]]:
     """The words of ``text`` in order, in lists; joined, they are the text."""
     added = [t["content"] for t in json_added(vocabulary)]
-    for part in regex.split("(" + "|".join(map(regex.escape, added)) + ")", text) if added else [text]:
-        if part in added:
+    found = [a for a in added if a in text]
+    for part in regex.split("(" + "|".join(map(regex.escape, found)) + ")", text) if found else [text]:
+        if part in found:
             yield [part]
-        elif not part.isascii() and _unassigned().search(part):
+        elif not part.isascii() and not _unassigned().isdisjoint(part):
             yield [part[a:b] for _, (a, b) in _tokenizer(vocabulary).pre_tokenizer.pre_tokenize_str(part)]
         else:
             at = 0

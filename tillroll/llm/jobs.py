@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, exact, mixing, near, quality
+from tillroll.llm import bpe, exact, language, mixing, near, neighbours, quality, toxicity
 from tillroll.llm.labelled import fold
 
 
@@ -54,3 +54,28 @@ def bpe_round_trip(spark: SparkSession, folder: str, vocabulary_path: str | None
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """The near-duplicate group of every document: 3-word n-grams, 90 percent in common."""
     return near.near_duplicates(table(spark, folder, "documents"), words=3, percent=90)
+
+
+def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Toxicity and toxic spans of every document, learned from four of five folds of the labels.
+
+    ``held_out`` marks the documents of the fifth fold, whose labels the model
+    has not seen.
+    """
+    docs, labels = table(spark, folder, "documents"), table(spark, folder, "labels")
+    model = toxicity.fit_toxicity(docs, labels.where(fold("doc_id", 5) != 0))
+    return (docs.select("doc_id", (fold("doc_id", 5) == 0).alias("held_out"),
+                        toxicity.toxicity(spark, model, "text").alias("found"))
+            .select("doc_id", "held_out", "found.score", (F.col("found.score") >= 0.5).cast("int").alias("predicted"),
+                    "found.spans"))
+
+
+def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How much every document reads like those labelled as good."""
+    good = table(spark, folder, "labels").where("quality = 1")
+    return language.cross_entropy_difference(table(spark, folder, "documents"), good)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth vector."""
+    return neighbours.nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, 20)

@@ -210,8 +210,9 @@ def near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 80) -> Da
                 found.append(pd.DataFrame({"a": nodes[roots], "b": nodes}))
         return pd.concat(found) if found else pd.DataFrame({"a": [], "b": []}, dtype="int64")
 
-    texts = docs.select(F.col("doc_id"), "text").join(members.withColumnRenamed("doc_id", "__id"),
-                                                      F.col("doc_id") == F.col("__id"))
+    # The members grow with the corpus, so the plan is a merge join at any size.
+    texts = docs.select("doc_id", "text").join(members.withColumnRenamed("doc_id", "__id").hint("merge"),
+                                               F.col("doc_id") == F.col("__id"))
     links = (_work_units(texts.select("cluster", "node", "digest", "text"), sizes)
              .select("pack", "unit", "node", "digest", "text").groupBy("pack").applyInPandas(verify, "a long, b long"))
     linked = components(stage, links, "links")
