@@ -39,7 +39,7 @@ from pyspark.sql.functions import pandas_udf
 from tillroll.llm.staging import Stage
 
 #: A block holds documents of about so many characters.
-BLOCK_CHARS = 8_000_000
+BLOCK_CHARS = 6_000_000
 #: One group of the distinct-word table for so many documents.
 DOCS_PER_GROUP = 2_000
 #: A longer text is split part by part.
@@ -102,7 +102,7 @@ def json_added(vocabulary: str) -> list[dict]:
 
 def _pack(numbers: np.ndarray) -> bytes:
     """Compressed 32-bit numbers; small ones take little more than a byte."""
-    return zlib.compress(np.ascontiguousarray(numbers, "<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+    return zlib.compress(np.ascontiguousarray(numbers, "<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 6)
 
 
 def _unpack(data: bytes) -> np.ndarray:
@@ -134,15 +134,20 @@ def _block(ids: list, texts: list[str], vocabulary: str, groups: int, block: int
                  for words in split_words(text, vocabulary)]
         counts.append(sum(map(len, found)))
         codes += found
-    words = [w.encode() for w in numbers]
+    codes = np.concatenate(codes) if codes else np.zeros(0, np.uint32)
+    common = np.argsort(-np.bincount(codes, minlength=len(numbers)), kind="stable")  # frequent words get small numbers
+    rank = np.empty(len(common), np.uint32)
+    rank[common] = np.arange(len(common))
+    words = list(numbers)
+    words = [words[i].encode() for i in common]
     group = np.fromiter(map(zlib.crc32, words), np.uint32, len(words)) % groups
     order = np.argsort(group, kind="stable")
     parts = np.split(order, np.flatnonzero(np.diff(group[order])) + 1) if words else []
-    packed = [zlib.compress(_END.join(words[i] for i in p), 1) for p in parts]
+    packed = [zlib.compress(_END.join(words[i] for i in p), 6) for p in parts]
     return pd.DataFrame({
         "block": block, "group": [-1, *(int(group[p[0]]) for p in parts)],
         "ids": [ids, *[None] * len(parts)], "counts": [counts, *[None] * len(parts)],
-        "numbers": [_pack(np.concatenate(codes) if codes else np.zeros(0)), *map(_pack, parts)],
+        "numbers": [_pack(rank[codes]), *(_pack(np.diff(p, prepend=0)) for p in parts)],
         "words": [None, *packed]})
 
 
@@ -191,7 +196,7 @@ def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
         starts, sizes = np.zeros((2, codes.max(initial=-1) + 1), np.int64)
         flat, at = [], 0
         for numbers, word_sizes, token_ids in zip(words["numbers"], words["sizes"], words["token_ids"], strict=True):
-            own, n = _unpack(numbers), _unpack(word_sizes).astype(np.int64)
+            own, n = np.cumsum(_unpack(numbers)), _unpack(word_sizes).astype(np.int64)
             starts[own], sizes[own] = at + np.cumsum(n) - n, n
             flat.append(_unpack(token_ids))
             at += len(flat[-1])
