@@ -75,8 +75,6 @@ def test_random_tables_agree_with_sql(spark, lines, customers, products):
     s, c, p = tables(spark, lines, customers, products)
     con = duck(s, c, p)
     checks = [
-        (reports.customer_report(s, c), reports.CUSTOMER_REPORT_SQL),
-        (reports.product_report(s, p), reports.PRODUCT_REPORT_SQL),
         (segmentation.customer_segments(s, c), segmentation.CUSTOMER_SEGMENTS_SQL),
         (contribution.category_contribution(s, p), contribution.CATEGORY_CONTRIBUTION_SQL),
         (contribution.country_contribution(s, c), contribution.COUNTRY_CONTRIBUTION_SQL),

@@ -95,3 +95,42 @@ def test_empty_warehouse_then_refresh(spark, scratch):
     assert tables.dim_customers.schema.fieldNames()[:2] == ["customer_key", "customer_id"]
     warehouse.full_refresh(spark, frame(spark, delivery(2, T0 + dt.timedelta(days=1))), scratch)
     assert warehouse.read_warehouse(spark, scratch).fact_sales.count() == 1
+
+
+def test_changed_delivery_is_loaded_again(spark, scratch):
+    first = delivery(1, T0)
+    more = first + [(b, f, n + 1, r, line) for b, f, n, r, line in first if f.endswith("fact_sales.csv") and n > 1]
+    loaded = lambda rows: {r.table_name: r.rows_loaded for r in warehouse.full_refresh(spark, frame(spark, rows), scratch).collect()}
+    before = loaded(first)["fact_sales"]
+    assert loaded(more)["fact_sales"] == 2 * before == warehouse.read_warehouse(spark, scratch).fact_sales.count()
+    version = current_versions(spark, scratch)
+    assert loaded(more)["fact_sales"] == 2 * before and current_versions(spark, scratch) == version
+
+
+def test_ingest_starts_without_sales_and_takes_old_files(spark, tmp_path):
+    import os
+
+    from tillroll.streaming.ingest import ingest_sales_files
+
+    rows, source, root = delivery(1, T0), tmp_path / "source", str(tmp_path / "out")
+    frame(spark, [r for r in rows if "dim_" in r[1]]).write.parquet(str(source))
+    assert ingest_sales_files(spark, str(source), root).count() == 0
+    known = set(source.iterdir())
+    sales = [r for r in rows if "fact_" in r[1]]
+    frame(spark, sales).coalesce(1).write.mode("append").parquet(str(source))
+    for path in set(source.iterdir()) - known:
+        os.utime(path, (1.6e9, 1.6e9))
+    assert ingest_sales_files(spark, str(source), root).count() == len(sales) - 1
+
+
+def test_unknown_keys_spread_over_tasks_give_the_same_report(spark):
+    from tillroll.plans import reports
+
+    t = star(spark)
+    report = lambda: sorted(map(str, reports.customer_report(t.fact_sales, t.dim_customers, AS_OF).collect()))
+    small = report()
+    spark.conf.set("tillroll.join.broadcastMaxRows", "0")
+    try:
+        assert report() == small
+    finally:
+        spark.conf.unset("tillroll.join.broadcastMaxRows")

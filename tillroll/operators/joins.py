@@ -8,10 +8,9 @@ How the join runs matters more than anything else at scale, because the fact
 table is the only large input. The product dimension has a fixed size and the
 customer dimension grows with the business, so neither is assumed small:
 
-* The dimension is broadcast only after a bounded probe proves that it has
-  at most ``max_rows`` rows (``tillroll.join.broadcastMaxRows``, default
-  500,000). The probe counts at most ``max_rows + 1`` rows of the key column
-  alone, so it costs little even when the dimension is huge. With a
+* The dimension is broadcast only after a count proves that it has at most
+  ``max_rows`` rows (``tillroll.join.broadcastMaxRows``, default 500,000).
+  Every task counts its own part and sends one number. With a
   broadcast, the fact scan, filter, join and partial aggregation run in one
   pipelined stage with no shuffle of the fact table.
 * A larger dimension is joined with a shuffle. One guest account can hold
@@ -45,12 +44,12 @@ def broadcast_row_limit(df: DataFrame) -> int:
 def fits_broadcast(dim: DataFrame, max_rows: int | None = None) -> bool:
     """True when ``dim`` provably has at most ``max_rows`` rows.
 
-    Reads no more than ``max_rows + 1`` rows, never the whole table.
+    The count reads no column of a stored table, only its row counts.
     """
     limit = broadcast_row_limit(dim) if max_rows is None else max_rows
     if limit <= 0:
         return False
-    return dim.limit(limit + 1).count() <= limit
+    return dim.count() <= limit
 
 
 def join_dimension(facts: DataFrame, dim: DataFrame, fact_key: str, dim_key: str,

@@ -46,7 +46,10 @@ from tillroll.functions import (
     year_boundaries,
 )
 from tillroll.operators import dimension_keys, fits_broadcast, join_dimension
+from tillroll.session import shared_dir
 
+#: Tasks that share the lines of one unknown key when those keys are too many to broadcast.
+SPREAD = 32
 
 #: Columns that identify a customer report row.
 CUSTOMER_GROUP = ("customer_key", "customer_number", "full_name", "age")
@@ -74,8 +77,10 @@ def rolled_up_totals(dated: DataFrame, dim: DataFrame, key: str,
     a dimension key gathers one fact key. The single row without one gathers
     every line whose key is NULL or unknown; those lines form one group in
     the same pass, so its distinct counts are taken over all of them. The
-    unknown keys are found from the key column alone and tag the lines
-    through a broadcast join when they are few, as they are in practice.
+    unknown keys are found once, from the key column alone, and kept on shared
+    storage. They tag the lines through a broadcast join while they are few. More
+    are joined by a shuffle in which each key is spread over several tasks, since
+    one account can hold a large share of all lines.
     ``attach(rows, dim)`` turns the fact key of ``rows`` into ``group``.
     """
     aggs = [expr.alias(name) for name, expr, _ in measures]
@@ -85,11 +90,18 @@ def rolled_up_totals(dated: DataFrame, dim: DataFrame, key: str,
     fact_keys = dated.select(key).where(F.col(key).isNotNull()).distinct()
     unknown = (fact_keys.join(known, fact_keys[key] == known["__known"], "left_anti")
                .select(F.col(key).alias("__unknown")))
+    shared_dir(dated.sparkSession)
+    unknown = unknown.checkpoint()
+    match = dated[key] == unknown["__unknown"]
     if fits_broadcast(unknown):
         unknown = F.broadcast(unknown)
+    else:
+        unknown = unknown.withColumn("__part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
+        dated = dated.withColumn("__spread", F.pmod(F.xxhash64(*dated.columns), F.lit(SPREAD)).cast("int"))
+        match = (F.col(key) == F.col("__unknown")) & (F.col("__spread") == F.col("__part"))
     # One pass over the lines: a known key groups as itself, and every line
     # whose key is NULL or unknown falls into the single NULL group.
-    tagged = dated.join(unknown, dated[key] == unknown["__unknown"], "left")
+    tagged = dated.join(unknown, match, "left")
     group_key = F.when(F.col("__unknown").isNull(), F.col(key)).alias(key)
     per_key = tagged.groupBy(group_key).agg(*aggs)
     # The NULL group matches no dimension row, so it becomes the report row
@@ -166,39 +178,6 @@ def customer_report(sales: DataFrame, customers: DataFrame,
     return finish_customer_report(totals, as_of)
 
 
-CUSTOMER_REPORT_SQL = """
-WITH b AS (
-  SELECT s.order_number, s.product_key, s.order_date, s.sales_amount, s.quantity,
-         c.customer_key, c.customer_number,
-         coalesce(c.first_name, '') || ' ' || coalesce(c.last_name, '') AS full_name,
-         CAST(year(DATE '2025-01-15') - year(c.birthdate) AS INTEGER) AS age
-  FROM fact_sales s LEFT JOIN dim_customers c ON s.customer_key = c.customer_key
-  WHERE s.order_date IS NOT NULL),
-i AS (
-  SELECT customer_key, customer_number, full_name, age,
-         count(DISTINCT order_number) AS total_orders,
-         CAST(sum(sales_amount) AS BIGINT) AS total_sales,
-         CAST(sum(quantity) AS BIGINT) AS total_quantity,
-         count(DISTINCT product_key) AS total_products,
-         max(order_date) AS last_order_date,
-         CAST(date_diff('month', min(order_date), max(order_date)) AS INTEGER) AS life_span
-  FROM b GROUP BY 1, 2, 3, 4)
-SELECT customer_key, customer_number, full_name, age,
-       CASE WHEN age < 20 THEN 'minor' WHEN age > 20 AND age < 30 THEN 'young'
-            WHEN age > 30 AND age < 40 THEN 'middle_aged' WHEN age > 40 AND age < 50 THEN 'aged'
-            ELSE 'senior_citizen' END AS age_group,
-       CASE WHEN total_sales >= 5000 AND life_span >= 12 THEN 'vip'
-            WHEN total_sales < 5000 AND life_span < 12 THEN 'regular' ELSE 'new' END AS type_of_customer,
-       total_orders, last_order_date,
-       CAST(date_diff('month', last_order_date, DATE '2025-01-15') AS INTEGER) AS recency,
-       total_sales, total_quantity,
-       CAST(CASE WHEN total_orders = 0 THEN 0 ELSE total_sales // total_orders END AS BIGINT) AS aov,
-       CAST(CASE WHEN life_span = 0 THEN total_sales ELSE total_sales // life_span END AS BIGINT) AS amo,
-       total_products, life_span
-FROM i
-"""
-
-
 def _product_measures() -> list[tuple[str, F.Column, str]]:
     unit = per_unit_price("sales_amount", "quantity")
     return [("first_order_date", F.min("order_date"), "min"),
@@ -248,34 +227,6 @@ def product_report(sales: DataFrame, products: DataFrame,
     return finish_product_report(totals, as_of)
 
 
-PRODUCT_REPORT_SQL = """
-WITH b AS (
-  SELECT s.order_number, s.order_date, s.customer_key, s.sales_amount, s.quantity,
-         p.product_key, p.product_name, p.category, p.subcategory, p.cost
-  FROM fact_sales s LEFT JOIN dim_products p ON s.product_key = p.product_key
-  WHERE s.order_date IS NOT NULL),
-i AS (
-  SELECT product_key, product_name, category, subcategory, cost,
-         CAST(date_diff('month', min(order_date), max(order_date)) AS INTEGER) AS life_span,
-         max(order_date) AS last_order_date,
-         count(DISTINCT order_number) AS total_orders,
-         count(DISTINCT customer_key) AS total_customers,
-         CAST(sum(sales_amount) AS BIGINT) AS total_sales,
-         CAST(sum(quantity) AS BIGINT) AS total_quantity,
-         CAST(round(CAST(avg(CAST(sales_amount AS DOUBLE) / nullif(CAST(quantity AS DOUBLE), 0))
-                         AS DECIMAL(28, 8)), 2) AS DOUBLE) AS asp
-  FROM b GROUP BY 1, 2, 3, 4, 5)
-SELECT product_key, product_name, category, subcategory, cost, last_order_date,
-       CAST(date_diff('month', last_order_date, DATE '2025-01-15') AS INTEGER) AS recency,
-       CASE WHEN total_sales > 50000 THEN 'best_performer' WHEN total_sales < 10000 THEN 'mid_performer'
-            ELSE 'low_performer' END AS product_segment,
-       life_span, total_orders, total_sales, total_quantity, total_customers, asp,
-       CAST(CASE WHEN total_orders = 0 THEN 0 ELSE total_sales // total_orders END AS BIGINT) AS aor,
-       CAST(CASE WHEN life_span = 0 THEN total_sales ELSE total_sales // life_span END AS BIGINT) AS amr
-FROM i
-"""
-
-
 def category_report(sales: DataFrame, products: DataFrame,
                     as_of: dt.date | str | None = DEFAULT_AS_OF) -> DataFrame:
     """One profile per category: orders, buyers, products sold, sales, units and KPIs."""
@@ -322,13 +273,6 @@ def customer_type_summary(report: DataFrame) -> DataFrame:
                  F.sum("total_orders").alias("total_orders")))
 
 
-CUSTOMER_TYPE_SUMMARY_SQL = "WITH r AS (" + CUSTOMER_REPORT_SQL + """)
-SELECT type_of_customer, count(DISTINCT customer_key) AS customers, count(*) AS report_rows,
-       CAST(sum(total_sales) AS BIGINT) AS total_sales, CAST(sum(total_orders) AS BIGINT) AS total_orders
-FROM r GROUP BY 1
-"""
-
-
 def product_segment_summary(report: DataFrame) -> DataFrame:
     """Totals per product segment over product report rows."""
     return (report.groupBy("product_segment")
@@ -338,13 +282,6 @@ def product_segment_summary(report: DataFrame) -> DataFrame:
                  F.sum("total_quantity").alias("total_quantity")))
 
 
-PRODUCT_SEGMENT_SUMMARY_SQL = "WITH r AS (" + PRODUCT_REPORT_SQL + """)
-SELECT product_segment, count(DISTINCT product_key) AS products, count(*) AS report_rows,
-       CAST(sum(total_sales) AS BIGINT) AS total_sales, CAST(sum(total_quantity) AS BIGINT) AS total_quantity
-FROM r GROUP BY 1
-"""
-
-
 def order_summary(sales: DataFrame) -> DataFrame:
     """One row per order number, dated or not, with its lines, buyers, dates and totals."""
     return (sales.where(F.col("order_number").isNotNull())

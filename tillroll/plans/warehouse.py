@@ -22,7 +22,7 @@ from pyspark.sql import types as T
 
 from tillroll.functions import DEFAULT_AS_OF
 from tillroll.plans import contribution, reports, segmentation, trends
-from tillroll.plans.performance import PRODUCT_PERFORMANCE_SQL, product_performance
+from tillroll.plans.performance import product_performance
 from tillroll.schemas import STAR_SCHEMAS
 from tillroll.session import shared_dir
 from tillroll.sources.landing import (
@@ -55,14 +55,15 @@ def full_refresh(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
     """Replace the star tables under ``root`` with the newest clean delivery.
 
     Returns one row per table (``table_name, batch_id, rows_loaded``), or no
-    rows when no delivery is loadable, in which case nothing changes.
+    rows when no delivery is loadable, in which case nothing changes. A
+    delivery is loaded again when its lines have changed since.
     """
     batch = choose_delivery(lines)
     if batch is None:
         return spark.createDataFrame([], REFRESH_SCHEMA)
     chosen = lines.where(F.col("batch_id") == batch)
     tables = {t: load_file_rows(chosen, t).select(*STAR_SCHEMAS[t].fieldNames()) for t in TABLES}
-    rows = publish(spark, root, tables, version=f"batch-{batch}")
+    rows = publish(spark, root, tables, version=f"batch-{batch}-{fingerprint(chosen)}")
     return spark.createDataFrame([(t, batch, rows[t]) for t in TABLES], REFRESH_SCHEMA)
 
 
@@ -202,16 +203,3 @@ chosen AS (
 SELECT table_name, batch_id, valid_lines AS rows_loaded
 FROM v WHERE batch_id = (SELECT batch_id FROM chosen)
 """
-
-ANALYTICS_BATCH_RUN_SQL = "\nUNION ALL\n".join(
-    f"SELECT '{name}' AS analysis, count(*) AS result_rows FROM ({sql}) AS {name}"
-    for name, sql in (
-        ("sales_trend", trends.SALES_TREND_SQL),
-        ("two_month_sales", trends.TWO_MONTH_SALES_SQL),
-        ("running_sales", trends.RUNNING_SALES_SQL),
-        ("product_performance", PRODUCT_PERFORMANCE_SQL),
-        ("category_contribution", contribution.CATEGORY_CONTRIBUTION_SQL),
-        ("cost_segments", segmentation.COST_SEGMENTS_SQL),
-        ("customer_segments", segmentation.CUSTOMER_SEGMENTS_SQL),
-        ("customer_report", reports.CUSTOMER_REPORT_SQL),
-        ("product_report", reports.PRODUCT_REPORT_SQL)))

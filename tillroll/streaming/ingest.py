@@ -15,11 +15,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tillroll.schemas import LANDING_LINES, SALES
 from tillroll.sources.landing import keep, parse_table_lines
 from tillroll.streaming.sources import run_until_caught_up, table_stream
 
+_LINES = T.StructType([
+    *[T.StructField(n, LANDING_LINES[n].dataType) for n in ("file_name", "batch_id", "line_no")],
+    *SALES.fields, T.StructField("line", T.StringType()), T.StructField("reason", T.StringType()),
+    T.StructField("status", T.StringType()),
+])
 _TYPED = ["batch_id", "line_no", *SALES.fieldNames()]
 _REJECTED = ["file_name", "batch_id", "line_no", "line", "reason"]
 
@@ -46,7 +52,8 @@ def ingest_sales_files(spark: SparkSession, source: str, root: str,
 
 
 def _lines(spark: SparkSession, root: str, status: str) -> DataFrame:
-    return spark.read.parquet(f"{root}/lines").where(F.col("status") == status)
+    # The declared schema makes this work before the first sales line arrives.
+    return spark.read.schema(_LINES).parquet(f"{root}/lines").where(F.col("status") == status)
 
 
 def ingested(spark: SparkSession, root: str) -> DataFrame:

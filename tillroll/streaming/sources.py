@@ -20,19 +20,23 @@ DEFAULT_FILES_PER_TRIGGER = 256
 
 def table_stream(spark: SparkSession, path: str, schema: T.StructType,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the rows of the Parquet table at ``path`` with the declared ``schema``."""
+    """Stream the rows of the Parquet table at ``path`` with the declared ``schema``.
+
+    A new file counts however old its date is: copied, renamed and restored
+    files often keep an old one, and Spark would skip those after a week.
+    """
     files = max_files_per_trigger or DEFAULT_FILES_PER_TRIGGER
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", str(files))
-    if _is_single_file(spark, path, schema):
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", str(files)).option("maxFileAge", "36500d")
+    if _is_single_file(spark, path):
         parent, name = path.rstrip("/").rsplit("/", 1)
         return reader.option("pathGlobFilter", name).parquet(parent)
     return reader.parquet(path)
 
 
-def _is_single_file(spark: SparkSession, path: str, schema: T.StructType) -> bool:
+def _is_single_file(spark: SparkSession, path: str) -> bool:
     """True when ``path`` names one Parquet file rather than a folder of them."""
-    files = spark.read.schema(schema).parquet(path).inputFiles()
-    return len(files) == 1 and files[0].rstrip("/").endswith(path.rstrip("/"))
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(location).isFile()
 
 
 def start_catching_up(writer: DataStreamWriter, checkpoint: str) -> StreamingQuery:
