@@ -23,6 +23,8 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.llm.staging import Stage
+
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 WORD = re.compile(r"[^\W\d_]+")
 #: Indicators for the words before and after a candidate.
@@ -105,7 +107,7 @@ def find_secrets(docs: DataFrame, findings: DataFrame) -> DataFrame:
     Offsets count characters. False positives are returned too, with ``is_secret``
     false. Without labelled findings every candidate counts as a secret.
     """
-    found = candidates(docs, common_words(docs))
+    found = Stage(docs.sparkSession, "secrets").write(candidates(docs, common_words(docs)), "candidates")
     forest = fit_forest(found, findings)
     if forest is None:
         scored = found.withColumn("chance", F.lit(1.0))
