@@ -27,7 +27,7 @@ def test_ids_and_texts_match_the_library(spark, vocabulary, monkeypatch, block,
     monkeypatch.setattr(bpe, "PART_CHARS", part)
     texts = [*odd_texts(), None, "", "word " * 30_000, "x" * 5_000, " " * 999 + "a"]
     rows = [(i, t, "clash") for i, t in enumerate(texts)] + [(0, texts[0], None), (None, "no id", None)]
-    encoded = bpe.encode(spark.createDataFrame(rows, SCHEMA).repartition(3), vocabulary)
+    encoded = bpe.encode(spark.createDataFrame(rows, SCHEMA).repartition(3), vocabulary, decoded=True)
     got = encoded.select("*", bpe.decode(spark, "token_ids", vocabulary).alias("text")).collect()
     assert len(got) == len(rows)
     library = Tokenizer.from_str(vocabulary)
@@ -36,7 +36,7 @@ def test_ids_and_texts_match_the_library(spark, vocabulary, monkeypatch, block,
         ids = library.encode(known[r["doc_id"]] or "", add_special_tokens=False).ids
         assert np.frombuffer(r["token_ids"], "<u4").tolist() == ids
         assert r["n_tokens"] == len(ids)
-        assert r["text"] == library.decode(ids, skip_special_tokens=False) == (known[r["doc_id"]] or "")
+        assert r["decoded"] == r["text"] == library.decode(ids, skip_special_tokens=False) == (known[r["doc_id"]] or "")
 
 
 def test_incomplete_characters_decode_as_in_the_library(spark, vocabulary):

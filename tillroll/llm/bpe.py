@@ -151,9 +151,12 @@ def _block(ids: list, texts: list[str], vocabulary: str, groups: int, block: int
         "words": [None, *packed]})
 
 
-def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
+def encode(docs: DataFrame, vocabulary: str, *, decoded: bool = False) -> DataFrame:
     """Token ids of every whole text: ``doc_id, n_tokens, token_ids``.
 
+    With ``decoded``, the column ``decoded`` follows: the text read back from the
+    ids, as :func:`decode` gives it, but without passing the ids to other workers.
+
     ``token_ids`` holds the ids as little-endian unsigned 32-bit integers, the
     usual layout of training files. Null texts count as empty and have no ids.
     Every row gives a row, also when ids repeat or are null. Other columns of
@@ -161,6 +164,7 @@ def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(vocabulary)
+    table = spark.sparkContext.broadcast(pieces(vocabulary)) if decoded else None
     groups = docs.count() // DOCS_PER_GROUP + 1
 
     def split(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -202,19 +206,26 @@ def encode(docs: DataFrame, vocabulary: str) -> DataFrame:
             at += len(flat[-1])
         flat = np.concatenate(flat) if flat else np.zeros(0, np.uint32)
         ends = np.cumsum(counts)
-        return pd.DataFrame({"doc_id": ids, "token_ids": [
+        found = pd.DataFrame({"doc_id": ids, "token_ids": [
             _gather(flat, starts, sizes, codes[end - n:end]).astype("<u4").tobytes()
             for end, n in zip(ends, counts, strict=True)]})
+        if decoded:
+            found["decoded"] = pd.Series([_text(r, table.value) for r in found["token_ids"]], dtype=object)
+        return found
 
     source = docs.select(F.col("doc_id").cast("string"), F.coalesce("text", F.lit("")).alias("text"))
-    blocks = Stage(spark, "bpe").write(source.mapInPandas(
-        split, "block long, group int, ids array<string>, counts array<long>, numbers binary, words binary"), "blocks")
+    # The word numbers are the largest part. In buckets by block they stay where they are.
+    blocks = Stage(spark, "bpe").write_buckets(source.mapInPandas(
+        split, "block long, group int, ids array<string>, counts array<long>, numbers binary, words binary"),
+        "blocks", "block")
     words = (blocks.where("group >= 0").select("block", "group", "numbers", "words").groupBy("group")
              .applyInPandas(encode_words, "block long, numbers binary, sizes binary, token_ids binary"))
     encoded = (blocks.where("group < 0").select("block", "ids", "counts", "numbers").groupBy("block")
-               .cogroup(words.groupBy("block")).applyInPandas(join_back, "doc_id string, token_ids binary"))
+               .cogroup(words.groupBy("block")).applyInPandas(
+                   join_back, "doc_id string, token_ids binary" + ", decoded string" * decoded))
     return encoded.select(F.col("doc_id").cast(docs.schema["doc_id"].dataType).alias("doc_id"),
-                          (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids")
+                          (F.octet_length("token_ids") / 4).cast("long").alias("n_tokens"), "token_ids",
+                          *["decoded"] * decoded)
 
 
 def pieces(vocabulary: str) -> list[bytes]:
@@ -232,15 +243,18 @@ def pieces(vocabulary: str) -> list[bytes]:
     return [table.get(i, b"") for i in range(max(table) + 1)]
 
 
+def _text(token_ids: bytes, table: list[bytes]) -> str:
+    """The text whose ids are packed in ``token_ids``."""
+    return b"".join(map(table.__getitem__, np.frombuffer(token_ids, "<u4").tolist())).decode("utf-8", "replace")
+
+
 def decode(spark: SparkSession, token_ids: Column | str, vocabulary: str) -> Column:
     """Text of a ``token_ids`` column; incomplete UTF-8 becomes replacement characters."""
     table = spark.sparkContext.broadcast(pieces(vocabulary))
 
     @pandas_udf("string")
     def text(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        piece = table.value.__getitem__
         for rows in batches:
-            yield pd.Series([None if r is None else b"".join(map(piece, np.frombuffer(r, "<u4").tolist()))
-                             .decode("utf-8", "replace") for r in rows], dtype=object)
+            yield pd.Series([None if r is None else _text(r, table.value) for r in rows], dtype=object)
 
     return text(F.col(token_ids) if isinstance(token_ids, str) else token_ids)

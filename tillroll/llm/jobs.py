@@ -44,11 +44,10 @@ def mixed_sources(spark: SparkSession, folder: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, folder: str, vocabulary_path: str | None = None) -> DataFrame:
     """Digests of every document's token ids and of the text decoded from them."""
-    vocabulary = bpe.read_vocabulary(vocabulary_path)
-    encoded = bpe.encode(table(spark, folder, "documents"), vocabulary)
+    encoded = bpe.encode(table(spark, folder, "documents"), bpe.read_vocabulary(vocabulary_path), decoded=True)
     return encoded.select(
         "doc_id", "n_tokens", F.sha2("token_ids", 256).alias("ids_sha256"),
-        F.sha2(bpe.decode(spark, "token_ids", vocabulary), 256).alias("decoded_sha256"))
+        F.sha2("decoded", 256).alias("decoded_sha256"))
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:

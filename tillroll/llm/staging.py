@@ -9,6 +9,8 @@ that no later result reads; only folders that the same object wrote are removed.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.session import fresh_path
@@ -29,6 +31,20 @@ class Stage:
         self._written[name] = path
         return self.spark.read.schema(df.schema).parquet(path)
 
+    def write_buckets(self, df: DataFrame, name: str, column: str) -> DataFrame:
+        """Like :meth:`write`, but cut by ``column`` into buckets.
+
+        Grouping or joining the stored table by ``column`` then needs no shuffle
+        of it. There are as many buckets as a shuffle has partitions.
+        """
+        path, table = f"{self.root}/{name}", f"{name}_{uuid.uuid4().hex}"
+        buckets = int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        df.write.format("parquet").bucketBy(buckets, column).option("path", path).saveAsTable(table)
+        self._written[name] = path
+        stored = self.spark.table(table)
+        self.spark.sql(f"DROP TABLE {table}")  # only the name: files at a path of their own stay
+        return stored
+
     def drop(self, *names: str) -> None:
         """Remove tables that this stage wrote and nothing reads any more."""
         for name in names:
