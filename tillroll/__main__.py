@@ -8,6 +8,7 @@ The output folder must not exist yet; nothing is overwritten.
 from __future__ import annotations
 
 import argparse
+import datetime as dt
 import inspect
 
 from pyspark.sql import SparkSession
@@ -28,11 +29,18 @@ def main(argv: list[str] | None = None) -> None:
     parser.add_argument("folder", help="folder holding <table>.parquet")
     parser.add_argument("output", help="new folder for the result")
     parser.add_argument("--master", default=None, help="Spark master, for example local[*]")
+    parser.add_argument("--as-of", type=dt.date.fromisoformat, metavar="YYYY-MM-DD",
+                        help="reporting date, for jobs with ages or recency")
     args = parser.parse_args(argv)
+    job, options = getattr(jobs, args.job), {}
+    if args.as_of:
+        if "as_of" not in inspect.signature(job).parameters:
+            parser.error(f"{args.job} takes no reporting date")
+        options["as_of"] = args.as_of
     created = SparkSession.getActiveSession() is None
     spark = build_session(args.master, f"tillroll-{args.job}")
     try:
-        getattr(jobs, args.job)(spark, args.folder).write.mode("errorifexists").parquet(args.output)
+        job(spark, args.folder, **options).write.mode("errorifexists").parquet(args.output)
     finally:
         if created:
             spark.stop()

@@ -7,13 +7,16 @@ write or collect it. Jobs that keep state (published tables, streaming
 progress) keep it below the session's checkpoint directory, see
 :func:`tillroll.session.shared_dir`.
 
-The reporting date of age and recency is the library default,
-:data:`tillroll.functions.DEFAULT_AS_OF`.
+Jobs with ages or recency take the reporting date as ``as_of``, by default
+:data:`tillroll.functions.DEFAULT_AS_OF`; ``None`` means today. Live reports
+always use the default.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import hashlib
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -22,6 +25,7 @@ from tillroll.plans import (
     approximate,
     contribution,
     deliveries,
+    history,
     lifecycle,
     performance,
     quality,
@@ -138,10 +142,11 @@ def product_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
     return lifecycle.product_lifecycle(t.fact_sales, t.dim_products)
 
 
-def customer_lifecycle(spark: SparkSession, folder: str) -> DataFrame:
+def customer_lifecycle(spark: SparkSession, folder: str,
+                       as_of: dt.date | None = DEFAULT_AS_OF) -> DataFrame:
     """Per customer version: months from creation to first order, and recency."""
     t = read_star(spark, folder)
-    return lifecycle.customer_lifecycle(t.fact_sales, t.dim_customers, DEFAULT_AS_OF)
+    return lifecycle.customer_lifecycle(t.fact_sales, t.dim_customers, as_of)
 
 
 # Part to whole -------------------------------------------------------------
@@ -195,17 +200,19 @@ def customer_segments(spark: SparkSession, folder: str) -> DataFrame:
     return segmentation.customer_segments(t.fact_sales, t.dim_customers)
 
 
-def age_group_customers(spark: SparkSession, folder: str) -> DataFrame:
+def age_group_customers(spark: SparkSession, folder: str,
+                        as_of: dt.date | None = DEFAULT_AS_OF) -> DataFrame:
     """Registered customers per age group."""
     return segmentation.age_group_customers(read_table(spark, folder, "dim_customers"),
-                                            DEFAULT_AS_OF)
+                                            as_of)
 
 
-def age_group_category_sales(spark: SparkSession, folder: str) -> DataFrame:
+def age_group_category_sales(spark: SparkSession, folder: str,
+                             as_of: dt.date | None = DEFAULT_AS_OF) -> DataFrame:
     """Sales and buyers per age group and category."""
     t = read_star(spark, folder)
     return segmentation.age_group_category_sales(t.fact_sales, t.dim_customers, t.dim_products,
-                                                 DEFAULT_AS_OF)
+                                                 as_of)
 
 
 def vip_qualification_month(spark: SparkSession, folder: str) -> DataFrame:
@@ -215,32 +222,44 @@ def vip_qualification_month(spark: SparkSession, folder: str) -> DataFrame:
 
 # Reports -------------------------------------------------------------------
 
-def customer_report(spark: SparkSession, folder: str) -> DataFrame:
+def customer_report(spark: SparkSession, folder: str,
+                    as_of: dt.date | None = DEFAULT_AS_OF) -> DataFrame:
     """One profile per customer."""
     t = read_star(spark, folder)
-    return reports.customer_report(t.fact_sales, t.dim_customers, DEFAULT_AS_OF)
+    return reports.customer_report(t.fact_sales, t.dim_customers, as_of)
 
 
-def product_report(spark: SparkSession, folder: str) -> DataFrame:
+def product_report(spark: SparkSession, folder: str,
+                   as_of: dt.date | None = DEFAULT_AS_OF) -> DataFrame:
     """One profile per product."""
     t = read_star(spark, folder)
-    return reports.product_report(t.fact_sales, t.dim_products, DEFAULT_AS_OF)
+    return reports.product_report(t.fact_sales, t.dim_products, as_of)
 
 
-def category_report(spark: SparkSession, folder: str) -> DataFrame:
+def category_report(spark: SparkSession, folder: str,
+                    as_of: dt.date | None = DEFAULT_AS_OF) -> DataFrame:
     """One profile per category."""
     t = read_star(spark, folder)
-    return reports.category_report(t.fact_sales, t.dim_products, DEFAULT_AS_OF)
+    return reports.category_report(t.fact_sales, t.dim_products, as_of)
 
 
-def customer_type_summary(spark: SparkSession, folder: str) -> DataFrame:
+def customer_type_summary(spark: SparkSession, folder: str,
+                          as_of: dt.date | None = DEFAULT_AS_OF) -> DataFrame:
     """Totals per customer type of the customer report."""
-    return reports.customer_type_summary(customer_report(spark, folder))
+    return reports.customer_type_summary(customer_report(spark, folder, as_of))
 
 
-def product_segment_summary(spark: SparkSession, folder: str) -> DataFrame:
+def product_segment_summary(spark: SparkSession, folder: str,
+                            as_of: dt.date | None = DEFAULT_AS_OF) -> DataFrame:
     """Totals per product segment of the product report."""
-    return reports.product_segment_summary(product_report(spark, folder))
+    return reports.product_segment_summary(product_report(spark, folder, as_of))
+
+
+def report_history(spark: SparkSession, folder: str,
+                   reporting_dates: Iterable[dt.date] = history.YEAR_ENDS) -> DataFrame:
+    """Publish both reports as of each date; return their types and segments."""
+    root = _state_root(spark, "report_history", folder)
+    return history.report_history(spark, read_star(spark, folder), root, reporting_dates)
 
 
 def order_summary(spark: SparkSession, folder: str) -> DataFrame:
@@ -256,10 +275,11 @@ def business_measures_overview(spark: SparkSession, folder: str) -> DataFrame:
     return quality.business_measures_overview(t.fact_sales, t.dim_customers, t.dim_products)
 
 
-def date_range_exploration(spark: SparkSession, folder: str) -> DataFrame:
+def date_range_exploration(spark: SparkSession, folder: str,
+                           as_of: dt.date | None = DEFAULT_AS_OF) -> DataFrame:
     """Span of order dates, undated lines and range of ages."""
     t = read_star(spark, folder)
-    return quality.date_range_exploration(t.fact_sales, t.dim_customers, DEFAULT_AS_OF)
+    return quality.date_range_exploration(t.fact_sales, t.dim_customers, as_of)
 
 
 def dimension_exploration(spark: SparkSession, folder: str) -> DataFrame:
@@ -345,10 +365,11 @@ def silver_layer_build(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.build_silver(spark, read_landing(spark, folder), root)
 
 
-def analytics_batch_run(spark: SparkSession, folder: str) -> DataFrame:
+def analytics_batch_run(spark: SparkSession, folder: str,
+                        as_of: dt.date | None = DEFAULT_AS_OF) -> DataFrame:
     """Run and publish the nine core analyses; return their result sizes."""
     root = _state_root(spark, "analyses", folder)
-    return warehouse.run_analyses(spark, read_star(spark, folder), root, DEFAULT_AS_OF)
+    return warehouse.run_analyses(spark, read_star(spark, folder), root, as_of)
 
 
 # Approximate distinct counts -----------------------------------------------

@@ -5,9 +5,8 @@ ones, dated before the previous delivery arrived. Late lines change totals
 that earlier reports already showed, so their share per delivery is worth
 watching.
 
-Deliveries are few (one per drop), so the previous arrival is a window over
-one row per delivery, and the per-delivery table is broadcast, after the
-usual size check, to the parsed lines.
+The table of deliveries grows with the history. It is broadcast to the parsed
+lines only after the usual size check.
 """
 
 from __future__ import annotations
@@ -20,6 +19,22 @@ from tillroll.operators import join_dimension
 from tillroll.sources.landing import load_file_rows, load_rows_sql
 
 
+def with_previous_arrival(deliveries: DataFrame) -> DataFrame:
+    """``deliveries`` with ``previous_received_at``, the arrival before each one's own.
+
+    The arrivals of each day are ordered on their own. Only one row per day,
+    its last arrival, is ordered over the whole history.
+    """
+    day = F.to_date("received_at")
+    last = deliveries.groupBy(day.alias("day")).agg(F.max("received_at").alias("last_arrival"))
+    earlier = last.select("day", F.lag("last_arrival").over(Window.orderBy("day")).alias("earlier_day"))
+    same_day = F.lag("received_at").over(Window.partitionBy("day").orderBy("received_at", "batch_id"))
+    return (deliveries.withColumn("day", day).withColumn("same_day", same_day)
+            .join(earlier, "day", "left")
+            .select("batch_id", "received_at",
+                    F.coalesce("same_day", "earlier_day").alias("previous_received_at")))
+
+
 def delivery_lateness(lines: DataFrame) -> DataFrame:
     """Per delivery with a sales file: valid lines, late lines and their sales.
 
@@ -29,8 +44,7 @@ def delivery_lateness(lines: DataFrame) -> DataFrame:
     """
     deliveries = (lines.where(F.col("file_name").endswith("/fact_sales.csv"))
                   .groupBy("batch_id").agg(F.min("received_at").alias("received_at")))
-    previous = F.lag("received_at").over(Window.orderBy("received_at", "batch_id"))
-    deliveries = deliveries.withColumn("previous_received_at", previous)
+    deliveries = with_previous_arrival(deliveries)
     rows = load_file_rows(lines, "fact_sales").select("batch_id", "order_date", "sales_amount")
     joined = join_dimension(rows, deliveries, "batch_id", "batch_id",
                             ["previous_received_at"])

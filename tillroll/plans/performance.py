@@ -32,16 +32,30 @@ from tillroll.functions import (
 from tillroll.operators import join_dimension
 
 
-def yearly_performance(lines: DataFrame, entity: str | list[str]) -> DataFrame:
-    """Yearly totals of dated ``lines`` per ``entity`` with both comparisons.
+def yearly_totals(sales: DataFrame, key: str) -> DataFrame:
+    """``years, <key>, total_sales`` of the dated lines."""
+    return (sales.where(F.col("order_date").isNotNull())
+            .groupBy(F.year("order_date").alias("years"), key)
+            .agg(F.sum("sales_amount").alias("total_sales")))
 
-    ``entity`` is one column or several. Returns ``years, <entity>,
-    total_sales, avg_sale, past_sale, pct_vs_avg, pct_vs_past``.
+
+def yearly_product_totals(sales: DataFrame, products: DataFrame, columns: list[str]) -> DataFrame:
+    """Yearly totals per ``columns`` of the product dimension.
+
+    Lines are folded to their year and product key first, so the dimension
+    meets one row for each of these instead of every line.
+    """
+    joined = join_dimension(yearly_totals(sales, "product_key"), products,
+                            "product_key", "product_key", columns)
+    return joined.groupBy("years", *columns).agg(F.sum("total_sales").alias("total_sales"))
+
+
+def yearly_performance(yearly: DataFrame, *keys: str) -> DataFrame:
+    """The totals ``yearly`` per year and ``keys`` with both comparisons.
+
+    Returns ``years, <keys>, total_sales, avg_sale, past_sale, pct_vs_avg,
+    pct_vs_past``.
     """
-    keys = [entity] if isinstance(entity, str) else list(entity)
-    yearly = (lines.where(F.col("order_date").isNotNull())
-              .groupBy(F.year("order_date").alias("years"), *keys)
-              .agg(F.sum("sales_amount").alias("total_sales")))
     whole = Window.partitionBy(*keys)
     ordered = whole.orderBy("years")
     return (yearly
@@ -59,9 +73,7 @@ def product_performance(sales: DataFrame, products: DataFrame) -> DataFrame:
     form the NULL name. The percentages are printed as text followed by
     ``%`` (just ``%`` when there is no base).
     """
-    lines = join_dimension(sales.where(F.col("order_date").isNotNull()), products,
-                           "product_key", "product_key", ["product_name"])
-    perf = yearly_performance(lines, "product_name")
+    perf = yearly_performance(yearly_product_totals(sales, products, ["product_name"]), "product_name")
     return (perf
             .select("years", "product_name", "total_sales", "avg_sale", "past_sale",
                     percent_text("pct_vs_avg").alias("cmp_ts_as"),
@@ -114,9 +126,7 @@ FROM p ORDER BY product_name NULLS FIRST, years
 
 def category_performance(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Yearly sales per category against its average and previous selling year."""
-    lines = join_dimension(sales.where(F.col("order_date").isNotNull()), products,
-                           "product_key", "product_key", ["category"])
-    perf = yearly_performance(lines, "category")
+    perf = yearly_performance(yearly_product_totals(sales, products, ["category"]), "category")
     return (perf
             .select("years", "category", "total_sales", "avg_sale", "past_sale",
                     "pct_vs_avg", "pct_vs_past",
@@ -145,7 +155,7 @@ def customer_yearly_performance(sales: DataFrame) -> DataFrame:
     Lines are folded to (year, customer) before the window, so even an
     account with a large share of all lines is only a handful of rows there.
     """
-    perf = yearly_performance(sales, "customer_key")
+    perf = yearly_performance(yearly_totals(sales, "customer_key"), "customer_key")
     return perf.select("years", "customer_key", "total_sales", "avg_sale", "past_sale",
                        "pct_vs_avg", "pct_vs_past",
                        versus_average(F.col("pct_vs_avg")).alias("vs_avg"),
@@ -159,9 +169,8 @@ CUSTOMER_YEARLY_PERFORMANCE_SQL = _YEARLY_SQL.format(
 
 def subcategory_performance(sales: DataFrame, products: DataFrame) -> DataFrame:
     """Yearly sales per (category, subcategory) against its average and previous year."""
-    lines = join_dimension(sales.where(F.col("order_date").isNotNull()), products,
-                           "product_key", "product_key", ["category", "subcategory"])
-    perf = yearly_performance(lines, ["category", "subcategory"])
+    yearly = yearly_product_totals(sales, products, ["category", "subcategory"])
+    perf = yearly_performance(yearly, "category", "subcategory")
     return (perf
             .select("years", "category", "subcategory", "total_sales", "avg_sale", "past_sale",
                     "pct_vs_avg", "pct_vs_past",

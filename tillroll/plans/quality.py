@@ -154,24 +154,23 @@ WHERE normal_form IN (SELECT normal_form FROM v GROUP BY 1 HAVING count(*) >= 2)
 
 
 def column_profile(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
-    """Rows, NULLs and distinct non-NULL values of every star table column."""
+    """Rows, NULLs and distinct non-NULL values of every star table column.
+
+    Each column is read alone and folded to one row per value, which gives all
+    three counts. Distinct counts of many columns in one aggregate would copy
+    every row once per column.
+    """
     out = None
     for table, df in (("fact_sales", sales), ("dim_customers", customers),
                       ("dim_products", products)):
-        aggs = [F.count(F.lit(1)).alias("__rows")]
         for c in df.columns:
-            aggs += [F.count(c).alias(f"{c}__filled"), F.count_distinct(c).alias(f"{c}__distinct")]
-        one = df.agg(*aggs)
-        rows = F.explode(F.array(*[
-            F.struct(F.lit(c).alias("column_name"),
-                     F.col(f"{c}__filled").alias("filled"),
-                     F.col(f"{c}__distinct").alias("distinct_count"))
-            for c in df.columns]))
-        prof = (one.select(F.col("__rows").alias("row_count"), rows.alias("p"))
-                .select(F.lit(table).alias("table_name"), F.col("p.column_name").alias("column_name"),
-                        "row_count", (F.col("row_count") - F.col("p.filled")).alias("null_count"),
-                        F.col("p.distinct_count").alias("distinct_count")))
-        out = prof if out is None else out.unionByName(prof)
+            values = df.groupBy(F.col(c).alias("value")).agg(F.count(F.lit(1)).alias("n"))
+            prof = values.agg(
+                F.coalesce(F.sum("n"), F.lit(0)).alias("row_count"),
+                F.coalesce(F.sum(F.when(F.col("value").isNull(), F.col("n"))), F.lit(0)).alias("null_count"),
+                F.count("value").alias("distinct_count"),
+            ).select(F.lit(table).alias("table_name"), F.lit(c).alias("column_name"), "*")
+            out = prof if out is None else out.unionByName(prof)
     return out
 
 
