@@ -12,10 +12,12 @@ def components(stage: Stage, edges: DataFrame, name: str) -> DataFrame:
     """``(node, component)`` for every node of ``edges (a, b)``.
 
     ``component`` is one of the component's nodes. In each round every node moves
-    to the neighbour, or itself, that comes first in a random order, and the edges
-    are redrawn between the places reached. That shrinks a connected part by a
-    constant factor on average, also a long chain, so the rounds grow with the
-    logarithm of the largest part. Each round is written to shared storage. Hubs
+    to the neighbour, or itself, that comes first in an order, and the edges are
+    redrawn between the places reached. Two rounds of three order the nodes by
+    number, which folds a star around its smallest node at once. The third round
+    takes a random order: that shrinks a connected part by a constant factor on
+    average, also a long chain, so the rounds grow with the logarithm of the
+    largest part. Each round is written to shared storage. Hubs
     are harmless: minima are taken before the shuffle, and the joins split large
     keys.
     """
@@ -25,7 +27,8 @@ def components(stage: Stage, edges: DataFrame, name: str) -> DataFrame:
     while not edges.isEmpty():
         k = len(moves)
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        place = lambda c: F.struct(F.xxhash64(c, F.lit(k)).alias("turn"), F.col(c).alias("to"))
+        turn = lambda c: F.xxhash64(c, F.lit(k)) if k % 3 == 2 else F.col(c)
+        place = lambda c: F.struct(turn(c).alias("turn"), F.col(c).alias("to"))
         moved = stage.write(both.groupBy("a").agg(F.min(place("b")).alias("next"))
                             .select(F.col("a").alias("node"), F.least("next", place("a"))["to"].alias("to")),
                             f"{name}-moves-{k}")

@@ -199,7 +199,7 @@ def near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 80) -> Da
 
     def verify(rows: pd.DataFrame) -> pd.DataFrame:
         found = []
-        for _, unit in rows.groupby("unit"):
+        for _, unit in rows.sort_values("node").groupby("unit"):
             held = {}
             for node, digest, text in zip(unit["node"], unit["digest"], unit["text"], strict=True):
                 if node not in held and xxhash.xxh3_128_digest((s := ngrams(text, words)).tobytes()) == digest:
