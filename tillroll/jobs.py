@@ -23,8 +23,11 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.functions import DEFAULT_AS_OF
 from tillroll.plans import (
     approximate,
+    baskets,
+    buyers,
     contribution,
     deliveries,
+    forecast,
     history,
     lifecycle,
     performance,
@@ -372,6 +375,29 @@ def analytics_batch_run(spark: SparkSession, folder: str,
     return warehouse.run_analyses(spark, read_star(spark, folder), root, as_of)
 
 
+# Outlook ------------------------------------------------------------------
+
+def sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly sales forecast per category for 2025, with a backtest on 2024."""
+    t = read_star(spark, folder)
+    return forecast.sales_forecast(t.fact_sales, t.dim_products)
+
+
+def product_recommendations(spark: SparkSession, folder: str) -> DataFrame:
+    """Five products that each buyer hasn't bought yet, checked against later purchases."""
+    return buyers.product_recommendations(read_table(spark, folder, "fact_sales"))
+
+
+def customer_return_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Each buyer's estimated chance of ordering again within six months, and what happened."""
+    return buyers.customer_return_scores(read_table(spark, folder, "fact_sales"))
+
+
+def basket_rules(spark: SparkSession, folder: str) -> DataFrame:
+    """Rules saying that orders with certain products often hold another one too."""
+    return baskets.basket_rules(read_table(spark, folder, "fact_sales"))
+
+
 # Approximate distinct counts -----------------------------------------------
 
 def approx_product_reach(spark: SparkSession, folder: str) -> DataFrame:
