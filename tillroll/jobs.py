@@ -30,6 +30,7 @@ from tillroll.plans import (
     forecast,
     history,
     lifecycle,
+    loading,
     performance,
     quality,
     reports,
@@ -362,6 +363,12 @@ def warehouse_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.full_refresh(spark, read_landing(spark, folder), root)
 
 
+def warehouse_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Add new deliveries to the star tables; return all sales with their current names."""
+    root = _state_root(spark, "incremental", folder)
+    return loading.load_deliveries(spark, read_landing(spark, folder), root)
+
+
 def silver_layer_build(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the cleaned middle layer of all deliveries; return its table sizes."""
     root = _state_root(spark, "silver", folder)
