@@ -1,5 +1,7 @@
 import random
 
+from pyspark.ml.linalg import Vectors
+
 from tillroll.llm import secrets
 
 
@@ -25,3 +27,12 @@ def test_forest_tells_secrets_from_lookalikes(spark):
     assert sum(got[i]["is_secret"] == bool(y) for i, _, y in held_out) >= 0.98 * len(held_out)
     assert all(r["is_secret"] for r in secrets.find_secrets(table, labels.limit(0)).collect())
     assert secrets.find_secrets(table.limit(0), labels).count() == 0
+
+
+def test_rare_secrets_are_learned_from_a_small_sample(spark):
+    found = spark.range(3000).selectExpr("id as doc_id", "0 as start", "array(double(id % 1000 = 7), double(id % 5)) as features")
+    findings = found.selectExpr("doc_id", "start", "int(doc_id % 1000 = 7) as is_secret")
+    forest = secrets.fit_forest(found, findings, max_findings=40)
+    assert forest.predict(Vectors.dense(1.0, 2.0)) == 1
+    assert forest.predict(Vectors.dense(0.0, 2.0)) == 0
+    assert secrets.fit_forest(found, findings.where("is_secret = 0"), max_findings=40) is None

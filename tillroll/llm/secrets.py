@@ -89,16 +89,22 @@ def candidates(docs: DataFrame, words: list[str]) -> DataFrame:
 def fit_forest(found: DataFrame, findings: DataFrame, max_findings: int = 20_000) -> RandomForestClassificationModel | None:
     """A forest fitted on candidates that ``findings (doc_id, start, is_secret)`` labels.
 
-    At most ``max_findings`` are used, those with the smallest hashes. Findings
-    with nulls or without a candidate are left out; with fewer than two classes
-    there is nothing to learn and the result is None.
+    Of secrets and of harmless findings, at most half of ``max_findings`` each are
+    used, those with the smallest hashes. They weigh as much as all of their class,
+    so a rare class is neither missed nor overrated. Findings with nulls or without
+    a candidate are left out; if they are all of one class, there is nothing to
+    learn and the result is None.
     """
     labels = findings.where("is_secret is not null").select("doc_id", "start", F.col("is_secret").cast("double").alias("label"))
-    sample = (found.join(labels, ["doc_id", "start"]).orderBy(F.xxhash64("doc_id", "start"), "label").limit(max_findings)
-              .select(array_to_vector("features").alias("features"), "label"))
-    if sample.select("label").distinct().count() < 2:
+    labelled = Stage(found.sparkSession, "findings").write(found.join(labels, ["doc_id", "start"]), "labelled")
+    sizes = {r["label"]: r["count"] for r in labelled.groupBy("label").count().collect()}
+    if len(sizes) < 2:
         return None
-    return RandomForestClassifier(numTrees=30, maxDepth=8, seed=1).fit(sample)
+    most = max(1, max_findings // 2)
+    samples = [labelled.where(F.col("label") == label).orderBy(F.xxhash64("doc_id", "start")).limit(most)
+               .select(array_to_vector("features").alias("features"), "label", F.lit(max(1.0, size / most)).alias("weight"))
+               for label, size in sorted(sizes.items())]
+    return RandomForestClassifier(numTrees=30, maxDepth=8, seed=1, weightCol="weight").fit(samples[0].union(samples[1]))
 
 
 def find_secrets(docs: DataFrame, findings: DataFrame) -> DataFrame:
