@@ -36,3 +36,11 @@ def test_rare_secrets_are_learned_from_a_small_sample(spark):
     assert forest.predict(Vectors.dense(1.0, 2.0)) == 1
     assert forest.predict(Vectors.dense(0.0, 2.0)) == 0
     assert secrets.fit_forest(found, findings.where("is_secret = 0"), max_findings=40) is None
+
+
+def test_short_values_and_other_characters_are_candidates():
+    # All passwords are made up for the test.
+    for text, value in [("password=hun!ter2, then", "hun!ter2"), ('"pwd": "a b$c"', "a b$c"), ("The Password is x.Y@9 now", "x.Y@9"),
+                        ("pin: 7", "7"), ("secret => 'p.q'", "p.q"), ('token = "0123456789abcdef!$xyz"', "0123456789abcdef!$xyz")]:
+        assert value in [text[a:b] for a, b in secrets.spans(text)]
+    assert secrets.spans("plain words, nothing else") == []

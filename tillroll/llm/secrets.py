@@ -1,6 +1,7 @@
-"""Secret scan: long tokens, and a random forest that removes false positives.
+"""Secret scan: long tokens and assigned values, and a random forest that removes false positives.
 
-Any run of 16 or more characters that keys and tokens are made of is a candidate.
+Any run of 16 or more characters that keys and tokens are made of is a candidate,
+and so is any value, however short, that is assigned or follows a credential's name.
 Most are harmless: numbers, addresses, words without spaces, file hashes. A random
 forest learns from labelled findings which are secrets, by
 
@@ -26,6 +27,12 @@ from pyspark.sql import functions as F
 from tillroll.llm.staging import Stage
 
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+_VALUE = r"""(?:"([^"\n]+)"|'([^'\n]+)'|([^\s"'=:,;](?:\S*[^\s,;])?))"""
+#: A value after = or :, as in key=value, "key": "value" and key => 'value'.
+ASSIGNED = re.compile(r"[=:]>?[ \t]*" + _VALUE)
+CREDENTIALS = ("password", "passwd", "passphrase", "pwd", "secret", "token", "credential", "key")
+#: A value after a credential's name alone, as in "the password is value".
+NAMED = re.compile(rf"(?:{'|'.join(CREDENTIALS)})s?[ \t]+(?:is[ \t]+)?" + _VALUE, re.IGNORECASE)
 WORD = re.compile(r"[^\W\d_]+")
 #: Indicators for the words before and after a candidate.
 NEIGHBOURS = 32
@@ -33,6 +40,17 @@ NEIGHBOURS = 32
 DICTIONARY, LEAST_LETTERS = 20_000, 3
 
 
+def spans(text: str) -> list[tuple[int, int]]:
+    """Start and end of every candidate in ``text``; of those with the same start, the longest."""
+    found = {m.start(): m.end() for m in CANDIDATE.finditer(text)}
+    low = text.lower()
+    for pattern in (ASSIGNED, NAMED) if any(name in low for name in CREDENTIALS) else (ASSIGNED,):
+        for m in pattern.finditer(text):
+            start, end = m.span(m.lastindex)
+            found[start] = max(end, found.get(start, 0))
+    return sorted(found.items())
+
+
 def common_words(docs: DataFrame, limit: int = DICTIONARY) -> list[str]:
     """The words that most documents of ``docs`` contain, at most ``limit``."""
     def distinct(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -77,9 +95,9 @@ def candidates(docs: DataFrame, words: list[str]) -> DataFrame:
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for b in batches:
-            yield pd.DataFrame([(doc_id, m.start(), m.end() - m.start(), describe(text, *m.span(), shared.value))
+            yield pd.DataFrame([(doc_id, start, end - start, describe(text, start, end, shared.value))
                                 for doc_id, text in zip(b["doc_id"], b["text"], strict=True)
-                                for m in CANDIDATE.finditer(text or "")], columns=["doc_id", "start", "length", "features"])
+                                for start, end in spans(text or "")], columns=["doc_id", "start", "length", "features"])
 
     return (docs.select(F.col("doc_id").cast("string"), "text")
             .mapInPandas(find, "doc_id string, start int, length int, features array<double>")
