@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.llm import bpe, exact, language, mixing, near, neighbours, quality, toxicity
+from tillroll.llm import bpe, exact, language, merkle, mixing, near, neighbours, quality, simhash, toxicity, vector_codes
 from tillroll.llm.labelled import fold
 
 
@@ -78,3 +78,26 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth vector."""
     return neighbours.nearest(table(spark, folder, "embeddings"), F.col("vec_id") % 20 == 0, 20)
+
+
+def vector_codes_of_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """A code of four bytes for every vector, and how far the codes are from the vectors."""
+    return vector_codes.compress(table(spark, folder, "embeddings"))
+
+
+def fingerprint_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """The fingerprint of every document, and the group of documents with similar ones."""
+    return simhash.near_duplicates(table(spark, folder, "documents"))
+
+
+def document_manifest(docs: DataFrame, found_n_chars: str) -> DataFrame:
+    """Check documents against their manifest, which has a tree for each language.
+
+    ``found_n_chars`` names the column with the lengths that are on record today; the
+    manifest vouches for ``n_chars``. Proofs are returned as digests.
+    """
+    fields = ["doc_id", "source", "lang", "n_chars", "text"]
+    checked = merkle.audit(docs, published=fields, found=[found_n_chars if f == "n_chars" else f for f in fields],
+                           group="lang", order="doc_id")
+    return checked.select("doc_id", "leaf", "subroot", "root", F.sha2(merkle.siblings("proof"), 256).alias("proof_sha256"),
+                          "folded_root", "verified")
