@@ -18,12 +18,15 @@ import pytest
 from tillroll import jobs
 from tillroll.plans import (
     contribution,
+    cube,
     deliveries,
     lifecycle,
+    margin,
     performance,
     quality,
     reports,
     retention,
+    rhythm,
     segmentation,
     trends,
     warehouse,
@@ -31,7 +34,7 @@ from tillroll.plans import (
 from tillroll.sources import landing
 
 MODULES = (trends, retention, performance, contribution, segmentation, reports, quality, landing,
-           warehouse, deliveries, lifecycle)
+           warehouse, deliveries, lifecycle, margin, cube, rhythm)
 STREAMS = {"stream_sales_trend": "sales_trend", "stream_running_sales": "running_sales",
            "stream_category_contribution": "category_contribution",
            "stream_customer_report": "customer_report", "stream_product_report": "product_report",

@@ -26,15 +26,19 @@ from tillroll.plans import (
     baskets,
     buyers,
     contribution,
+    cube,
     deliveries,
     forecast,
     history,
     lifecycle,
     loading,
+    margin,
+    order_values,
     performance,
     quality,
     reports,
     retention,
+    rhythm,
     segmentation,
     trends,
     warehouse,
@@ -382,6 +386,36 @@ def analytics_batch_run(spark: SparkSession, folder: str,
     return warehouse.run_analyses(spark, read_star(spark, folder), root, as_of)
 
 
+# Pivots, margins and buying habits ------------------------------------------
+
+def sales_cube(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales, orders and buyers by month, country and category with every subtotal."""
+    t = read_star(spark, folder)
+    return cube.sales_cube(t.fact_sales, t.dim_customers, t.dim_products)
+
+
+def product_margin(spark: SparkSession, folder: str) -> DataFrame:
+    """Yearly margin per catalogue number, at the cost valid on each order date."""
+    t = read_star(spark, folder)
+    return margin.product_margin(t.fact_sales, t.dim_products)
+
+
+def order_value_percentiles(spark: SparkSession, folder: str) -> DataFrame:
+    """Median and 90th percentile of order value per country and period."""
+    t = read_star(spark, folder)
+    return order_values.order_value_percentiles(t.fact_sales, t.dim_customers)
+
+
+def buying_sprees(spark: SparkSession, folder: str) -> DataFrame:
+    """Runs of each buyer's orders with no gap over 30 days."""
+    return rhythm.buying_sprees(read_table(spark, folder, "fact_sales"))
+
+
+def repurchase_waits(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of buyers still waiting to buy again after so many days."""
+    return rhythm.repurchase_waits(read_table(spark, folder, "fact_sales"))
+
+
 # Outlook ------------------------------------------------------------------
 
 def sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
