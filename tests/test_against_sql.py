@@ -32,9 +32,10 @@ from tillroll.plans import (
     warehouse,
 )
 from tillroll.sources import landing
+from tillroll.streaming import dashboard
 
 MODULES = (trends, retention, performance, contribution, segmentation, reports, quality, landing,
-           warehouse, deliveries, lifecycle, margin, cube, rhythm)
+           warehouse, deliveries, lifecycle, margin, cube, rhythm, dashboard)
 STREAMS = {"stream_sales_trend": "sales_trend", "stream_running_sales": "running_sales",
            "stream_category_contribution": "category_contribution",
            "stream_customer_report": "customer_report", "stream_product_report": "product_report",

@@ -51,6 +51,15 @@ def test_pieces_of_a_delivery_add_only_their_new_lines(spark, scratch):
     assert quarantined_lines(spark, scratch).count() == 1
 
 
+def test_a_line_sent_again_with_another_text_is_set_aside(spark, scratch):
+    day = dt.datetime(2024, 1, 1)
+    other = GOOD_SALES.replace("300", "999")
+    for sales in ([GOOD_SALES], [other, GOOD_SALES], [other, GOOD_SALES]):
+        found = load_deliveries(spark, frame(spark, delivery(1, day, sales)), scratch)
+    assert sorted((r.line_no, r.sales_amount) for r in found.collect()) == [(2, 300), (3, 300)]
+    assert [(r.line_no, r.line, r.reason) for r in quarantined_lines(spark, scratch).collect()] == [(2, other, "changed_line")]
+
+
 def test_nothing_delivered_gives_no_sales(spark, scratch):
     assert load_deliveries(spark, frame(spark, []), scratch).count() == 0
 

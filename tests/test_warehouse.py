@@ -134,3 +134,22 @@ def test_unknown_keys_spread_over_tasks_give_the_same_report(spark):
         assert report() == small
     finally:
         spark.conf.unset("tillroll.join.broadcastMaxRows")
+
+
+def test_simultaneous_writers_all_publish_and_sets_stay_whole(spark, tmp_path):
+    from concurrent.futures import ThreadPoolExecutor
+
+    from tillroll.sources.published import publish, read_current
+
+    root = str(tmp_path)
+
+    def write(i: int) -> None:
+        rows = spark.createDataFrame([(i,)], "writer int")
+        publish(spark, root, {"a": rows, "b": rows, f"own_{i}": rows}, f"v{i}")
+
+    with ThreadPoolExecutor(6) as pool:
+        list(pool.map(write, range(12)))
+    versions = current_versions(spark, root)
+    assert {t for t in versions if t.startswith("own_")} == {f"own_{i}" for i in range(12)}
+    assert versions["a"][0] == versions["b"][0]
+    assert read_current(spark, root, "a").first() == read_current(spark, root, "b").first()

@@ -499,3 +499,9 @@ def stream_product_report(spark: SparkSession, folder: str) -> DataFrame:
     root = _state_root(spark, "stream_product_report", folder)
     report = streaming.product_report(read_table(spark, folder, "dim_products"), DEFAULT_AS_OF)
     return report.run(spark, _sales_source(folder), root)
+
+
+def stream_sales_dashboard(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales by month, country and category kept current as deliveries arrive."""
+    root = _state_root(spark, "stream_sales_dashboard", folder)
+    return streaming.sales_dashboard(spark, f"{folder.rstrip('/')}/landing_lines.parquet", root)

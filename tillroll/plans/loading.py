@@ -27,11 +27,20 @@ _LINE = ["batch_id", "file_name", "line_no", "received_at"]
 _KEYS = {"dim_customers": "customer_key", "dim_products": "product_key"}
 
 
+#: Reason of a line that an earlier load has taken with another text.
+CHANGED = "changed_line"
+
+
 def _data_lines(lines: DataFrame, table: str) -> DataFrame:
-    """Parsed data lines of ``table``'s files; only rejected ones keep their text."""
+    """Parsed data lines of ``table``'s files; only rejected ones keep their text.
+
+    ``line_hash`` tells whether a line that comes again is still the same.
+    """
     parsed = parse_table_lines(lines, table)
-    parsed = parsed.withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line")))
-    return keep(parsed, ~F.col("is_header"), [*_LINE, "line", "reason", *STAR_SCHEMAS[table].fieldNames()])
+    if "resent" in lines.columns:
+        parsed = parsed.withColumn("reason", F.when(F.col("resent"), CHANGED).otherwise(F.col("reason")))
+    parsed = parsed.withColumns({"line_hash": F.xxhash64("line"), "line": F.when(F.col("reason").isNotNull(), F.col("line"))})
+    return keep(parsed, ~F.col("is_header"), [*_LINE, "line", "reason", "line_hash", *STAR_SCHEMAS[table].fieldNames()])
 
 
 def _parts(spark: SparkSession, table: str, versions: dict, loads: set[str] | None = None) -> DataFrame | None:
@@ -57,9 +66,15 @@ def _new_lines(spark: SparkSession, lines: DataFrame, versions: dict) -> tuple[D
         return lines, deliveries
     changed = deliveries.join(known, ["batch_id", "lines", "digest"], "left_anti")
     lines = lines.join(changed, "batch_id", "left_semi")
-    for t in TABLES:  # a delivery that arrives in pieces adds only its new lines
-        held = _parts(spark, t, versions).select(*_LINE[:3]).join(changed, "batch_id", "left_semi")
-        lines = lines.join(held, _LINE[:3], "left_anti")
+    # A delivery that arrives again, or in pieces, adds only its new lines.
+    lines, held = lines.withColumn("line_hash", F.xxhash64("line")), None
+    for t in TABLES:
+        part = _parts(spark, t, versions).select(*_LINE[:3], "line_hash").join(changed, "batch_id", "left_semi")
+        held = part if held is None else held.unionByName(part)
+    held = held.groupBy(*_LINE[:3]).agg(F.collect_set("line_hash").alias("hashes"))
+    lines = (lines.join(held, _LINE[:3], "left")
+             .where(F.col("hashes").isNull() | ~F.array_contains("hashes", F.col("line_hash")))
+             .withColumn("resent", F.col("hashes").isNotNull()).drop("hashes", "line_hash"))
     return _staged(spark, lines), _staged(spark, changed)
 
 
@@ -73,7 +88,9 @@ def load_deliveries(spark: SparkSession, lines: DataFrame, root: str) -> DataFra
 
     Each step shows its tables all at once, so a load that fails leaves the earlier
     ones, and the next load continues where it stopped. A line that was loaded stays
-    as it was, even if the delivery is sent again with another text there.
+    as it was. If its delivery is sent again with another text there, the new text is
+    rejected as ``changed_line`` (see :func:`quarantined_lines`), so that someone can
+    decide which of the two is right.
     """
     middle, star = f"{root}/middle", f"{root}/star"
     versions = current_versions(spark, middle)
@@ -89,7 +106,7 @@ def load_deliveries(spark: SparkSession, lines: DataFrame, root: str) -> DataFra
     built = current_versions(spark, star)
     loads = {n.split("/")[1] for n in versions} - {n.split("/")[1] for n in built if "/" in n}
     if loads:
-        valid = lambda t, some: _parts(spark, t, versions, some).where("reason IS NULL").drop("line", "reason")
+        valid = lambda t, some: _parts(spark, t, versions, some).where("reason IS NULL").drop("line", "reason", "line_hash")
         tables = {f"fact_sales/{load}": valid("fact_sales", {load}) for load in loads}
         for t, key in _KEYS.items():
             rows = valid(t, loads)

@@ -83,8 +83,9 @@ def parse_table_lines(lines: DataFrame, table: str) -> DataFrame:
     """Every line of ``table``'s delivered files, parsed.
 
     Returns ``batch_id, file_name, line_no, received_at, line, is_header,
-    reason`` and the table's typed columns. ``reason`` is NULL for a valid
-    data line; header lines have ``is_header`` true and no typed values.
+    reason``, the table's typed columns and a column ``resent`` if ``lines`` has
+    one. ``reason`` is NULL for a valid data line; header lines have ``is_header``
+    true and no typed values.
     """
     schema = STAR_SCHEMAS[table]
     mine = spread(lines.where(F.col("file_name").endswith(f"/{table}.csv")))
@@ -103,7 +104,8 @@ def parse_table_lines(lines: DataFrame, table: str) -> DataFrame:
         "batch_id", "file_name", "line_no", "received_at", "line",
         is_header.alias("is_header"),
         F.when(~is_header, first_reason).alias("reason"),
-        *[F.when(~is_header & count_ok, t).alias(f.name) for t, f in zip(typed, schema.fields)])
+        *[F.when(~is_header & count_ok, t).alias(f.name) for t, f in zip(typed, schema.fields)],
+        *[c for c in lines.columns if c == "resent"])
 
 
 def keep(parsed: DataFrame, condition: Column, columns: list[str]) -> DataFrame:

@@ -7,35 +7,29 @@ and three tables can never change together. Publishing avoids both:
 1. each table version is written to a new folder of its own,
    ``<root>/<table>/<version>-<unique id>``, which no reader looks at yet
    and no later write reuses;
-2. once every folder of the set is complete, one small commit record naming
-   the version of every table in the set is appended to ``<root>/_commits``.
-   Spark writes it as a single file and makes it visible with one rename at
-   job commit, so the set switches at once or not at all.
-
-Readers take the newest commit and read the folder it names. Nothing is ever
-overwritten or deleted: publishing a version that is already current changes
-nothing, and superseded folders stay until their owner removes them.
+2. once every folder of the set is complete, one small commit file is renamed into
+   ``<root>/_commits``. It names the current version of every table under ``root``,
+   so the set switches at once or not at all, and readers open the newest file only.
+
+Several writers may publish at the same time. A commit's number is one above those its
+writer saw, and its name is unique, so writers never touch each other's files. Two
+commits of one number count together, the later name first. A writer whose commit
+was passed over, or that passed over another, commits again on top of both.
+
+Nothing is ever overwritten or deleted: publishing a version that is already current
+changes nothing, and superseded folders stay until their owner removes them.
 """
 
 from __future__ import annotations
 
+import json
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 COMMITS = "_commits"
 
-_COMMIT_SCHEMA = T.StructType([
-    T.StructField("commit_id", T.LongType()),
-    T.StructField("table_name", T.StringType()),
-    T.StructField("version", T.StringType()),
-    T.StructField("path", T.StringType()),
-    T.StructField("row_count", T.LongType()),
-])
-
 
 def _path(root: str, *parts: str) -> str:
     return "/".join([root.rstrip("/"), *parts])
@@ -46,23 +40,74 @@ def new_version_path(root: str, table: str, version: str) -> str:
     return _path(root, table, f"{version}-{uuid.uuid4().hex}")
 
 
-def commit_log(spark: SparkSession, root: str) -> DataFrame:
-    """All commit records under ``root``; empty when nothing was published."""
-    try:
-        return spark.read.schema(_COMMIT_SCHEMA).parquet(_path(root, COMMITS))
-    except Exception as err:  # a missing folder is an empty log
-        if "PATH_NOT_FOUND" in str(err) or "does not exist" in str(err):
-            return spark.createDataFrame([], _COMMIT_SCHEMA)
-        raise
+class CommitLog:
+    """The commit files under one root: ``<number>-<unique id>``, each with all current tables."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        hadoop = spark._jvm.org.apache.hadoop
+        self._location, self._utils = hadoop.fs.Path, spark._jvm.org.apache.commons.io.IOUtils
+        self.folder = _path(root, COMMITS)
+        self._files = self._location(self.folder).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def names(self) -> list[str]:
+        """All commits, oldest first."""
+        folder = self._location(self.folder)
+        found = self._files.listStatus(folder) if self._files.exists(folder) else []
+        return sorted(n for n in (f.getPath().getName() for f in found) if not n.startswith((".", "_")))
+
+    def read(self, name: str) -> dict:
+        """``tables`` (``table -> [commit, version, rows, folder]``) and the commits that were ``seen``."""
+        stream = self._files.open(self._location(_path(self.folder, name)))
+        try:
+            return json.loads(self._utils.toString(stream, "UTF-8"))
+        finally:
+            stream.close()
+
+    def write(self, name: str, content: dict) -> None:
+        """Make commit ``name`` visible, whole, by a rename."""
+        hidden = self._location(_path(self.folder, f".{name}"))
+        stream = self._files.create(hidden, False)
+        try:
+            stream.write(bytearray(json.dumps(content).encode()))
+        finally:
+            stream.close()
+        if not self._files.rename(hidden, self._location(_path(self.folder, name))):
+            raise OSError(f"commit {name} could not be written to {self.folder}")
+
+    def tables(self, names: list[str]) -> dict[str, list]:
+        """The newest entry of each table in the commits ``names``."""
+        found: dict[str, list] = {}
+        for name in names:
+            for table, entry in self.read(name)["tables"].items():
+                found[table] = max(found.get(table, entry), entry)
+        return found
+
+    def add(self, tables: dict[str, tuple[str, int, str]]) -> None:
+        """Make ``tables`` (``table -> (version, rows, folder)``) current together."""
+        names = self.names()
+        latest = newest(names)
+        while True:
+            number = int(names[-1].split("-")[0]) + 1 if names else 1
+            own = f"{number:012d}-{uuid.uuid4().hex}"
+            entries = {t: [own, *entry] for t, entry in tables.items()}
+            self.write(own, {"tables": self.tables(latest) | entries, "seen": latest})
+            missed = [n for n in self.names() if n not in names and n != own and n.split("-")[0] != own.split("-")[0]
+                      and own not in self.read(n)["seen"]]
+            if not missed:
+                return
+            names = self.names()
+            latest = sorted({*newest(names), *missed, own})
+
+
+def newest(names: list[str]) -> list[str]:
+    """The commits of the highest number."""
+    return [n for n in names if n.split("-")[0] == names[-1].split("-")[0]]
 
 
 def current_versions(spark: SparkSession, root: str) -> dict[str, tuple[str, int, str]]:
-    """``table -> (version, rows, folder)`` of the newest commit of each table."""
-    log = commit_log(spark, root)
-    latest = (log.groupBy("table_name")
-              .agg(F.max_by(F.struct("version", "row_count", "path"), "commit_id").alias("c")))
-    return {r["table_name"]: (r["c"]["version"], r["c"]["row_count"], r["c"]["path"])
-            for r in latest.collect()}
+    """``table -> (version, rows, folder)`` as last published."""
+    log = CommitLog(spark, root)
+    return {table: tuple(entry[1:]) for table, entry in log.tables(newest(log.names())).items()}
 
 
 def read_current(spark: SparkSession, root: str, table: str,
@@ -99,10 +144,5 @@ def publish(spark: SparkSession, root: str, tables: dict[str, DataFrame],
     with ThreadPoolExecutor(max_workers=min(len(pending), 8)) as pool:
         for name, path, count in pool.map(write, pending.items()):
             rows[name], paths[name] = count, path
-    log = commit_log(spark, root)
-    last = log.agg(F.max("commit_id")).collect()[0][0]
-    commit_id = (last or 0) + 1
-    record = spark.createDataFrame(
-        [(commit_id, name, version, paths[name], rows[name]) for name in tables], _COMMIT_SCHEMA)
-    record.coalesce(1).write.mode("append").parquet(_path(root, COMMITS))
+    CommitLog(spark, root).add({name: (version, rows[name], paths[name]) for name in pending})
     return rows
