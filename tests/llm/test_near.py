@@ -83,6 +83,35 @@ def test_one_document_of_each_group_stays(spark):
     assert near.one_of_each_group(docs.limit(0)).count() == 0
 
 
+def test_a_text_without_an_id_connects_others(spark):
+    words = [f"w{i}" for i in range(100)]
+    ends, middle = [" ".join(words[:94]), " ".join(words[12:])], " ".join(words[6:97])
+    docs = spark.createDataFrame([(4, ends[0], "", 0), (7, ends[1], "", 0), (None, middle, "", 0)], SCHEMA)
+    got = {r["doc_id"]: r["component_id"] for r in near.near_duplicates(docs, words=3, percent=85).collect()}
+    assert got == {4: 4, 7: 4, None: 4}
+    alone = near.near_duplicates(docs.where("doc_id is not null"), words=3, percent=85).collect()
+    assert {r["component_id"] for r in alone} == {4, 7}
+
+
+def test_rows_that_share_an_id_are_dropped_by_text(spark):
+    text = " ".join(f"w{i}" for i in range(90))
+    docs = spark.createDataFrame([(1, text, "", 0), (2, text + " end", "", 0), (2, "another text", "", 0)], SCHEMA)
+    assert sorted((r["doc_id"], r["text"]) for r in near.one_of_each_group(docs).collect()) == [(1, text), (2, "another text")]
+
+
+def test_only_candidates_of_every_order_are_verified(monkeypatch):
+    """Documents that share half of their text and nothing more are hardly ever compared."""
+    rng, compared, is_linked = np.random.default_rng(7), [], near.is_linked
+    passage = rng.integers(0, 1 << 60, 100, dtype=np.uint64)
+    sets = [np.unique(np.r_[passage, rng.integers(0, 1 << 60, 100, dtype=np.uint64)]) for _ in range(60)]
+    sets += [np.unique(np.r_[s[1:], rng.integers(0, 1 << 60, 1, dtype=np.uint64)]) for s in sets[:10]]
+    monkeypatch.setattr(near, "is_linked", lambda *x: compared.append(x) or is_linked(*x))
+    own = [np.setdiff1d(s, passage) for s in sets]  # rare n-grams come first
+    roots = near.linked_roots(sets, own, 90)
+    assert (roots == np.r_[np.arange(60), np.arange(10)]).all()
+    assert len(compared) == 10
+
+
 def test_components_of_paths_and_hubs(spark):
     edges = [(i, i + 1) for i in range(300)] + [(1_000, i) for i in range(1_001, 1_400)] + [(7_000, 7_000)]
     groups = {}

@@ -44,3 +44,18 @@ def test_short_values_and_other_characters_are_candidates():
                         ("pin: 7", "7"), ("secret => 'p.q'", "p.q"), ('token = "0123456789abcdef!$xyz"', "0123456789abcdef!$xyz")]:
         assert value in [text[a:b] for a, b in secrets.spans(text)]
     assert secrets.spans("plain words, nothing else") == []
+
+
+def test_text_ids_repeated_rows_and_long_texts(spark):
+    # The keys are made up for the test.
+    long = "plain " * 200_000 + 'token = "0123456789abcdef0123"'
+    docs = spark.createDataFrame([("a", long), ("b", "key: x1y2z3"), ("b", "key: x1y2z3")], "doc_id string, text string")
+    got = secrets.find_secrets(docs, docs.selectExpr("doc_id", "0 start", "1 is_secret")).collect()
+    assert sorted((r["doc_id"], r["start"]) for r in got) == [("a", len(long) - 21), ("b", 5), ("b", 5)]
+
+
+def test_long_dictionary_words_count_as_covered(spark):
+    docs = spark.createDataFrame([("extraordinarily",), ("Extraordinarily nice",), ("rare",), (None,)], "text string")
+    words = secrets.common_words(docs)
+    assert words == ["extraordinarily"]
+    assert secrets.covered("extraordinarily-1", secrets.Dictionary(frozenset(words), 15)) == 15 / 17

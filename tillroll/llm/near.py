@@ -12,9 +12,10 @@ orders of the n-grams:
 The first order puts rare n-grams first, so documents that only share a common
 passage don't meet. To count n-grams cheaply, a fixed part of them (by hash)
 comes first and is counted exactly; documents send the others only if that part
-doesn't fill their prefix. Documents that share a prefix n-gram form a cluster.
-The clusters are the work units: their pairs are filtered by two more orders,
-then verified in numpy, and only a spanning set of the links is returned.
+doesn't fill their prefix. Documents that reach each other by shared prefix n-grams
+go to one place, a cluster. Within it, a pair is a candidate only if it shares a prefix
+n-gram under each of three orders. Only candidates are verified, and of those
+only pairs that no earlier links connect. A spanning set of the links is returned.
 
 Identical sets are one set from the start, so copies cost nothing. A large
 cluster is cut into blocks, and pairs of blocks are spread over tasks.
@@ -72,19 +73,19 @@ def _describe(batches: Iterator[pd.DataFrame], words: int, percent: int) -> Iter
     """Size and digest of each document's set, and the tokens it sends to be counted."""
     for batch in batches:
         rows = []
-        for doc_id, text in zip(batch["doc_id"], batch["text"], strict=True):
+        for doc_id, text_hash, text in zip(batch["doc_id"], batch["text_hash"], batch["text"], strict=True):
             tokens = ngrams(text, words)
             early = _first_part(tokens, percent)
             first, rest = tokens[early], tokens[~early]
             if len(first) >= prefix_length(len(tokens), percent):
                 rest = rest[:0]
-            rows.append((doc_id, len(tokens), xxhash.xxh3_128_digest(tokens.tobytes()),
+            rows.append((doc_id, text_hash, len(tokens), xxhash.xxh3_128_digest(tokens.tobytes()),
                          first.view(np.int64), rest.view(np.int64)))
-        yield pd.DataFrame(rows, columns=["doc_id", "n_shingles", "digest", "early", "late"])
+        yield pd.DataFrame(rows, columns=["doc_id", "text_hash", "n_shingles", "digest", "early", "late"])
 
 
-def _shared_prefix_edges(sets: DataFrame, percent: int) -> DataFrame:
-    """Edges ``(a, b)`` that connect all sets sharing a prefix token under the first order."""
+def _shared_prefixes(sets: DataFrame, percent: int) -> DataFrame:
+    """``node, prefix``: each set's prefix tokens under the first order that other sets have too."""
     sent = sets.select("node", F.posexplode(F.array("early", "late")).alias("late", "tokens")).select(
         "node", "late", F.explode("tokens").alias("token"))
     common = sent.groupBy("token").count().where("count > 1")
@@ -98,7 +99,12 @@ def _shared_prefix_edges(sets: DataFrame, percent: int) -> DataFrame:
     # Tokens of one set only come first in each part; they take ranks but have no partner.
     kept = F.filter("found", lambda t, i: F.when(t["late"] == 0, F.col("n_early") - F.col("early") + i)
                     .otherwise(F.col("n_early") + F.col("n_late") - F.col("late") + i - F.col("early")) < F.col("prefix"))
-    tokens = ranked.select("node", F.explode(kept).alias("t")).select("node", "t.token")
+    return ranked.select("node", F.transform(kept, lambda t: t["token"]).alias("prefix")).where(F.size("prefix") > 0)
+
+
+def _shared_prefix_edges(prefixes: DataFrame) -> DataFrame:
+    """Edges ``(a, b)`` that connect all sets sharing a prefix token."""
+    tokens = prefixes.select("node", F.explode("prefix").alias("token"))
     leaders = tokens.groupBy("token").agg(F.min("node").alias("a"))
     return tokens.join(leaders, "token").select("a", F.col("node").alias("b")).where("a <> b")
 
@@ -130,30 +136,42 @@ def _overlaps(rows: np.ndarray, tokens: np.ndarray, n: int) -> np.ndarray:
     return shared
 
 
-def linked_roots(sets: list[np.ndarray], percent: int) -> np.ndarray:
-    """For each set, the first set that it reaches by links."""
-    n = len(sets)
-    sizes = np.array([len(s) for s in sets])
-    possible = ~np.eye(n, dtype=bool)
-    for order in (1, 2):
-        prefixes = [s[np.argsort(mix(s, order))[:prefix_length(len(s), percent)]] for s in sets]
+def is_linked(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
+    """Whether two sorted sets share ``percent`` percent of what either has."""
+    a, b = (a, b) if len(a) <= len(b) else (b, a)
+    if 100 * len(a) < percent * len(b):
+        return False
+    shared = np.count_nonzero(b[np.minimum(np.searchsorted(b, a), len(b) - 1)] == a)
+    return 100 * shared >= percent * (len(a) + len(b) - shared)
+
+
+def linked_roots(sets: list[np.ndarray], prefixes: list[np.ndarray], percent: int) -> np.ndarray:
+    """For each set, the first set that it reaches by links.
+
+    ``prefixes`` holds the sets' shared prefix tokens under the first order.
+    """
+    n, possible = len(sets), True
+    for order in range(3):
+        if order:
+            prefixes = [s[np.argsort(mix(s, order))[:prefix_length(len(s), percent)]] for s in sets]
         rows = np.repeat(np.arange(n), [len(p) for p in prefixes])
-        possible &= _overlaps(rows, np.concatenate(prefixes), n) > 0
-    left = np.flatnonzero(possible.any(axis=1))
+        possible = (_overlaps(rows, np.concatenate(prefixes), n) > 0) & possible
+    a, b = np.nonzero(np.triu(possible, 1))
     roots = np.arange(n)
-    if not len(left):
-        return roots
-    shared = _overlaps(np.repeat(np.arange(len(left)), sizes[left]), np.concatenate([sets[i] for i in left]), len(left))
-    shared = shared.astype(np.int64)
-    links = 100 * shared >= percent * (sizes[left][:, None] + sizes[left] - shared)
-    np.fill_diagonal(links, True)
-    reached = np.arange(len(left))
-    while True:
-        nearest = np.where(links, reached, n).min(axis=1)
-        if (nearest == reached).all():
-            break
-        reached = nearest
-    roots[left] = left[reached]
+    while len(a):
+        _, next_ = np.unique(b, return_index=True)  # one open candidate of each set
+        for i, j in zip(a[next_].tolist(), b[next_].tolist()):
+            if is_linked(sets[i], sets[j], percent):
+                while roots[i] != i:
+                    i = roots[i]
+                while roots[j] != j:
+                    j = roots[j]
+                roots[max(i, j)] = min(i, j)
+        while (roots[roots] != roots).any():
+            roots = roots[roots]
+        left = roots[a] != roots[b]
+        left[next_] = False
+        a, b = a[left], b[left]
     return roots
 
 
@@ -173,64 +191,73 @@ def _work_units(members: DataFrame, clusters: DataFrame) -> DataFrame:
                         .otherwise(F.pmod("unit", F.lit(packs * 10 // BLOCK_NGRAMS + 1)))))
 
 
-def near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 80) -> DataFrame:
-    """``doc_id, n_shingles, component_id`` of every row of ``docs``.
-
-    ``component_id`` is the smallest id that a document reaches by links, its own
-    included. Null texts count as empty; empty texts link with nothing. Rows with
-    equal texts link whatever their ids; rows without an id link too but name no
-    component. Columns besides ``doc_id`` and ``text`` are not read.
-    """
+def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
+    """``doc_id, text_hash, n_shingles`` of every row and ``first``, the smallest
+    ``(doc_id, text_hash)`` that it reaches by links; NULL for an empty text."""
     stage = Stage(docs.sparkSession, "near")
     kind = docs.schema["doc_id"].dataType.simpleString()
+    docs = docs.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
     described = stage.write(
-        docs.select(F.col("doc_id").cast("string"), "text")
+        docs.select(F.col("doc_id").cast("string"), "text_hash", "text")
         .mapInPandas(lambda b: _describe(b, words, percent),
-                     "doc_id string, n_shingles long, digest binary, early array<long>, late array<long>")
+                     "doc_id string, text_hash long, n_shingles long, digest binary, early array<long>, late array<long>")
         .withColumn("doc_id", F.col("doc_id").cast(kind)), "described")
-    first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", F.col("n_shingles").alias("n"), "early", "late"))
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), "doc_id", "text_hash", F.col("n_shingles").alias("n"), "early", "late"))
     sets = stage.write(described.where("n_shingles > 0").groupBy("digest").agg(first.alias("s"))
                        .select(F.monotonically_increasing_id().alias("node"), "digest", "s.*"), "sets")
 
-    clusters = components(stage, _shared_prefix_edges(sets, percent), "clusters")
-    members = stage.write(clusters.select("node", F.col("component").alias("cluster"))
-                          .join(sets.select("node", "digest", "doc_id", "n"), "node"), "members")
+    prefixes = stage.write(_shared_prefixes(sets, percent), "prefixes")
+    clusters = components(stage, _shared_prefix_edges(prefixes), "clusters")
+    members = stage.write(clusters.select("node", F.col("component").alias("cluster")).join(prefixes, "node")
+                          .join(sets.select("node", "digest", F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), "n"), "node"),
+                          "members")
     sizes = members.groupBy("cluster").agg(F.count("*").alias("members"), F.sum("n").alias("ngrams"))
 
     def verify(rows: pd.DataFrame) -> pd.DataFrame:
         found = []
         for _, unit in rows.sort_values("node").groupby("unit"):
             held = {}
-            for node, digest, text in zip(unit["node"], unit["digest"], unit["text"], strict=True):
+            for node, digest, prefix, text in zip(unit["node"], unit["digest"], unit["prefix"], unit["text"], strict=True):
                 if node not in held and xxhash.xxh3_128_digest((s := ngrams(text, words)).tobytes()) == digest:
-                    held[node] = s
+                    held[node] = s, prefix.view(np.uint64)
             nodes = np.fromiter(held, np.int64)
             if len(nodes) > 1:
-                roots = linked_roots(list(held.values()), percent)
+                roots = linked_roots(*zip(*held.values()), percent)
                 found.append(pd.DataFrame({"a": nodes[roots], "b": nodes}))
         return pd.concat(found) if found else pd.DataFrame({"a": [], "b": []}, dtype="int64")
 
     # The members grow with the corpus, so the plan is a merge join at any size.
-    texts = docs.select("doc_id", "text").join(members.withColumnRenamed("doc_id", "__id").hint("merge"),
-                                               F.col("doc_id") == F.col("__id"))
-    links = (_work_units(texts.select("cluster", "node", "digest", "text"), sizes)
-             .select("pack", "unit", "node", "digest", "text").groupBy("pack").applyInPandas(verify, "a long, b long"))
+    texts = docs.join(members.hint("merge"), F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")))
+    links = (_work_units(texts.select("cluster", "node", "digest", "prefix", "text"), sizes)
+             .select("pack", "unit", "node", "digest", "prefix", "text").groupBy("pack").applyInPandas(verify, "a long, b long"))
     linked = components(stage, links, "links")
-    named = sets.select("node", "digest", "doc_id").join(linked, "node", "left").withColumn(
-        "component", F.coalesce("component", "node"))
-    smallest = named.groupBy("component").agg(F.min("doc_id").alias("component_id"))
-    by_digest = named.join(smallest, "component").select("digest", "component_id")
-    return (described.select("doc_id", "n_shingles", "digest")
-            .join(by_digest, "digest", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+    named = (sets.select("node", "digest", F.struct("none", "doc_id", "text_hash").alias("own"))
+             .join(linked, "node", "left").withColumn("component", F.coalesce("component", "node")))
+    smallest = named.groupBy("component").agg(F.min("own").alias("first"))
+    by_digest = named.join(smallest, "component").select("digest", "first")
+    return described.select("doc_id", "text_hash", "n_shingles", "digest").join(by_digest, "digest", "left").drop("digest")
+
+
+def near_duplicates(docs: DataFrame, *, words: int = 5, percent: int = 80) -> DataFrame:
+    """``doc_id, n_shingles, component_id`` of every row of ``docs``.
+
+    ``component_id`` is the smallest id that a document reaches by links, its own
+    included. Null texts count as empty; empty texts link with nothing. Rows with
+    equal texts link whatever their ids; rows without an id link too but name no
+    component. Columns besides ``doc_id`` and ``text`` are not read.
+    """
+    return _grouped(docs, words, percent).select("doc_id", "n_shingles", F.coalesce("first.doc_id", "doc_id").alias("component_id"))
 
 
 def one_of_each_group(docs: DataFrame, *, words: int = 5, percent: int = 80) -> DataFrame:
     """The rows of ``docs`` without near duplicates: of each group the smallest id stays.
 
-    Rows that repeat both id and text leave one row; rows without an id stay.
+    Rows are told apart by id and text together, so a row whose id is also on a near copy
+    stays. Rows that repeat both leave one row; rows without an id stay.
     """
-    dropped = (near_duplicates(docs, words=words, percent=percent).where("component_id <> doc_id")
-               .select("doc_id").distinct())
-    return (docs.join(dropped, "doc_id", "left_anti").withColumn("__text", F.xxhash64("text"))
-            .dropDuplicates(["doc_id", "__text"]).drop("__text"))
+    dropped = (_grouped(docs, words, percent)
+               .where((F.col("first.doc_id") != F.col("doc_id")) | (F.col("first.text_hash") != F.col("text_hash")))
+               .where(F.col("doc_id").isNotNull() & F.col("first.doc_id").isNotNull())
+               .select("doc_id", F.col("text_hash").alias("__text")).distinct())
+    return (docs.withColumn("__text", F.xxhash64("text")).join(dropped, ["doc_id", "__text"], "left_anti")
+            .dropDuplicates(["doc_id", "__text"]).select(*docs.columns))
