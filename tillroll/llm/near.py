@@ -85,7 +85,10 @@ def _describe(batches: Iterator[pd.DataFrame], words: int, percent: int) -> Iter
 
 
 def _shared_prefixes(sets: DataFrame, percent: int) -> DataFrame:
-    """``node, prefix``: each set's prefix tokens under the first order that other sets have too."""
+    """``node, prefix``: each set's prefix tokens under the first order that other sets have too.
+
+    Sets that share tokens, but none of their prefix, have an empty ``prefix``.
+    """
     sent = sets.select("node", F.posexplode(F.array("early", "late")).alias("late", "tokens")).select(
         "node", "late", F.explode("tokens").alias("token"))
     common = sent.groupBy("token").count().where("count > 1")
@@ -99,7 +102,7 @@ def _shared_prefixes(sets: DataFrame, percent: int) -> DataFrame:
     # Tokens of one set only come first in each part; they take ranks but have no partner.
     kept = F.filter("found", lambda t, i: F.when(t["late"] == 0, F.col("n_early") - F.col("early") + i)
                     .otherwise(F.col("n_early") + F.col("n_late") - F.col("late") + i - F.col("early")) < F.col("prefix"))
-    return ranked.select("node", F.transform(kept, lambda t: t["token"]).alias("prefix")).where(F.size("prefix") > 0)
+    return ranked.select("node", F.transform(kept, lambda t: t["token"]).alias("prefix"))
 
 
 def _shared_prefix_edges(prefixes: DataFrame) -> DataFrame:
