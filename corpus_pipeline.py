@@ -15,18 +15,24 @@ from tillroll.llm.staging import Stage
 
 
 def good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Documents that the classifier, learned from the table ``labels``, does not reject."""
+    """Documents that the classifier, learned from the table ``labels``, does not reject.
+
+    Null texts are scored as empty ones.
+    """
     model = quality.fit_quality(docs, spark.read.parquet(f"{folder}/labels.parquet"))
     return docs.where(quality.quality_score(spark, model, "text") >= 0.5)
 
 
 def distinct_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group of equal texts."""
+    """One document of each group of equal texts; null and empty texts are one group."""
     return exact.without_copies(docs)
 
 
 def dissimilar_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """One document of each group that shares 80 percent of its 5-word n-grams."""
+    """One document of each group that shares 80 percent of its 5-word n-grams.
+
+    Null and empty texts belong to no group and stay.
+    """
     return near.one_of_each_group(docs, words=5, percent=80)
 
 

@@ -37,7 +37,7 @@ def product_recommendations(sales: DataFrame, cutoff: dt.date = CUTOFF, products
     reach = (bought.groupBy("customer_key").agg(F.count(F.lit(1)).alias("n"))
              .select("customer_key", F.explode(F.sequence(F.lit(1), (F.col("n") + products).cast("int"))).alias("place")))
     best = Window.partitionBy("customer_key").orderBy("place")
-    return (reach.join(ranking, "place").join(bought, pair, "left_anti")
+    return (reach.join(F.broadcast(ranking), "place").join(bought, pair, "left_anti")
             .withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= products)
             .join(later.withColumn("found", F.lit(True)), pair, "left")
             .select("customer_key", "rank", "product_key", F.col("buyers").cast("double").alias("score"),

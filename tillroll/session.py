@@ -23,6 +23,8 @@ DEFAULT_CONF = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
+    # Sketches per product or month are aggregated by hash; Spark would sort after 128 groups.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "10000",
     # Streaming state (distinct pairs of the live reports) can outgrow memory.
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
