@@ -25,14 +25,17 @@ from tillroll.plans import (
     approximate,
     baskets,
     buyers,
+    clusters,
     contribution,
     cube,
     deliveries,
     forecast,
     history,
+    levels,
     lifecycle,
     loading,
     margin,
+    network,
     order_values,
     performance,
     quality,
@@ -40,6 +43,7 @@ from tillroll.plans import (
     retention,
     rhythm,
     segmentation,
+    sequences,
     trends,
     warehouse,
 )
@@ -416,6 +420,28 @@ def repurchase_waits(spark: SparkSession, folder: str) -> DataFrame:
     return rhythm.repurchase_waits(read_table(spark, folder, "fact_sales"))
 
 
+def purchase_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Products that at least 2% of all customers buy one after another."""
+    return sequences.purchase_sequences(read_table(spark, folder, "fact_sales"))
+
+
+def central_products(spark: SparkSession, folder: str) -> DataFrame:
+    """How central each product is in the network of joint purchases."""
+    return network.central_products(read_table(spark, folder, "fact_sales"))
+
+
+def customer_clusters(spark: SparkSession, folder: str,
+                      as_of: dt.date | str | None = DEFAULT_AS_OF) -> DataFrame:
+    """Five natural groups of buyers by how often, how much, how recently and how long they buy."""
+    return clusters.customer_clusters(read_table(spark, folder, "fact_sales"), as_of=as_of)
+
+
+def sales_level_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """The lasting levels of each category's daily sales, and when they changed."""
+    t = read_star(spark, folder)
+    return levels.sales_level_changes(t.fact_sales, t.dim_products)
+
+
 # Outlook ------------------------------------------------------------------
 
 def sales_forecast(spark: SparkSession, folder: str) -> DataFrame:
