@@ -34,3 +34,24 @@ def test_few_and_no_candidates(spark):
     got = neighbours.nearest(few, F.col("vec_id") == 0).orderBy("rank").collect()
     assert [r["vec_id"] for r in got] == [1, 2, 3, 4]
     assert neighbours.nearest(few.limit(0), F.lit(True)).count() == 0
+
+
+def test_far_longer_vectors_hide_no_others(spark):
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(2_000, 16))
+    vectors[[7, 8]] *= [[1e5], [1e-6]]
+    vectors = vectors.astype(np.float32).astype(np.float64)
+    df = spark.createDataFrame([(i, v.tolist(), "", 0) for i, v in enumerate(vectors)], SCHEMA)
+    got = neighbours.nearest(df, F.col("vec_id") % 20 == 0).toPandas().groupby("query_id")["vec_id"].agg(set)
+    hits = 0
+    for q, found in got.items():
+        scores = vectors @ vectors[q]
+        scores[q] = -np.inf
+        hits += len(found & set(np.argsort(-scores)[:20]))
+    assert len(got) == 100 and hits / 2_000 > 0.95
+
+
+def test_huge_components_are_compared(spark):
+    df = spark.createDataFrame([(i, [1e20, i * 1e20], "", 0) for i in range(3)], SCHEMA)
+    got = neighbours.nearest(df, F.col("vec_id") == 0).orderBy("rank").collect()
+    assert [r["vec_id"] for r in got] == [1, 2]

@@ -30,6 +30,7 @@ class Layer:
 
 
 def _same_length(vectors: np.ndarray) -> np.ndarray:
+    vectors = vectors / np.abs(vectors).max(initial=0)  # so that 32-bit squares don't overflow
     squares = (vectors * vectors).sum(axis=1, keepdims=True)
     return np.hstack([vectors, np.sqrt(np.maximum(squares.max(initial=0) - squares, 0))]).astype(np.float32)
 
@@ -133,6 +134,7 @@ def build(vectors: np.ndarray, width: int = 48) -> list[Layer]:
 def search(vectors: np.ndarray, layers: list[Layer], queries: np.ndarray, width: int) -> np.ndarray:
     """Numbers of up to ``width`` near vectors for each query, -1 where fewer were found."""
     vectors = _same_length(vectors)
+    queries = queries / np.abs(queries).max(axis=1, keepdims=True)
     queries = np.hstack([queries, np.zeros((len(queries), 1))]).astype(np.float32)
     results = []
     for at in range(0, len(queries), TOGETHER):

@@ -1,7 +1,7 @@
 """Approximate nearest neighbours over small-world graphs, one for each shard.
 
-Vectors are dealt to shards of a fixed size by hash. Each shard's graph is built
-in one task and stored as flat neighbour arrays. Every block of queries visits
+Vectors of similar length are dealt to shards of a fixed size by hash. (Beside one
+that is far longer, all others would look alike.) Each shard's graph is built in one task and stored as flat neighbour arrays. Every block of queries visits
 every shard, and the shards' results are merged. Equal vectors are one entry of a
 graph with its smallest ids, so a vector that occurs a million times costs as
 much as any other and its copies are found in order.
@@ -20,6 +20,8 @@ from tillroll.llm.staging import Stage
 #: Distinct vectors of a shard, about, and queries that search it together.
 SHARD_VECTORS = 8_192
 BLOCK_QUERIES = 2_048
+#: Lengths in one shard differ by at most this factor.
+LENGTHS = 100
 #: Vectors that a search keeps in view; more find more and take longer.
 WIDTH = 96
 
@@ -30,6 +32,16 @@ def usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
+def length_band(vector: Column) -> Column:
+    """Number of the band of lengths, each :data:`LENGTHS` times the one before, that a vector is in.
+
+    Band 0 has length 1 in its middle. Vectors are scaled first, so no square overflows.
+    """
+    most = F.array_max(F.transform(vector, F.abs))
+    squares = F.aggregate(vector, F.lit(0.0), lambda total, x: total + F.pow(x / most, F.lit(2)))
+    return F.round((F.log(most) + F.log(squares) / 2) / F.log(F.lit(float(LENGTHS)))).cast("int")
+
+
 def _pack(vectors: pd.Series) -> np.ndarray:
     return np.stack([np.asarray(v, np.float64) for v in vectors])
 
@@ -39,8 +51,12 @@ def build_index(vectors: DataFrame, k: int, stage: Stage) -> tuple[DataFrame, in
     table and the number of shards. Each entry keeps its ``k + 1`` smallest ids."""
     first = F.row_number().over(Window.partitionBy("vector").orderBy("vec_id"))
     entries = stage.write(vectors.withColumn("n", first).where(F.col("n") <= k + 1).groupBy("vector")
-                          .agg(F.sort_array(F.collect_list("vec_id")).alias("ids")), "entries")
-    shards = entries.count() // SHARD_VECTORS + 1
+                          .agg(F.sort_array(F.collect_list("vec_id")).alias("ids")).withColumn("band", length_band(F.col("vector"))), "entries")
+    shards, shard = 0, F.lit(0)
+    for band, count in entries.groupBy("band").count().collect():  # doubles have fewer than 400 bands
+        of_band = count // SHARD_VECTORS + 1
+        shard = F.when(F.col("band") == band, shards + F.pmod(F.xxhash64("vector"), F.lit(of_band))).otherwise(shard)
+        shards += of_band
 
     def build(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.iloc[np.argsort([i[0] for i in rows["ids"]])]
@@ -52,10 +68,10 @@ def build_index(vectors: DataFrame, k: int, stage: Stage) -> tuple[DataFrame, in
             "copies": [np.array([len(i) for i in rows["ids"]], np.int64).tobytes()],
             "members": [[x.members.tobytes() for x in layers]], "links": [[x.links.tobytes() for x in layers]]})
 
-    dealt = entries.select(F.size("vector").alias("size"), F.pmod(F.xxhash64("vector"), F.lit(shards)).cast("int").alias("shard"), "*")
+    dealt = entries.select(F.size("vector").alias("size"), shard.cast("int").alias("shard"), "vector", "ids")
     return stage.write(dealt.groupBy("size", "shard").applyInPandas(
         build, "size int, shard int, vectors binary, ids binary, copies binary, members array<binary>, links array<binary>"),
-        "index"), shards
+        "index"), max(shards, 1)
 
 
 def nearest(vectors: DataFrame, is_query: Column, k: int = 20) -> DataFrame:
