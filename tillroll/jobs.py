@@ -45,6 +45,7 @@ from tillroll.plans import (
     segmentation,
     sequences,
     trends,
+    versions,
     warehouse,
 )
 from tillroll.session import work_path
@@ -377,6 +378,12 @@ def warehouse_incremental_load(spark: SparkSession, folder: str) -> DataFrame:
     return loading.load_deliveries(spark, read_landing(spark, folder), root)
 
 
+def warehouse_history_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep every version of each customer and product; return them with the sales made under each."""
+    root = _state_root(spark, "history", folder)
+    return versions.load_history(spark, read_landing(spark, folder), root)
+
+
 def silver_layer_build(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the cleaned middle layer of all deliveries; return its table sizes."""
     root = _state_root(spark, "silver", folder)

@@ -78,6 +78,26 @@ def _new_lines(spark: SparkSession, lines: DataFrame, versions: dict) -> tuple[D
     return _staged(spark, lines), _staged(spark, changed)
 
 
+def add_to_middle(spark: SparkSession, lines: DataFrame, middle: str) -> dict:
+    """Parse what ``lines`` has beyond earlier loads into the middle layer; return its current tables."""
+    versions = current_versions(spark, middle)
+    fresh, changed = _new_lines(spark, lines, versions)
+    count, total = changed.agg(F.sum("lines"), F.sum("digest")).first()
+    if not count:
+        return versions
+    # Named by its content: the same load started twice counts once.
+    load = f"load-{count}-{int(total) & 0xFFFFFFFFFFFFFFFF:016x}"
+    tables = {f"{t}/{load}": _data_lines(fresh, t) for t in TABLES}
+    publish(spark, middle, tables | {f"deliveries/{load}": changed}, load)
+    return current_versions(spark, middle)
+
+
+def valid_rows(spark: SparkSession, table: str, versions: dict, loads: set[str] | None = None) -> DataFrame | None:
+    """Typed rows of ``table`` in the middle layer, of all loads or only ``loads``; None if there are none."""
+    rows = _parts(spark, table, versions, loads)
+    return None if rows is None else rows.where("reason IS NULL").drop("line", "reason", "line_hash")
+
+
 def load_deliveries(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
     """Fold all deliveries in ``lines`` into the tables under ``root``; return the sales.
 
@@ -92,24 +112,13 @@ def load_deliveries(spark: SparkSession, lines: DataFrame, root: str) -> DataFra
     rejected as ``changed_line`` (see :func:`quarantined_lines`), so that someone can
     decide which of the two is right.
     """
-    middle, star = f"{root}/middle", f"{root}/star"
-    versions = current_versions(spark, middle)
-    fresh, changed = _new_lines(spark, lines, versions)
-    count, total = changed.agg(F.sum("lines"), F.sum("digest")).first()
-    if count:
-        # Named by its content: the same load started twice counts once.
-        load = f"load-{count}-{int(total) & 0xFFFFFFFFFFFFFFFF:016x}"
-        tables = {f"{t}/{load}": _data_lines(fresh, t) for t in TABLES}
-        publish(spark, middle, tables | {f"deliveries/{load}": changed}, load)
-        versions = current_versions(spark, middle)
-
+    versions, star = add_to_middle(spark, lines, f"{root}/middle"), f"{root}/star"
     built = current_versions(spark, star)
     loads = {n.split("/")[1] for n in versions} - {n.split("/")[1] for n in built if "/" in n}
     if loads:
-        valid = lambda t, some: _parts(spark, t, versions, some).where("reason IS NULL").drop("line", "reason", "line_hash")
-        tables = {f"fact_sales/{load}": valid("fact_sales", {load}) for load in loads}
+        tables = {f"fact_sales/{load}": valid_rows(spark, "fact_sales", versions, {load}) for load in loads}
         for t, key in _KEYS.items():
-            rows = valid(t, loads)
+            rows = valid_rows(spark, t, versions, loads)
             tables[t] = newest_versions(rows.unionByName(read_current(spark, star, t, built)) if t in built else rows, key)
         publish(spark, star, tables, uuid.uuid4().hex)
         built = current_versions(spark, star)
