@@ -153,3 +153,10 @@ def test_simultaneous_writers_all_publish_and_sets_stay_whole(spark, tmp_path):
     assert {t for t in versions if t.startswith("own_")} == {f"own_{i}" for i in range(12)}
     assert versions["a"][0] == versions["b"][0]
     assert read_current(spark, root, "a").first() == read_current(spark, root, "b").first()
+
+
+def test_the_newest_clean_delivery_is_found_behind_broken_ones(spark):
+    day = dt.timedelta(days=1)
+    rows = [line for batch in range(1, 9) for line in delivery(batch, T0 + min(batch, 3) * day, ["broken"] if batch > 3 else [GOOD_SALES])]
+    assert warehouse.choose_delivery(frame(spark, rows)) == 3
+    assert warehouse.choose_delivery(frame(spark, [r for r in rows if r[0] > 3])) is None

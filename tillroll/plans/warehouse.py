@@ -32,6 +32,7 @@ from tillroll.sources.landing import (
     keep,
     load_file_rows,
     parse_table_lines,
+    table_of,
 )
 from tillroll.sources.published import current_versions, publish, read_current
 from tillroll.sources.star import StarTables
@@ -44,11 +45,26 @@ REFRESH_SCHEMA = T.StructType([
 
 
 def choose_delivery(lines: DataFrame) -> int | None:
-    """Batch id of the newest loadable delivery, ties to the larger id; None if none."""
-    files = file_validation(lines).where("delivery_loadable")
-    best = (files.select("batch_id", "received_at").distinct()
-            .orderBy(F.desc("received_at"), F.desc("batch_id")).limit(1).collect())
-    return best[0]["batch_id"] if best else None
+    """Batch id of the newest loadable delivery, ties to the larger id; None if none.
+
+    Deliveries are parsed from the newest back until one can be loaded, so the cost doesn't
+    grow with the history. After each failure, four times as many are tried together.
+    """
+    received = (lines.where(table_of(F.col("file_name")).isNotNull())
+                .groupBy("batch_id", "file_name").agg(F.min("received_at").alias("received_at"))
+                .groupBy("batch_id").agg(F.max("received_at").alias("received_at")))
+    together = 1
+    while tried := received.orderBy(F.desc("received_at"), F.desc("batch_id")).limit(together).collect():
+        some = lines.where(F.col("batch_id").isin([r.batch_id for r in tried]))
+        loadable = {r.batch_id for r in file_validation(some).where("delivery_loadable").select("batch_id").distinct().collect()}
+        for r in tried:
+            if r.batch_id in loadable:
+                return r.batch_id
+        oldest = F.lit(tried[-1].received_at.isoformat()).cast("timestamp_ntz")
+        received = received.where((F.col("received_at") < oldest)
+                                  | ((F.col("received_at") == oldest) & (F.col("batch_id") < tried[-1].batch_id)))
+        together = min(4 * together, 1_000)
+    return None
 
 
 def full_refresh(spark: SparkSession, lines: DataFrame, root: str) -> DataFrame:
