@@ -118,3 +118,15 @@ def test_components_of_paths_and_hubs(spark):
     for r in components.components(Stage(spark, "test"), spark.createDataFrame(edges, "a long, b long"), "t").collect():
         groups.setdefault(r["component"], set()).add(r["node"])
     assert sorted(groups.values(), key=min) == [set(range(301)), set(range(1_000, 1_400))]
+
+
+def test_a_common_passage_in_short_texts_makes_no_large_cluster(spark, monkeypatch):
+    """Texts that share a third of their words are not sent to many pairs of blocks."""
+    monkeypatch.setattr(near, "BLOCK_DOCS", 10)
+    sent, units = [], near._work_units
+    monkeypatch.setattr(near, "_work_units", lambda *x: sent.append(units(*x).count()) or units(*x))
+    passage = " ".join(f"common{i}" for i in range(10))
+    rows = [(i, f"{passage} " + " ".join(f"own{i}x{j}" for j in range(20)), "", 0) for i in range(300)]
+    got = near.near_duplicates(spark.createDataFrame(rows, SCHEMA), words=3, percent=90).collect()
+    assert all(r["component_id"] == r["doc_id"] for r in got)
+    assert sent[0] <= 300

@@ -13,8 +13,11 @@ The first order puts rare n-grams first, so documents that only share a common
 passage don't meet. To count n-grams cheaply, a fixed part of them (by hash)
 comes first and is counted exactly; documents send the others only if that part
 doesn't fill their prefix. Documents that reach each other by shared prefix n-grams
-go to one place, a cluster. Within it, a pair is a candidate only if it shares a prefix
-n-gram under each of three orders. Only candidates are verified, and of those
+go to one place, a cluster. Short documents have few n-grams in the counted part, so
+those with a common passage would form one cluster that grows with the corpus. Large
+clusters are therefore divided by an order that counts all n-grams of their documents.
+Within a cluster, a pair is a candidate only if it shares a prefix n-gram under each of
+three orders. Only candidates are verified, and of those
 only pairs that no earlier links connect. A spanning set of the links is returned.
 
 Identical sets are one set from the start, so copies cost nothing. A large
@@ -105,11 +108,11 @@ def _shared_prefixes(sets: DataFrame, percent: int) -> DataFrame:
     return ranked.select("node", F.transform(kept, lambda t: t["token"]).alias("prefix"))
 
 
-def _shared_prefix_edges(prefixes: DataFrame) -> DataFrame:
-    """Edges ``(a, b)`` that connect all sets sharing a prefix token."""
-    tokens = prefixes.select("node", F.explode("prefix").alias("token"))
-    leaders = tokens.groupBy("token").agg(F.min("node").alias("a"))
-    return tokens.join(leaders, "token").select("a", F.col("node").alias("b")).where("a <> b")
+def _shared_prefix_edges(prefixes: DataFrame, *within: str) -> DataFrame:
+    """Edges ``(a, b)`` that connect all sets sharing a prefix token and the columns ``within``."""
+    tokens = prefixes.select("node", *within, F.explode("prefix").alias("token"))
+    leaders = tokens.groupBy(*within, "token").agg(F.min("node").alias("a"))
+    return tokens.join(leaders, [*within, "token"]).select("a", F.col("node").alias("b")).where("a <> b")
 
 
 def _overlaps(rows: np.ndarray, tokens: np.ndarray, n: int) -> np.ndarray:
@@ -178,13 +181,46 @@ def linked_roots(sets: list[np.ndarray], prefixes: list[np.ndarray], percent: in
     return roots
 
 
+def _cluster_sizes(members: DataFrame) -> DataFrame:
+    """``cluster, members, ngrams, cuts``; each cluster is verified in ``cuts`` blocks."""
+    cuts = F.greatest(F.ceil(F.col("members") / BLOCK_DOCS), F.ceil(F.col("ngrams") / BLOCK_NGRAMS)).cast("int")
+    return (members.groupBy("cluster").agg(F.count("*").alias("members"), F.sum("n").alias("ngrams"))
+            .withColumn("cuts", cuts))
+
+
+def _divided(stage: Stage, members: DataFrame, texts: DataFrame, words: int, percent: int) -> DataFrame:
+    """``members`` (``node, cluster, n, prefix``) with clusters of several blocks divided.
+
+    Their sets are ordered anew, rare n-grams first, now with all n-grams counted. Sets
+    that share no prefix n-gram under this order part; those without a partner go.
+    """
+    large = F.broadcast(_cluster_sizes(members).where("cuts > 1").select("cluster"))
+    inside = stage.write(members.join(large, "cluster", "left_semi"), "large")
+    if inside.isEmpty():
+        return members
+
+    def tokens(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            found = [ngrams(text, words) for text in batch["text"]]
+            own = np.array([xxhash.xxh3_128_digest(s.tobytes()) == d for s, d in zip(found, batch["digest"], strict=True)], bool)
+            yield pd.DataFrame({"node": batch["node"], "n": [len(s) for s in found],
+                                "early": [s.view(np.int64) for s in found]})[own]
+
+    sets = stage.write(texts.join(inside.select("node"), "node", "left_semi").dropDuplicates(["node", "text"])
+                       .mapInPandas(tokens, "node long, n long, early array<long>").dropDuplicates(["node"])
+                       .withColumn("late", F.array().cast("array<long>")), "large-sets")
+    prefixes = stage.write(_shared_prefixes(sets, percent).join(inside.select("node", "cluster", "n"), "node"), "large-prefixes")
+    parts = components(stage, _shared_prefix_edges(prefixes, "cluster"), "parts")
+    divided = prefixes.drop("cluster").join(parts.withColumnRenamed("component", "cluster"), "node")
+    return stage.write(members.join(large, "cluster", "left_anti").unionByName(divided), "divided")
+
+
 def _work_units(members: DataFrame, clusters: DataFrame) -> DataFrame:
     """``members`` with the ``unit`` (cluster and pair of blocks) and ``pack`` of each copy.
 
     Small clusters share a pack, so a task call handles many of them.
     """
-    cuts = F.greatest(F.ceil(F.col("members") / BLOCK_DOCS), F.ceil(F.col("ngrams") / BLOCK_NGRAMS)).cast("int")
-    sized = members.join(clusters.select("cluster", cuts.alias("cuts"), "ngrams"), "cluster")
+    sized = members.join(clusters.select("cluster", "cuts", "ngrams"), "cluster")
     block = F.pmod(F.xxhash64("node"), F.col("cuts")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("cuts") - 1))
     packs = clusters.agg(F.sum("ngrams")).first()[0] or 0
@@ -212,9 +248,12 @@ def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
     prefixes = stage.write(_shared_prefixes(sets, percent), "prefixes")
     clusters = components(stage, _shared_prefix_edges(prefixes), "clusters")
     members = stage.write(clusters.select("node", F.col("component").alias("cluster")).join(prefixes, "node")
-                          .join(sets.select("node", "digest", F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"), "n"), "node"),
-                          "members")
-    sizes = members.groupBy("cluster").agg(F.count("*").alias("members"), F.sum("n").alias("ngrams"))
+                          .join(sets.select("node", "n"), "node"), "members")
+    named = sets.join(members.select("node"), "node").select("node", "digest", F.col("doc_id").alias("id"), F.col("text_hash").alias("hash"))
+    # The members grow with the corpus, so the plan is a merge join at any size.
+    texts = stage.write(docs.join(named.hint("merge"), F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")))
+                        .select("node", "digest", "text"), "texts")
+    members = _divided(stage, members, texts, words, percent)
 
     def verify(rows: pd.DataFrame) -> pd.DataFrame:
         found = []
@@ -229,9 +268,7 @@ def _grouped(docs: DataFrame, words: int, percent: int) -> DataFrame:
                 found.append(pd.DataFrame({"a": nodes[roots], "b": nodes}))
         return pd.concat(found) if found else pd.DataFrame({"a": [], "b": []}, dtype="int64")
 
-    # The members grow with the corpus, so the plan is a merge join at any size.
-    texts = docs.join(members.hint("merge"), F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("text_hash") == F.col("hash")))
-    links = (_work_units(texts.select("cluster", "node", "digest", "prefix", "text"), sizes)
+    links = (_work_units(texts.join(members.hint("merge"), "node"), _cluster_sizes(members))
              .select("pack", "unit", "node", "digest", "prefix", "text").groupBy("pack").applyInPandas(verify, "a long, b long"))
     linked = components(stage, links, "links")
     named = (sets.select("node", "digest", F.struct("none", "doc_id", "text_hash").alias("own"))
