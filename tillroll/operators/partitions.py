@@ -22,3 +22,19 @@ def spread(df: DataFrame) -> DataFrame:
     if 2 * df.rdd.getNumPartitions() > slots:
         return df
     return df.repartition(slots)
+
+
+#: Rows that one task groups at a time where most keys are distinct.
+ROWS_PER_TASK = 1_000_000
+
+
+def in_parts(df: DataFrame, rows: int, *keys: str) -> DataFrame:
+    """Deal ``df`` by ``keys`` into parts of about :data:`ROWS_PER_TASK` of its ``rows``.
+
+    Grouping by nearly distinct keys keeps all rows of a task in memory, and one split
+    of a well compressed file can hold many millions. Parts of a fixed size keep that
+    memory the same, however large the table is. Grouping by ``keys`` then needs no
+    further shuffle.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(max(slots, -(-rows // ROWS_PER_TASK)), *keys)

@@ -8,8 +8,8 @@ table's columns.
 
 The customer and product reports never join order lines to the dimension
 (:func:`rolled_up_totals`): lines are folded to the compact fact key first,
-with the distinct counts shuffled on (key, value) so that even an account
-holding a large share of all lines is spread over many tasks. Only one row
+and distinct values are counted from (key, value) pairs dealt by both, so that
+even an account holding a large share of all lines is spread over many tasks. Only one row
 per key then meets the dimension. This is also the faster plan, because no
 wide text columns travel through the distinct-count shuffles.
 
@@ -45,7 +45,7 @@ from tillroll.functions import (
     round2,
     year_boundaries,
 )
-from tillroll.operators import dimension_keys, fits_broadcast, join_dimension
+from tillroll.operators import dimension_keys, fits_broadcast, in_parts, join_dimension
 from tillroll.session import shared_dir
 
 #: Tasks that share the lines of one unknown key when those keys are too many to broadcast.
@@ -66,24 +66,32 @@ def _dated(sales: DataFrame) -> DataFrame:
 
 def rolled_up_totals(dated: DataFrame, dim: DataFrame, key: str,
                      attach: Callable[[DataFrame, DataFrame], DataFrame], group: Sequence[str],
-                     measures: Sequence[tuple[str, F.Column, str]]) -> DataFrame:
+                     measures: Sequence[tuple[str, F.Column, str]], distinct: dict[str, str]) -> DataFrame:
     """Report totals per dimension group without joining lines to the dimension.
 
-    Lines are folded to their fact key first. Each measure is an aggregate
-    over lines plus the way two copies of a key's row combine (``sum``,
-    ``min`` or ``max``: a key listed twice doubles its sums and keeps its
-    distinct counts). Only the per-key rows, one per key, meet the dimension,
-    so no task receives all lines of a very active account. A report row with
-    a dimension key gathers one fact key. The single row without one gathers
-    every line whose key is NULL or unknown; those lines form one group in
-    the same pass, so its distinct counts are taken over all of them. The
-    unknown keys are found once, from the key column alone, and kept on shared
-    storage. They tag the lines through a broadcast join while they are few. More
-    are joined by a shuffle in which each key is spread over several tasks, since
-    one account can hold a large share of all lines.
-    ``attach(rows, dim)`` turns the fact key of ``rows`` into ``group``.
+    Lines are folded to their fact key first (:func:`key_totals`). Only the per-key
+    rows, one per key, meet the dimension (:func:`group_totals`), so no task receives
+    all lines of a very active account.
     """
-    aggs = [expr.alias(name) for name, expr, _ in measures]
+    return group_totals(key_totals(dated, dim, key, measures, distinct), dim, attach, group, measures, distinct)
+
+
+def key_totals(dated: DataFrame, dim: DataFrame, key: str, measures: Sequence[tuple[str, F.Column, str]],
+               distinct: dict[str, str], period: Sequence[str] = ()) -> DataFrame:
+    """Totals of ``dated`` lines per fact ``key``; NULL stands for all keys without a dimension row.
+
+    Each measure is an aggregate over lines plus the way two parts of a key combine
+    (``sum``, ``min`` or ``max``). ``distinct`` names the counts of distinct values and
+    their columns. With a ``period`` column there is one row per key and period, and a
+    value counts in its first period only, so sums over periods up to any one hold.
+
+    Lines whose key is NULL or unknown form one group, so its distinct counts are
+    taken over all of them. The unknown keys are found once, from the key column alone,
+    and kept on shared storage. They tag the lines through a broadcast join while they
+    are few. More are joined by a shuffle in which each key is spread over several
+    tasks, since one account can hold a large share of all lines.
+    """
+    rows = dated.count()
     known = dimension_keys(dim, key, "__known")
     # Keys without a dimension row, from the key column alone, so that the
     # size probe is a narrow job.
@@ -99,15 +107,36 @@ def rolled_up_totals(dated: DataFrame, dim: DataFrame, key: str,
         unknown = unknown.withColumn("__part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
         dated = dated.withColumn("__spread", F.pmod(F.xxhash64(*dated.columns), F.lit(SPREAD)).cast("int"))
         match = (F.col(key) == F.col("__unknown")) & (F.col("__spread") == F.col("__part"))
-    # One pass over the lines: a known key groups as itself, and every line
-    # whose key is NULL or unknown falls into the single NULL group.
-    tagged = dated.join(unknown, match, "left")
-    group_key = F.when(F.col("__unknown").isNull(), F.col(key)).alias(key)
-    per_key = tagged.groupBy(group_key).agg(*aggs)
-    # The NULL group matches no dimension row, so it becomes the report row
-    # with NULL attributes; every other key meets its own dimension rows.
+    lines = (dated.join(unknown, match, "left")
+             .withColumn(key, F.when(F.col("__unknown").isNull(), F.col(key))))
+    totals = lines.groupBy(key, *period).agg(*[expr.alias(name) for name, expr, _ in measures])
+    for name, column in distinct.items():
+        pairs = in_parts(lines.where(F.col(column).isNotNull()).select(key, column, *period), rows, key, column)
+        once = pairs.groupBy(key, column).agg(*[F.min(p).alias(p) for p in period]) if period else pairs.distinct()
+        totals = totals.unionByName(once.groupBy(key, *period).agg(F.count(F.lit(1)).alias(name)),
+                                    allowMissingColumns=True)
+    return merged_totals(totals, (key, *period), measures, distinct)
+
+
+def merged_totals(totals: DataFrame, keys: Sequence[str], measures: Sequence[tuple[str, F.Column, str]],
+                  distinct: dict[str, str]) -> DataFrame:
+    """Parts of :func:`key_totals` regrouped so that ``keys`` occur once."""
+    return totals.groupBy(*keys).agg(*[_MERGE[how](name).alias(name) for name, _, how in measures],
+                                     *[F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in distinct])
+
+
+def group_totals(per_key: DataFrame, dim: DataFrame, attach: Callable[[DataFrame, DataFrame], DataFrame],
+                 group: Sequence[str], measures: Sequence[tuple[str, F.Column, str]],
+                 distinct: dict[str, str]) -> DataFrame:
+    """Report totals per ``group`` of dimension columns from one row per fact key.
+
+    ``attach(rows, dim)`` turns the fact key of ``rows`` into ``group``. A key listed
+    twice doubles its sums and keeps its distinct counts. The NULL key matches no
+    dimension row, so it becomes the report row with NULL attributes.
+    """
     return (attach(per_key, dim).groupBy(*group)
-            .agg(*[_MERGE[how](name).alias(name) for name, _, how in measures]))
+            .agg(*[_MERGE[how](name).alias(name) for name, _, how in measures],
+                 *[F.max(name).alias(name) for name in distinct]))
 
 
 def per_order(total: str, orders: str) -> F.Column:
@@ -121,11 +150,14 @@ def per_month(total: str, months: str) -> F.Column:
             .otherwise(int_div(total, months)))
 
 
-def _customer_measures() -> list[tuple[str, F.Column, str]]:
-    return [("total_orders", F.count_distinct("order_number"), "max"),
-            ("total_sales", F.sum("sales_amount"), "sum"),
+#: Distinct counts of the two reports and the columns that they count.
+CUSTOMER_DISTINCT = {"total_orders": "order_number", "total_products": "product_key"}
+PRODUCT_DISTINCT = {"total_orders": "order_number", "total_customers": "customer_key"}
+
+
+def customer_measures() -> list[tuple[str, F.Column, str]]:
+    return [("total_sales", F.sum("sales_amount"), "sum"),
             ("total_quantity", F.sum("quantity"), "sum"),
-            ("total_products", F.count_distinct("product_key"), "max"),
             ("first_order_date", F.min("order_date"), "min"),
             ("last_order_date", F.max("order_date"), "max")]
 
@@ -174,16 +206,14 @@ def customer_report(sales: DataFrame, customers: DataFrame,
                                  "sales_amount", "quantity")
     totals = rolled_up_totals(lines, customers, "customer_key",
                               lambda rows, dim: with_customer_group(rows, dim, as_of),
-                              CUSTOMER_GROUP, _customer_measures())
+                              CUSTOMER_GROUP, customer_measures(), CUSTOMER_DISTINCT)
     return finish_customer_report(totals, as_of)
 
 
-def _product_measures() -> list[tuple[str, F.Column, str]]:
+def product_measures() -> list[tuple[str, F.Column, str]]:
     unit = per_unit_price("sales_amount", "quantity")
     return [("first_order_date", F.min("order_date"), "min"),
             ("last_order_date", F.max("order_date"), "max"),
-            ("total_orders", F.count_distinct("order_number"), "max"),
-            ("total_customers", F.count_distinct("customer_key"), "max"),
             ("total_sales", F.sum("sales_amount"), "sum"),
             ("total_quantity", F.sum("quantity"), "sum"),
             ("unit_sum", F.sum(unit), "sum"),
@@ -223,7 +253,7 @@ def product_report(sales: DataFrame, products: DataFrame,
     lines = _dated(sales).select("product_key", "order_number", "customer_key", "order_date",
                                  "sales_amount", "quantity")
     totals = rolled_up_totals(lines, products, "product_key", with_product_group,
-                              PRODUCT_GROUP, _product_measures())
+                              PRODUCT_GROUP, product_measures(), PRODUCT_DISTINCT)
     return finish_product_report(totals, as_of)
 
 

@@ -50,11 +50,11 @@ class LiveReport:
     cheap. ``keyed`` totals, one row per customer, a number that grows with
     the business, are kept by Spark's streaming aggregation and logged as
     changes (:class:`KeyedTotals`).
-    ``pair_sets`` project lines onto distinct rows, such as the (customer,
-    order) pairs of dated lines, which grow with all history. They are kept by
-    Structured Streaming's own deduplication state and appended, new pairs
-    only, to Parquet through the exactly-once file sink, so a micro-batch
-    costs what it brings, not what came before.
+    ``pair_sets`` project lines onto pairs whose distinct values are counted, such as
+    the (customer, order) pairs of dated lines, which grow with all history. They are
+    appended to Parquet through the exactly-once file sink, so a micro-batch costs what
+    it brings, not what came before. Nearly every line brings a new pair, so repeats are
+    left to the report, which has to bring equal values together anyway.
     """
 
     parts: dict[str, Part]
@@ -119,7 +119,7 @@ def _monthly_buyers(lines: DataFrame) -> DataFrame:
 
 
 def _sales_trend(spark: SparkSession, p: dict[str, DataFrame]) -> DataFrame:
-    buyers = p["buyers"].groupBy("m").agg(F.count(F.lit(1)).alias("total_customers"))
+    buyers = p["buyers"].groupBy("m").agg(F.count_distinct("customer_key").alias("total_customers"))
     return (p["monthly"].join(buyers, "m", "left")
             .orderBy("m")
             .select(month_label("m").alias("year_month"), "sales",
@@ -188,15 +188,14 @@ def customer_report(customers: DataFrame,
 
         union = (rows(p["totals"]).unionByName(rows(p["orders"]))
                  .unionByName(rows(p["products"])))
-        measures = [("total_orders", F.count_distinct("order_number"), "max"),
-                    ("total_sales", F.sum("sales_amount"), "sum"),
+        measures = [("total_sales", F.sum("sales_amount"), "sum"),
                     ("total_quantity", F.sum("quantity"), "sum"),
-                    ("total_products", F.count_distinct("product_key"), "max"),
                     ("first_order_date", F.min("first_date"), "min"),
                     ("last_order_date", F.max("last_date"), "max")]
         totals = reports.rolled_up_totals(
             union, customers, "customer_key",
-            lambda r, d: reports.with_customer_group(r, d, as_of), reports.CUSTOMER_GROUP, measures)
+            lambda r, d: reports.with_customer_group(r, d, as_of), reports.CUSTOMER_GROUP, measures,
+            reports.CUSTOMER_DISTINCT)
         return reports.finish_customer_report(totals, as_of)
 
     return LiveReport(
@@ -239,15 +238,13 @@ def product_report(products: DataFrame,
                  .unionByName(rows(p["buyers"])))
         measures = [("first_order_date", F.min("first_date"), "min"),
                     ("last_order_date", F.max("last_date"), "max"),
-                    ("total_orders", F.count_distinct("order_number"), "max"),
-                    ("total_customers", F.count_distinct("customer_key"), "max"),
                     ("total_sales", F.sum("sales_amount"), "sum"),
                     ("total_quantity", F.sum("quantity"), "sum"),
                     ("unit_sum", F.sum("unit_sum"), "sum"),
                     ("unit_count", F.sum("unit_count"), "sum")]
         totals = reports.rolled_up_totals(
             union, products, "product_key", reports.with_product_group, reports.PRODUCT_GROUP,
-            measures)
+            measures, reports.PRODUCT_DISTINCT)
         return reports.finish_product_report(totals, as_of)
 
     return LiveReport(
