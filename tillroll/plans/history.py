@@ -3,6 +3,9 @@
 A report of one date shows today's types and segments. To see how they develop,
 both reports are made again for each of several dates, from the order lines
 dated up to that day, and kept as published tables.
+
+The lines are read once for all dates: they are totalled per customer or product and
+period between reporting dates, and each report adds up the periods before its date.
 """
 
 from __future__ import annotations
@@ -33,11 +36,26 @@ def report_history(spark: SparkSession, star: StarTables, root: str,
     dates = sorted(set(reporting_dates))
     if not dates:
         raise ValueError("name at least one reporting date")
+    # A line's period is the first reporting date that includes it.
+    period = F.lit(None).cast("date")
+    for date in reversed(dates):
+        period = F.when(F.col("order_date") <= F.lit(date), F.lit(date)).otherwise(period)
+    known = star.fact_sales.where(F.col("order_date") <= F.lit(dates[-1])).withColumn("period", period)
+    customers, products = star.dim_customers, star.dim_products
+    of_customers = (reports.customer_measures(), reports.CUSTOMER_DISTINCT)
+    of_products = (reports.product_measures(), reports.PRODUCT_DISTINCT)
+    by_customer = reports.key_totals(known, customers, "customer_key", *of_customers, ["period"]).checkpoint()
+    by_product = reports.key_totals(known, products, "product_key", *of_products, ["period"]).checkpoint()
     tables = {}
     for date in dates:
-        known = star.fact_sales.where(F.col("order_date") <= F.lit(date))
-        tables[f"customer_report_{date}"] = reports.customer_report(known, star.dim_customers, date)
-        tables[f"product_report_{date}"] = reports.product_report(known, star.dim_products, date)
+        until = F.col("period") <= F.lit(date)
+        per_customer = reports.merged_totals(by_customer.where(until), ["customer_key"], *of_customers)
+        per_product = reports.merged_totals(by_product.where(until), ["product_key"], *of_products)
+        tables[f"customer_report_{date}"] = reports.finish_customer_report(reports.group_totals(
+            per_customer, customers, lambda rows, dim, date=date: reports.with_customer_group(rows, dim, date),
+            reports.CUSTOMER_GROUP, *of_customers), date)
+        tables[f"product_report_{date}"] = reports.finish_product_report(reports.group_totals(
+            per_product, products, reports.with_product_group, reports.PRODUCT_GROUP, *of_products), date)
     publish(spark, root, tables, uuid.uuid4().hex)
 
     versions, out = current_versions(spark, root), None
