@@ -5,6 +5,7 @@ subtotal, and expanding every line eight ways for that would shuffle eight times
 data. Instead, all combinations of month, country and category that one order (or one
 buyer) occurs in are gathered, and its distinct subtotals are counted from there. The
 gathered sets can't exceed the number of combinations, however large the account is.
+Most orders lie in one of a few sets, so subtotals are worked out once for each set.
 """
 
 from __future__ import annotations
@@ -16,15 +17,18 @@ from pyspark.sql import functions as F
 
 from tillroll.functions import month_start
 from tillroll.operators import join_dimension
+from tillroll.session import shared_dir
 
 _KEPT = {"year_month": "all_months", "country": "all_countries", "category": "all_categories"}
 
 
-def _ways(cell: Column) -> Column:
-    """The eight rows of the cube that a combination counts in."""
-    return F.array(*[F.struct(*[F.lit(total).alias(flag) for flag, total in zip(_KEPT.values(), totals)],
-                              *[F.when(F.lit(not total), cell[c]).alias(c) for c, total in zip(_KEPT, totals)])
-                     for totals in product((False, True), repeat=3)])
+def _ways(cells: Column) -> Column:
+    """The distinct rows of the cube that an array of combinations counts in."""
+    def rows(totals: tuple[bool, ...]) -> Column:
+        return F.array_distinct(F.transform(cells, lambda cell: F.struct(
+            *[F.lit(total).alias(flag) for flag, total in zip(_KEPT.values(), totals)],
+            *[F.when(F.lit(not total), cell[c]).alias(c) for c, total in zip(_KEPT, totals)])))
+    return F.concat(*[rows(totals) for totals in product((False, True), repeat=3)])
 
 
 def sales_cube(sales: DataFrame, customers: DataFrame, products: DataFrame) -> DataFrame:
@@ -39,14 +43,17 @@ def sales_cube(sales: DataFrame, customers: DataFrame, products: DataFrame) -> D
               .agg(F.sum("sales_amount").alias("sales"), F.sum("quantity").alias("units")))
     placed = join_dimension(folded, customers, "customer_key", "customer_key", ["country"])
     cell = F.struct(F.date_format("month", "yyyy-MM").alias("year_month"), "country", "category").alias("cell")
+    shared_dir(sales.sparkSession)
+    placed = placed.select("customer_key", "order_number", cell, "sales", "units").checkpoint()  # read three times
     none = F.lit(None).cast("long")
-    sums = (placed.groupBy(cell).agg(F.sum("sales").alias("sales"), F.sum("units").alias("units"))
-            .select(F.explode(_ways(F.col("cell"))).alias("way"), "sales", "units", none.alias("orders"), none.alias("buyers")))
+    sums = (placed.groupBy("cell").agg(F.sum("sales").alias("sales"), F.sum("units").alias("units"))
+            .select(F.explode(_ways(F.array("cell"))).alias("way"), "sales", "units", none.alias("orders"), none.alias("buyers")))
     parts = [sums]
     for key, name in (("order_number", "orders"), ("customer_key", "buyers")):
-        found = (placed.where(F.col(key).isNotNull()).groupBy(key).agg(F.collect_set(cell).alias("cells"))
-                 .select(F.explode(F.array_distinct(F.flatten(F.transform("cells", _ways)))).alias("way"))
-                 .groupBy("way").count())
+        found = (placed.where(F.col(key).isNotNull()).groupBy(key).agg(F.sort_array(F.collect_set("cell")).alias("cells"))
+                 .groupBy("cells").count()
+                 .select(F.explode(_ways(F.col("cells"))).alias("way"), "count")
+                 .groupBy("way").agg(F.sum("count").alias("count")))
         parts.append(found.select("way", *[(F.col("count") if c == name else none).alias(c)
                                            for c in ("sales", "units", "orders", "buyers")]))
     count = lambda c, name: F.coalesce(F.sum(c), F.lit(0)).alias(name)
