@@ -314,7 +314,8 @@ def product_segment_summary(report: DataFrame) -> DataFrame:
 
 def order_summary(sales: DataFrame) -> DataFrame:
     """One row per order number, dated or not, with its lines, buyers, dates and totals."""
-    return (sales.where(F.col("order_number").isNotNull())
+    lines = sales.select("order_number", "product_key", "customer_key", "order_date", "sales_amount", "quantity")
+    return (in_parts(lines.where(F.col("order_number").isNotNull()), sales.count(), "order_number", "product_key")
             .groupBy("order_number")
             .agg(F.count(F.lit(1)).alias("line_count"),
                  F.count_distinct("product_key").alias("distinct_products"),
