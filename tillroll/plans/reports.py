@@ -260,7 +260,9 @@ def product_report(sales: DataFrame, products: DataFrame,
 def category_report(sales: DataFrame, products: DataFrame,
                     as_of: dt.date | str | None = DEFAULT_AS_OF) -> DataFrame:
     """One profile per category: orders, buyers, products sold, sales, units and KPIs."""
-    lines = join_dimension(_dated(sales), products, "product_key", "product_key", ["category"])
+    dated = in_parts(_dated(sales).select("order_number", "customer_key", "product_key", "order_date", "sales_amount",
+                                          "quantity"), sales.count(), "order_number", "product_key")
+    lines = join_dimension(dated, products, "product_key", "product_key", ["category"])
     totals = (lines.groupBy("category")
               .agg(F.count_distinct("order_number").alias("total_orders"),
                    F.count_distinct("customer_key").alias("total_customers"),
