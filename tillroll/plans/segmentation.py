@@ -24,7 +24,7 @@ from tillroll.functions import (
     month_start,
     year_boundaries,
 )
-from tillroll.operators import join_dimension
+from tillroll.operators import in_parts, join_dimension
 
 
 def cost_segments(products: DataFrame) -> DataFrame:
@@ -131,7 +131,8 @@ def age_group_category_sales(sales: DataFrame, customers: DataFrame, products: D
     Dated lines are folded to (customer key, product key) before the two
     dimension joins; the joins then multiply pairs, not lines.
     """
-    pairs = (sales.where(F.col("order_date").isNotNull())
+    dated = sales.where(F.col("order_date").isNotNull()).select("customer_key", "product_key", "sales_amount")
+    pairs = (in_parts(dated, sales.count(), "customer_key", "product_key")
              .groupBy("customer_key", "product_key")
              .agg(F.sum("sales_amount").alias("sales")))
     with_cat = join_dimension(pairs, products, "product_key", "product_key", ["category"])
