@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions import DEFAULT_AS_OF, as_of_date, month_boundaries
-from tillroll.operators import dimension_keys, join_dimension
+from tillroll.operators import dimension_keys, in_parts, join_dimension
 from tillroll.schemas import STAR_SCHEMAS
 
 
@@ -104,7 +104,8 @@ FROM pr JOIN p USING (product_key) WHERE pr.r >= 2
 
 def duplicate_sales_lines(sales: DataFrame) -> DataFrame:
     """Sales lines present more than once, identical in all nine columns."""
-    return (sales.groupBy(*sales.columns).agg(F.count(F.lit(1)).alias("occurrences"))
+    return (in_parts(sales, sales.count(), *sales.columns)
+            .groupBy(*sales.columns).agg(F.count(F.lit(1)).alias("occurrences"))
             .where(F.col("occurrences") >= 2))
 
 
