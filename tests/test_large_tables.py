@@ -59,3 +59,10 @@ def test_live_reports_keep_no_state_for_each_pair(spark, star, scratch, report,
     report(getattr(star, dim)).run(spark, f"{scratch}/sales", f"{scratch}/live")
     assert all(os.path.exists(f"{scratch}/live/checkpoint-{name}/offsets") for name in pairs)
     assert not any(os.path.exists(f"{scratch}/live/checkpoint-{name}/state") for name in pairs)
+
+
+def test_lines_are_folded_to_keys_before_they_meet_the_dimension(spark, star):
+    customers = spark.createDataFrame([(k,) + (None,) * 9 for k in (1, 1, 7, None)], CUSTOMERS)
+    plan = reports.unknown_keys(star.fact_sales, customers, "customer_key")
+    assert "Join" not in plan._jdf.queryExecution().optimizedPlan().toString()
+    assert sorted(r[0] for r in plan.collect()) == [0, 2, 3, 4]

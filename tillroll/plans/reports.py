@@ -92,12 +92,7 @@ def key_totals(dated: DataFrame, dim: DataFrame, key: str, measures: Sequence[tu
     tasks, since one account can hold a large share of all lines.
     """
     rows = dated.count()
-    known = dimension_keys(dim, key, "__known")
-    # Keys without a dimension row, from the key column alone, so that the
-    # size probe is a narrow job.
-    fact_keys = dated.select(key).where(F.col(key).isNotNull()).distinct()
-    unknown = (fact_keys.join(known, fact_keys[key] == known["__known"], "left_anti")
-               .select(F.col(key).alias("__unknown")))
+    unknown = unknown_keys(dated, dim, key)
     shared_dir(dated.sparkSession)
     unknown = unknown.checkpoint()
     match = dated[key] == unknown["__unknown"]
@@ -118,6 +113,19 @@ def key_totals(dated: DataFrame, dim: DataFrame, key: str, measures: Sequence[tu
     return merged_totals(totals, (key, *period), measures, distinct)
 
 
+def unknown_keys(dated: DataFrame, dim: DataFrame, key: str) -> DataFrame:
+    """Distinct keys of ``dated`` lines without a row in ``dim``, as ``__unknown``.
+
+    Lines and dimension meet in one grouping by key, which folds repeats before they are
+    shuffled. A join of distinct keys would not: Spark moves it below the distinct, so all
+    lines of a very active account would be sorted in one task.
+    """
+    keys = (dated.select(F.col(key).alias("__unknown"), F.lit(False).alias("__known"))
+            .unionByName(dimension_keys(dim, key, "__unknown").withColumn("__known", F.lit(True))))
+    return (keys.where(F.col("__unknown").isNotNull()).groupBy("__unknown").agg(F.max("__known").alias("__known"))
+            .where(~F.col("__known")).select("__unknown"))
+
+
 def merged_totals(totals: DataFrame, keys: Sequence[str], measures: Sequence[tuple[str, F.Column, str]],
                   distinct: dict[str, str]) -> DataFrame:
     """Parts of :func:`key_totals` regrouped so that ``keys`` occur once."""
