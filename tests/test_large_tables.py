@@ -66,3 +66,11 @@ def test_lines_are_folded_to_keys_before_they_meet_the_dimension(spark, star):
     plan = reports.unknown_keys(star.fact_sales, customers, "customer_key")
     assert "Join" not in plan._jdf.queryExecution().optimizedPlan().toString()
     assert sorted(r[0] for r in plan.collect()) == [0, 2, 3, 4]
+
+
+def test_the_live_customer_report_keeps_no_state_for_each_customer(spark, star, scratch):
+    star.fact_sales.write.parquet(f"{scratch}/sales")
+    streaming.customer_report(star.dim_customers).run(spark, f"{scratch}/sales", f"{scratch}/live")
+    checkpoints = [name for name in os.listdir(f"{scratch}/live") if name.startswith("checkpoint")]
+    assert len(checkpoints) == 3
+    assert not any(os.path.exists(f"{scratch}/live/{name}/state") for name in checkpoints)

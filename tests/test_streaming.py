@@ -153,6 +153,18 @@ def test_change_log_keeps_latest_totals_and_ignores_replays(spark, scratch):
     assert got == [(1, 25), (2, 6), (3, 7)]
 
 
+def test_batch_totals_survive_merging_and_replays(spark, scratch):
+    totals = streaming.fold.BatchTotals(scratch, streaming.SALES_TREND.parts["monthly"], together=2)
+    day = dt.date(2024, 1, 5)
+    for batch_id in range(5):
+        line = ("SO1", 1, 1, day, day, day, 10 ** batch_id, 1, 1)
+        totals(spark.createDataFrame([line], SALES), batch_id)
+        totals(spark.createDataFrame([line], SALES), batch_id)
+        rows = totals.current(spark, spark.createDataFrame([], SALES)).collect()
+        assert sum(r.sales for r in rows) == int("1" * (batch_id + 1))
+        assert len(rows) <= 3
+
+
 @settings(max_examples=3, deadline=None, suppress_health_check=list(HealthCheck))
 @given(st.lists(st.tuples(
     st.sampled_from(["SO1", "SO2", "SO3", None]), st.one_of(st.none(), st.integers(1, 4)),

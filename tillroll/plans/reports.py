@@ -66,18 +66,21 @@ def _dated(sales: DataFrame) -> DataFrame:
 
 def rolled_up_totals(dated: DataFrame, dim: DataFrame, key: str,
                      attach: Callable[[DataFrame, DataFrame], DataFrame], group: Sequence[str],
-                     measures: Sequence[tuple[str, F.Column, str]], distinct: dict[str, str]) -> DataFrame:
+                     measures: Sequence[tuple[str, F.Column, str]], distinct: dict[str, str],
+                     pairs: dict[str, DataFrame] | None = None) -> DataFrame:
     """Report totals per dimension group without joining lines to the dimension.
 
     Lines are folded to their fact key first (:func:`key_totals`). Only the per-key
     rows, one per key, meet the dimension (:func:`group_totals`), so no task receives
     all lines of a very active account.
     """
-    return group_totals(key_totals(dated, dim, key, measures, distinct), dim, attach, group, measures, distinct)
+    per_key = key_totals(dated, dim, key, measures, distinct, pairs=pairs)
+    return group_totals(per_key, dim, attach, group, measures, distinct)
 
 
 def key_totals(dated: DataFrame, dim: DataFrame, key: str, measures: Sequence[tuple[str, F.Column, str]],
-               distinct: dict[str, str], period: Sequence[str] = ()) -> DataFrame:
+               distinct: dict[str, str], period: Sequence[str] = (),
+               pairs: dict[str, DataFrame] | None = None) -> DataFrame:
     """Totals of ``dated`` lines per fact ``key``; NULL stands for all keys without a dimension row.
 
     Each measure is an aggregate over lines plus the way two parts of a key combine
@@ -85,29 +88,36 @@ def key_totals(dated: DataFrame, dim: DataFrame, key: str, measures: Sequence[tu
     their columns. With a ``period`` column there is one row per key and period, and a
     value counts in its first period only, so sums over periods up to any one hold.
 
+    Where lines are already folded, ``dated`` holds their parts and ``pairs`` the
+    (key, value) rows of each distinct count; their keys all occur in ``dated``.
+
     Lines whose key is NULL or unknown form one group, so its distinct counts are
     taken over all of them. The unknown keys are found once, from the key column alone,
     and kept on shared storage. They tag the lines through a broadcast join while they
     are few. More are joined by a shuffle in which each key is spread over several
     tasks, since one account can hold a large share of all lines.
     """
-    rows = dated.count()
     unknown = unknown_keys(dated, dim, key)
     shared_dir(dated.sparkSession)
     unknown = unknown.checkpoint()
-    match = dated[key] == unknown["__unknown"]
-    if fits_broadcast(unknown):
-        unknown = F.broadcast(unknown)
-    else:
-        unknown = unknown.withColumn("__part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
-        dated = dated.withColumn("__spread", F.pmod(F.xxhash64(*dated.columns), F.lit(SPREAD)).cast("int"))
-        match = (F.col(key) == F.col("__unknown")) & (F.col("__spread") == F.col("__part"))
-    lines = (dated.join(unknown, match, "left")
-             .withColumn(key, F.when(F.col("__unknown").isNull(), F.col(key))))
+    few = fits_broadcast(unknown)
+    unknown = (F.broadcast(unknown) if few
+               else unknown.withColumn("__part", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1)))))
+
+    def known(lines: DataFrame) -> DataFrame:
+        match = F.col(key) == F.col("__unknown")
+        if not few:
+            lines = lines.withColumn("__spread", F.pmod(F.xxhash64(*lines.columns), F.lit(SPREAD)).cast("int"))
+            match = match & (F.col("__spread") == F.col("__part"))
+        return lines.join(unknown, match, "left").withColumn(key, F.when(F.col("__unknown").isNull(), F.col(key)))
+
+    lines, rows = known(dated), None if pairs else dated.count()
     totals = lines.groupBy(key, *period).agg(*[expr.alias(name) for name, expr, _ in measures])
     for name, column in distinct.items():
-        pairs = in_parts(lines.where(F.col(column).isNotNull()).select(key, column, *period), rows, key, column)
-        once = pairs.groupBy(key, column).agg(*[F.min(p).alias(p) for p in period]) if period else pairs.distinct()
+        found = known(pairs[name]) if pairs else lines
+        found = in_parts(found.where(F.col(column).isNotNull()).select(key, column, *period),
+                         pairs[name].count() if pairs else rows, key, column)
+        once = found.groupBy(key, column).agg(*[F.min(p).alias(p) for p in period]) if period else found.distinct()
         totals = totals.unionByName(once.groupBy(key, *period).agg(F.count(F.lit(1)).alias(name)),
                                     allowMissingColumns=True)
     return merged_totals(totals, (key, *period), measures, distinct)

@@ -4,7 +4,7 @@ Reports such as the customer report need exact distinct counts, minimums
 and sums over every line ever received. Spark's streaming aggregation does
 not allow distinct counts, and its output modes cannot feed a report that
 joins a dimension and regroups. The reports therefore keep mergeable
-*parts*, and this module holds two ways of keeping them.
+*parts*, and this module holds three ways of keeping them.
 
 Folded parts (:class:`Part`, :class:`IncrementalFold`) are small tables of
 partial aggregates, such as sales per month or per product. Each micro-batch,
@@ -20,10 +20,14 @@ plan. Replaying a batch after a failure finds its epoch already published and
 does nothing. A batch that failed half-way is recomputed from the previous
 epoch, so the state moves once per batch, whatever fails and restarts.
 
-Keyed totals (:class:`KeyedTotals`, :class:`ChangeLog`) cover parts with one
-row per customer, which grow with the business. Spark's streaming
-aggregation keeps them in its state store. Each batch appends only the keys
-it changed, and periodic snapshots bound what readers scan.
+Batch totals (:class:`BatchTotals`) cover parts with one row per customer, which
+grow with the business. Each micro-batch adds the totals of its own lines, and
+readers add them up, so no earlier total is looked up or written again until the
+totals of many batches are merged.
+
+Keyed totals (:class:`KeyedTotals`, :class:`ChangeLog`) keep the latest total of
+each key at hand. Spark's streaming aggregation holds them in its state store,
+each batch appends the keys it changed, and periodic snapshots bound what readers scan.
 """
 
 from __future__ import annotations
@@ -91,6 +95,45 @@ class IncrementalFold:
                 for name, part in self.parts.items()}
 
 
+class BatchTotals:
+    """``foreachBatch`` sink that keeps ``part`` as one table of totals per micro-batch.
+
+    The tables take turns in ``together`` places under ``root``. Before a place is used
+    again, all of them are merged into one table, so a reader opens a bounded number. A
+    replayed batch finds its totals published and adds nothing.
+    """
+
+    def __init__(self, root: str, part: Part, together: int = 50):
+        self.root = root
+        self.part = part
+        self.together = together
+
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        place, version = f"batch-{batch_id % self.together}", f"epoch-{batch_id:012d}"
+        found = current_versions(spark, self.root)
+        if found.get(place, ("",))[0] == version:
+            return
+        unmerged = self._unmerged(found)
+        if place in unmerged:
+            rows = self.part.combine(self.current(spark, batch.limit(0)))
+            publish(spark, self.root, {"merged": rows}, max(found[p][0] for p in unmerged))
+        publish(spark, self.root, {place: self.part.fragment(batch)}, version)
+
+    @staticmethod
+    def _unmerged(found: dict[str, tuple[str, int, str]]) -> list[str]:
+        """Places whose batch came after those in the merged table."""
+        merged = found.get("merged", ("",))[0]
+        return [place for place, entry in found.items() if place != "merged" and entry[0] > merged]
+
+    def current(self, spark: SparkSession, empty_lines: DataFrame) -> DataFrame:
+        """Totals of all batches; a key has a row for each table that holds it."""
+        found = current_versions(spark, self.root)
+        folders = [found[place][2] for place in [*self._unmerged(found), *(["merged"] if "merged" in found else [])]]
+        empty = self.part.fragment(empty_lines)
+        return spark.read.schema(empty.schema).parquet(*folders) if folders else empty
+
+
 @dataclass(frozen=True)
 class KeyedTotals:
     """Running aggregates per key, kept by Spark's streaming state.

@@ -14,8 +14,8 @@ The parts of each report, and why they are enough:
 * running sales: sales per month;
 * category contribution: sales per product key, dated or not;
 * customer report: sales, units, first and last date per customer key, kept
-  as keyed totals by streaming aggregation, plus the distinct (customer key,
-  order) and (customer key, product) pairs, kept as pair sets;
+  as totals of each micro-batch, plus the distinct (customer key, order) and
+  (customer key, product) pairs, kept as pair sets;
 * product report: sales, units, first and last date, and the sum and count
   of per-unit prices per product key, plus the distinct (product key, order)
   and (product key, buyer) pairs, kept as pair sets.
@@ -33,7 +33,7 @@ from pyspark.sql import functions as F
 from tillroll.functions import DEFAULT_AS_OF, month_label, month_start, per_unit_price
 from tillroll.plans import contribution, reports, trends
 from tillroll.schemas import SALES
-from tillroll.streaming.fold import ChangeLog, IncrementalFold, KeyedTotals, Part
+from tillroll.streaming.fold import BatchTotals, IncrementalFold, Part
 from tillroll.streaming.sources import start_catching_up, table_stream, wait_for
 
 
@@ -47,9 +47,8 @@ class LiveReport:
 
     ``parts`` are folded per micro-batch (:class:`IncrementalFold`); they
     hold one row per month or product, so rewriting them each batch stays
-    cheap. ``keyed`` totals, one row per customer, a number that grows with
-    the business, are kept by Spark's streaming aggregation and logged as
-    changes (:class:`KeyedTotals`).
+    cheap. ``batch_totals`` hold one row per customer, a number that grows with
+    the business, so each micro-batch only adds its own (:class:`BatchTotals`).
     ``pair_sets`` project lines onto pairs whose distinct values are counted, such as
     the (customer, order) pairs of dated lines, which grow with all history. They are
     appended to Parquet through the exactly-once file sink, so a micro-batch costs what
@@ -60,7 +59,7 @@ class LiveReport:
     parts: dict[str, Part]
     finish: Callable[[SparkSession, dict[str, DataFrame]], DataFrame]
     pair_sets: dict[str, Callable[[DataFrame], DataFrame]] = field(default_factory=dict)
-    keyed: dict[str, KeyedTotals] = field(default_factory=dict)
+    batch_totals: dict[str, Part] = field(default_factory=dict)
 
     def run(self, spark: SparkSession, source: str, root: str,
             max_files_per_trigger: int | None = None) -> DataFrame:
@@ -71,11 +70,10 @@ class LiveReport:
             stream = table_stream(spark, source, SALES, max_files_per_trigger)
             running.append(start_catching_up(stream.writeStream.foreachBatch(fold),
                                              f"{root}/checkpoint"))
-        for name, totals in self.keyed.items():
-            changes = totals.aggregate(table_stream(spark, source, SALES, max_files_per_trigger))
-            writer = (changes.writeStream.outputMode("update")
-                      .foreachBatch(ChangeLog(f"{root}/keyed/{name}", totals.key)))
-            running.append(start_catching_up(writer, f"{root}/checkpoint-{name}"))
+        for name, part in self.batch_totals.items():
+            stream = table_stream(spark, source, SALES, max_files_per_trigger)
+            writer = stream.writeStream.foreachBatch(BatchTotals(f"{root}/batches/{name}", part))
+            running.append(start_catching_up(writer, f"{root}/checkpoint-batches-{name}"))
         for name, project in self.pair_sets.items():
             pairs = project(table_stream(spark, source, SALES, max_files_per_trigger))
             writer = pairs.writeStream.format("parquet").option("path", f"{root}/pairs/{name}")
@@ -90,8 +88,8 @@ class LiveReport:
         parts = fold.current_parts(spark, empty)
         for name, project in self.pair_sets.items():
             parts[name] = _read_or_empty(spark, f"{root}/pairs/{name}", project(empty))
-        for name, totals in self.keyed.items():
-            parts[name] = totals.current(spark, f"{root}/keyed/{name}", empty)
+        for name, part in self.batch_totals.items():
+            parts[name] = BatchTotals(f"{root}/batches/{name}", part).current(spark, empty)
         return self.finish(spark, parts)
 
 
@@ -167,9 +165,10 @@ def _pairs(key: str, other: str) -> Callable[[DataFrame], DataFrame]:
     return project
 
 
-def _customer_aggregates() -> list[F.Column]:
-    return [F.sum("sales_amount").alias("sales_amount"), F.sum("quantity").alias("quantity"),
-            F.min("order_date").alias("first_date"), F.max("order_date").alias("last_date")]
+def _customer_totals(lines: DataFrame) -> DataFrame:
+    return (_dated(lines).groupBy("customer_key")
+            .agg(F.sum("sales_amount").alias("sales_amount"), F.sum("quantity").alias("quantity"),
+                 F.min("order_date").alias("first_date"), F.max("order_date").alias("last_date")))
 
 
 def customer_report(customers: DataFrame,
@@ -177,39 +176,26 @@ def customer_report(customers: DataFrame,
     """Live customer report against the ``customers`` dimension."""
 
     def finish(spark: SparkSession, p: dict[str, DataFrame]) -> DataFrame:
-        none = {c: F.lit(None) for c in ("sales_amount", "quantity", "first_date", "last_date",
-                                         "order_number", "product_key")}
-
-        def rows(df: DataFrame) -> DataFrame:
-            return df.select("customer_key", *[
-                (F.col(c) if c in df.columns else v.cast(_TYPES[c])).alias(c)
-                for c, v in none.items()])
-
-        union = (rows(p["totals"]).unionByName(rows(p["orders"]))
-                 .unionByName(rows(p["products"])))
         measures = [("total_sales", F.sum("sales_amount"), "sum"),
                     ("total_quantity", F.sum("quantity"), "sum"),
                     ("first_order_date", F.min("first_date"), "min"),
                     ("last_order_date", F.max("last_date"), "max")]
         totals = reports.rolled_up_totals(
-            union, customers, "customer_key",
+            p["totals"], customers, "customer_key",
             lambda r, d: reports.with_customer_group(r, d, as_of), reports.CUSTOMER_GROUP, measures,
-            reports.CUSTOMER_DISTINCT)
+            reports.CUSTOMER_DISTINCT, {"total_orders": p["orders"], "total_products": p["products"]})
         return reports.finish_customer_report(totals, as_of)
 
     return LiveReport(
         parts={},
-        keyed={"totals": KeyedTotals("customer_key", _customer_aggregates, _dated)},
+        batch_totals={"totals": Part(_customer_totals, ("customer_key",),
+                                     {"sales_amount": "sum", "quantity": "sum", "first_date": "min",
+                                      "last_date": "max"})},
         pair_sets={"orders": _pairs("customer_key", "order_number"),
                    "products": _pairs("customer_key", "product_key")},
         finish=finish)
 
 
-_TYPES = {"sales_amount": "long", "quantity": "long", "first_date": "date", "last_date": "date",
-          "order_number": "string", "product_key": "long", "customer_key": "long",
-          "unit_sum": "double", "unit_count": "long"}
-
-
 # Product report ---------------------------------------------------------------
 
 def _product_totals(lines: DataFrame) -> DataFrame:
@@ -225,16 +211,6 @@ def product_report(products: DataFrame,
     """Live product report against the ``products`` dimension."""
 
     def finish(spark: SparkSession, p: dict[str, DataFrame]) -> DataFrame:
-        cols = ("sales_amount", "quantity", "first_date", "last_date", "unit_sum", "unit_count",
-                "order_number", "customer_key")
-
-        def rows(df: DataFrame) -> DataFrame:
-            return df.select("product_key", *[
-                (F.col(c) if c in df.columns else F.lit(None).cast(_TYPES[c])).alias(c)
-                for c in cols])
-
-        union = (rows(p["totals"]).unionByName(rows(p["orders"]))
-                 .unionByName(rows(p["buyers"])))
         measures = [("first_order_date", F.min("first_date"), "min"),
                     ("last_order_date", F.max("last_date"), "max"),
                     ("total_sales", F.sum("sales_amount"), "sum"),
@@ -242,8 +218,8 @@ def product_report(products: DataFrame,
                     ("unit_sum", F.sum("unit_sum"), "sum"),
                     ("unit_count", F.sum("unit_count"), "sum")]
         totals = reports.rolled_up_totals(
-            union, products, "product_key", reports.with_product_group, reports.PRODUCT_GROUP,
-            measures, reports.PRODUCT_DISTINCT)
+            p["totals"], products, "product_key", reports.with_product_group, reports.PRODUCT_GROUP,
+            measures, reports.PRODUCT_DISTINCT, {"total_orders": p["orders"], "total_customers": p["buyers"]})
         return reports.finish_product_report(totals, as_of)
 
     return LiveReport(
