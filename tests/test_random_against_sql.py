@@ -17,6 +17,7 @@ from hypothesis import strategies as st
 
 from tillroll.plans import (
     contribution,
+    cube,
     performance,
     quality,
     reports,
@@ -92,3 +93,15 @@ def test_random_tables_agree_with_sql(spark, lines, customers, products):
     ]
     for df, sql in checks:
         assert norm(df.collect()) == norm(con.execute(sql).fetchall()), sql[:60]
+
+
+def test_cube_of_odd_lines_agrees_with_sql(spark):
+    """NULL and unknown keys, repeated lines and listings, an order of two buyers; made up for the test."""
+    may, june = dt.date(2021, 5, 3), dt.date(2021, 6, 9)
+    lines = [("SO1", 1, 1, may, 10, 1), ("SO1", 1, 1, may, 10, 1), ("SO1", 2, 2, june, 7, None), ("SO2", None, 1, june, None, 2),
+             (None, 1, 1, may, 5, 1), ("SO3", 9, None, may, 8, 1), ("SO4", 2, 9, may, 4, 1), ("SO5", 1, 1, None, 6, 1)]
+    customers = [(1, "C1", None, None, "France", None), (1, "C1", None, None, "Peru", None), (2, "C2", None, None, None, None)]
+    products = [(1, "Alpha", "Bikes", None, 1), (1, "Alpha", "Bikes", None, 1), (2, "Beta", None, None, 1)]
+    star = tables(spark, lines, customers, products)
+    assert norm(cube.sales_cube(*star).collect()) == norm(duck(*star).execute(cube.SALES_CUBE_SQL).fetchall())
+    assert cube.sales_cube(star[0].limit(0), *star[1:]).collect() == []

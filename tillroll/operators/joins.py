@@ -17,11 +17,12 @@ customer dimension grows with the business, so neither is assumed small:
   a large share of all lines, and its key would pile up in one task, so every
   analysis that joins the customer dimension (which grows with the business)
   first folds lines to one row per key, or per key and month. The reports
-  switch to per-key rollups when the probe fails. Only the product
-  dimension, which has a fixed size of a few thousand listings, meets
-  raw lines. If it ever outgrew the bound, adaptive execution's skew-join
-  handling (enabled by :func:`tillroll.session.build_session`) would split
-  oversized partitions at run time.
+  switch to per-key rollups when the probe fails. Raw lines meet only the
+  product dimension, which has a fixed size of a few thousand listings, and,
+  in the sales cube, the customers, because it needs each order's country.
+  Where such a join has to shuffle, adaptive execution's skew-join handling
+  (enabled by :func:`tillroll.session.build_session`) splits oversized
+  partitions at run time.
 """
 
 from __future__ import annotations

@@ -5,7 +5,11 @@ subtotal, and expanding every line eight ways for that would shuffle eight times
 data. Instead, all combinations of month, country and category that one order (or one
 buyer) occurs in are gathered, and its distinct subtotals are counted from there. The
 gathered sets can't exceed the number of combinations, however large the account is.
-Most orders lie in one of a few sets, so subtotals are worked out once for each set.
+Most orders lie in one of a few sets, so subtotals are worked out once for each set. Buyers
+with a longer history hardly ever share one, so theirs are worked out for each buyer.
+
+Lines meet both dimensions without being grouped first. Few lines share an order, month and
+category, so a grouping would shuffle nearly all of them and make no later step smaller.
 """
 
 from __future__ import annotations
@@ -23,11 +27,12 @@ _KEPT = {"year_month": "all_months", "country": "all_countries", "category": "al
 
 
 def _ways(cells: Column) -> Column:
-    """The distinct rows of the cube that an array of combinations counts in."""
+    """The distinct rows of the cube that an array of distinct combinations counts in."""
     def rows(totals: tuple[bool, ...]) -> Column:
-        return F.array_distinct(F.transform(cells, lambda cell: F.struct(
+        found = F.transform(cells, lambda cell: F.struct(
             *[F.lit(total).alias(flag) for flag, total in zip(_KEPT.values(), totals)],
-            *[F.when(F.lit(not total), cell[c]).alias(c) for c, total in zip(_KEPT, totals)])))
+            *[F.when(F.lit(not total), cell[c]).alias(c) for c, total in zip(_KEPT, totals)]))
+        return F.array_distinct(found) if any(totals) else found
     return F.concat(*[rows(totals) for totals in product((False, True), repeat=3)])
 
 
@@ -38,21 +43,24 @@ def sales_cube(sales: DataFrame, customers: DataFrame, products: DataFrame) -> D
     from the total. Lines count once for each dimension row with their key, and under NULL
     without one. Undated lines are left out.
     """
-    lines = join_dimension(sales.where(F.col("order_date").isNotNull()), products, "product_key", "product_key", ["category"])
-    folded = (lines.groupBy("customer_key", "order_number", month_start("order_date").alias("month"), "category")
-              .agg(F.sum("sales_amount").alias("sales"), F.sum("quantity").alias("units")))
-    placed = join_dimension(folded, customers, "customer_key", "customer_key", ["country"])
+    lines = sales.where(F.col("order_date").isNotNull()).select(
+        "customer_key", "order_number", "product_key", month_start("order_date").alias("month"), "sales_amount", "quantity")
+    placed = join_dimension(lines, customers, "customer_key", "customer_key", ["country"])
+    placed = join_dimension(placed, products, "product_key", "product_key", ["category"])
     cell = F.struct(F.date_format("month", "yyyy-MM").alias("year_month"), "country", "category").alias("cell")
     shared_dir(sales.sparkSession)
-    placed = placed.select("customer_key", "order_number", cell, "sales", "units").checkpoint()  # read three times
+    placed = placed.select("customer_key", "order_number", cell, "sales_amount", "quantity").checkpoint()  # read three times
     none = F.lit(None).cast("long")
-    sums = (placed.groupBy("cell").agg(F.sum("sales").alias("sales"), F.sum("units").alias("units"))
+    sums = (placed.groupBy("cell").agg(F.sum("sales_amount").alias("sales"), F.sum("quantity").alias("units"))
             .select(F.explode(_ways(F.array("cell"))).alias("way"), "sales", "units", none.alias("orders"), none.alias("buyers")))
+
+    def cells_of(key: str) -> DataFrame:
+        return placed.where(F.col(key).isNotNull()).groupBy(key).agg(F.sort_array(F.collect_set("cell")).alias("cells"))
+
     parts = [sums]
-    for key, name in (("order_number", "orders"), ("customer_key", "buyers")):
-        found = (placed.where(F.col(key).isNotNull()).groupBy(key).agg(F.sort_array(F.collect_set("cell")).alias("cells"))
-                 .groupBy("cells").count()
-                 .select(F.explode(_ways(F.col("cells"))).alias("way"), "count")
+    for name, sets in (("orders", cells_of("order_number").groupBy("cells").count()),
+                       ("buyers", cells_of("customer_key").select("cells", F.lit(1).alias("count")))):
+        found = (sets.select(F.explode(_ways(F.col("cells"))).alias("way"), "count")
                  .groupBy("way").agg(F.sum("count").alias("count")))
         parts.append(found.select("way", *[(F.col("count") if c == name else none).alias(c)
                                            for c in ("sales", "units", "orders", "buyers")]))
