@@ -34,6 +34,10 @@ def test_a_task_groups_a_bounded_number_of_rows(star, monkeypatch, job):
     assert ", 12" in "".join(line for line in plan.splitlines() if "RepartitionByExpression" in line)
 
 
+def test_order_summary_does_not_repeat_lines_to_count_them(star):
+    assert "Expand" not in reports.order_summary(star.fact_sales)._jdf.queryExecution().optimizedPlan().toString()
+
+
 def test_reports_of_several_dates_read_the_lines_once(spark, star, scratch, monkeypatch):
     probes, keys = [], reports.dimension_keys
     monkeypatch.setattr(reports, "dimension_keys", lambda *x: probes.append(x) or keys(*x))

order_summary: count an order's products without repeating its lines

Symptom: order_summary wrote and read 900 MB of shuffle data for 80 MB of tables.
Evidence: Counting products and buyers as distinct in one grouping made Spark repeat the lines for each count: 7 million lines became 19 million rows (448 MB), then 12 million (271 MB).
Fix: Lines are dealt by order and buyer, only buyers are counted as distinct, and an order's products are gathered as a set.
Effect: at 1 GB of input CPU 766 -> 627 s, shuffle 9.78 -> 3.01 GB, spill 0.00 -> 0.00 GB, read 0.62 -> 0.62 GB, longest task 6 -> 10 s, peak JVM execution memory of a task 537 -> 0 MB; at 6 GB of input CPU 6028 -> 3149 s, shuffle 59.62 -> 18.53 GB, spill 15.27 -> 0.00 GB, read 3.68 -> 3.68 GB, longest task 25 -> 16 s, peak JVM execution memory of a task 1577 -> 537 MB; with hot keys, at 1 GB of input CPU 847 -> 642 s, shuffle 9.78 -> 3.22 GB, spill 0.00 -> 0.00 GB, read 0.60 -> 0.60 GB, longest task 7 -> 8 s, peak JVM execution memory of a task 570 -> 0 MB.

@@ -333,12 +333,17 @@ def product_segment_summary(report: DataFrame) -> DataFrame:
 
 
 def order_summary(sales: DataFrame) -> DataFrame:
-    """One row per order number, dated or not, with its lines, buyers, dates and totals."""
+    """One row per order number, dated or not, with its lines, buyers, dates and totals.
+
+    Counting two columns as distinct at once would repeat every line for each of them. So
+    only the buyers are, in lines dealt by order and buyer. An order's products are gathered
+    as a set, which can't outgrow the catalogue even if many lines share a placeholder number.
+    """
     lines = sales.select("order_number", "product_key", "customer_key", "order_date", "sales_amount", "quantity")
-    return (in_parts(lines.where(F.col("order_number").isNotNull()), sales.count(), "order_number", "product_key")
+    return (in_parts(lines.where(F.col("order_number").isNotNull()), sales.count(), "order_number", "customer_key")
             .groupBy("order_number")
             .agg(F.count(F.lit(1)).alias("line_count"),
-                 F.count_distinct("product_key").alias("distinct_products"),
+                 F.size(F.collect_set("product_key")).cast("long").alias("distinct_products"),
                  F.count_distinct("customer_key").alias("distinct_customers"),
                  F.min("order_date").alias("first_order_date"),
                  F.max("order_date").alias("last_order_date"),
